@@ -30,14 +30,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; the session must name one, since a
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a session with a local master may run without one; it then gets a
+    fresh folder of its own, since on one machine local disk is shared by all
+    its executors.  A cluster session without the setting is an error, as a
     machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="bizcal-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
