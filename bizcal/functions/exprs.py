@@ -77,7 +77,7 @@ def month_name(d: Column) -> Column:
 
 
 def quarter_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in QUARTER_NAMES]), F.quarter(d))
+    return _guard(d, F.element_at(F.array(*[F.lit(n) for n in QUARTER_NAMES]), F.quarter(d)))
 
 
 # C4 ----------------------------------------------------------------------
@@ -395,6 +395,21 @@ def with_rule_date(df, out: str = "DT"):
     )
 
 
+def wall_clock_instant(ts: Column) -> Column:
+    """A ``timestamp`` whose UTC wall clock equals a ``timestamp_ntz`` value
+    (to the second), independent of the session time zone; event-time
+    watermarks and windows need this type, and windows then align with
+    calendar days."""
+    days = F.datediff(F.to_date(ts), F.lit(_dt.date(1970, 1, 1))).cast("long")
+    secs = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.timestamp_seconds(secs)
+
+
+def instant_utc_date(ts: Column) -> Column:
+    """Calendar date of an instant read on a UTC clock."""
+    return F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 # White space, Unicode aware (non-breaking spaces included).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 

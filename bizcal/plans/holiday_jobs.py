@@ -310,3 +310,189 @@ def easter_holiday_function(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(
         "SELECT y.year, e.DT, e.HolidayName FROM _visit_years y, LATERAL easter_holidays(y.year) e"
     )
+
+
+# DuckDB SQL stating what the holiday jobs compute, used as test oracles.
+# Weekdays are 1 = Sunday .. 7 = Saturday as in the rules; DuckDB's dayofweek
+# counts Sunday as 0.
+
+# The default calendar's rules as a SQL relation, in the rule-table layout.
+DEFAULT_RULES_SQL = """(SELECT * FROM (VALUES
+  (1, NULL, 'fixed', 'New Year''s Day', 1, 1, NULL, NULL, NULL, NULL, NULL, -1, 1),
+  (2, NULL, 'nth_weekday', 'BC Family Day', 2, NULL, 2, 2, NULL, NULL, 2018, NULL, NULL),
+  (3, NULL, 'nth_weekday', 'BC Family Day', 2, NULL, 2, 3, NULL, 2019, NULL, NULL, NULL),
+  (4, NULL, 'weekday_before', 'Victoria Day', 5, 25, 2, NULL, NULL, NULL, NULL, NULL, NULL),
+  (5, NULL, 'fixed', 'Canada Day', 7, 1, NULL, NULL, NULL, NULL, NULL, -1, 1),
+  (6, NULL, 'nth_weekday', 'British Columbia Day', 8, NULL, 2, 1, NULL, NULL, NULL, NULL, NULL),
+  (7, NULL, 'nth_weekday', 'Labour Day', 9, NULL, 2, 1, NULL, NULL, NULL, NULL, NULL),
+  (8, NULL, 'nth_weekday', 'Thanksgiving', 10, NULL, 2, 2, NULL, NULL, NULL, NULL, NULL),
+  (9, NULL, 'fixed', 'Remembrance Day', 11, 11, NULL, NULL, NULL, NULL, NULL, -1, 1),
+  (10, NULL, 'fixed', 'Christmas Day', 12, 25, NULL, NULL, NULL, NULL, NULL, -1, 2),
+  (11, NULL, 'fixed', 'Boxing Day', 12, 26, NULL, NULL, NULL, NULL, NULL, 2, 1),
+  (12, NULL, 'easter', 'Easter Sunday', NULL, NULL, NULL, NULL, 0, NULL, NULL, NULL, NULL),
+  (13, NULL, 'easter', 'Good Friday', NULL, NULL, NULL, NULL, -2, NULL, NULL, NULL, NULL),
+  (14, NULL, 'easter', 'Easter Monday', NULL, NULL, NULL, NULL, 1, NULL, NULL, NULL, NULL)
+) AS t(rule_id, calendar_code, kind, holiday_name, month, day, weekday, nth, easter_offset,
+       from_year, to_year, saturday_shift, sunday_shift))"""
+
+ALL_RULES_SQL = f"""(SELECT rule_id::BIGINT AS rule_id, calendar_code::VARCHAR AS calendar_code, kind,
+  holiday_name, month::INT AS month, day::INT AS day, weekday::INT AS weekday, nth::INT AS nth,
+  easter_offset::INT AS easter_offset, from_year::INT AS from_year, to_year::INT AS to_year,
+  saturday_shift::INT AS saturday_shift, sunday_shift::INT AS sunday_shift
+  FROM {DEFAULT_RULES_SQL} UNION ALL SELECT * FROM holiday_rules)"""
+
+
+def rule_dates_sql(rules: str, years: str) -> str:
+    """SQL of (rule_id, calendar_code, kind, year, DT, holiday_name, shifts):
+    every rule of relation ``rules`` expanded over relation ``years(year)``."""
+    return f"""(
+SELECT rule_id, calendar_code, kind, year, DT, regexp_replace(holiday_name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS holiday_name,
+       saturday_shift, sunday_shift
+FROM (
+  SELECT *, CASE
+    WHEN kind = 'fixed' THEN mday
+    WHEN kind = 'nth_weekday' AND weekday BETWEEN 1 AND 7 AND nth BETWEEN 1 AND 5 THEN
+      CASE WHEN month(first_hit + 7 * (nth - 1)) = month THEN first_hit + 7 * (nth - 1) END
+    WHEN kind = 'nth_weekday' AND weekday BETWEEN 1 AND 7 AND nth = -1 THEN
+      last_d - (((dayofweek(last_d) - (weekday - 1)) % 7 + 7) % 7)::INT
+    WHEN kind = 'weekday_before' AND weekday BETWEEN 1 AND 7 THEN
+      mday - ((((dayofweek(mday) - (weekday - 1) - 1) % 7 + 7) % 7) + 1)::INT
+    WHEN kind = 'easter' THEN easter + easter_offset
+  END AS DT
+  FROM (
+    SELECT *,
+      CASE WHEN first_d IS NOT NULL AND day BETWEEN 1 AND day(last_d) THEN first_d + (day - 1) END AS mday,
+      CASE WHEN first_d IS NOT NULL AND weekday BETWEEN 1 AND 7
+           THEN first_d + ((((weekday - 1) - dayofweek(first_d)) % 7 + 7) % 7)::INT END AS first_hit
+    FROM (
+      SELECT *, last_day(first_d)::DATE AS last_d FROM (
+        SELECT r.*, y.year,
+          CASE WHEN r.month BETWEEN 1 AND 12 THEN make_date(y.year::INT, r.month, 1) END AS first_d,
+          make_date(y.year::INT, 3, 22) + (eh + el - 7 * ((ea + 11 * eh + 22 * el) // 451))::INT AS easter
+        FROM {rules} r
+        JOIN (
+          SELECT year, ea, eb, ec, eh,
+                 (32 + 2 * (eb % 4) + 2 * (ec // 4) - eh - ec % 4) % 7 AS el
+          FROM (
+            SELECT year, ea, eb, ec,
+                   (19 * ea + eb - eb // 4 - (eb - (eb + 8) // 25 + 1) // 3 + 15) % 30 AS eh
+            FROM (SELECT year, year % 19 AS ea, year // 100 AS eb, year % 100 AS ec FROM {years})
+          )
+        ) y ON (r.from_year IS NULL OR y.year >= r.from_year) AND (r.to_year IS NULL OR y.year <= r.to_year)
+      )
+    )
+  )
+) WHERE DT IS NOT NULL)"""
+
+
+def substitutes_sql(dates: str) -> str:
+    return f"""(
+SELECT rule_id, calendar_code, DT AS holiday_date,
+       DT + (CASE WHEN dayofweek(DT) = 6 THEN saturday_shift ELSE sunday_shift END) AS DT,
+       holiday_name || '(in lieu)' AS HolidayText
+FROM {dates}
+WHERE (dayofweek(DT) = 6 AND saturday_shift IS NOT NULL) OR (dayofweek(DT) = 0 AND sunday_shift IS NOT NULL))"""
+
+
+def calendar_sql(rules: str, years: str) -> str:
+    """Resolved holidays (calendar_code, DT, HolidayText, rule_id, is_substitute)."""
+    dates = rule_dates_sql(rules, years)
+    return f"""(
+WITH d AS {dates},
+cand AS (
+  SELECT calendar_code, DT, holiday_name AS HolidayText, rule_id, FALSE AS is_substitute,
+         CASE WHEN kind = 'easter' THEN 0 ELSE 2 END AS cls, rule_id AS tie FROM d
+  UNION ALL
+  SELECT calendar_code, DT, HolidayText, rule_id, TRUE, 1, -rule_id FROM {substitutes_sql('d')}
+)
+SELECT calendar_code, DT, HolidayText, rule_id, is_substitute FROM cand
+QUALIFY row_number() OVER (PARTITION BY calendar_code, DT ORDER BY cls, tie) = 1)"""
+
+
+def years_sql(lo: int | str, hi: int | str) -> str:
+    return f"(SELECT unnest(generate_series(({lo})::BIGINT, ({hi})::BIGINT)) AS year)"
+
+
+WINDOW_YEARS_SQL = years_sql(FIRST_YEAR, LAST_YEAR)
+WINDOW_FILTER = f"DT BETWEEN DATE '{WINDOW[0]}' AND DATE '{WINDOW[1]}'"
+
+FIXED_DATE_HOLIDAYS_BY_CALENDAR_SQL = f"""
+SELECT rule_id, calendar_code, year::INT AS year, DT, holiday_name
+FROM {rule_dates_sql("(SELECT * FROM holiday_rules WHERE kind = 'fixed')", WINDOW_YEARS_SQL)}"""
+
+NTH_WEEKDAY_HOLIDAYS_BY_CALENDAR_SQL = f"""
+SELECT rule_id, calendar_code, year::INT AS year, DT, holiday_name
+FROM {rule_dates_sql("(SELECT * FROM holiday_rules WHERE kind = 'nth_weekday')", WINDOW_YEARS_SQL)}"""
+
+WEEKDAY_BEFORE_HOLIDAYS_SQL = f"""
+SELECT rule_id, calendar_code, year::INT AS year, DT, holiday_name
+FROM {rule_dates_sql("(SELECT * FROM holiday_rules WHERE kind = 'weekday_before')", WINDOW_YEARS_SQL)}"""
+
+EASTER_HOLIDAYS_BY_CALENDAR_SQL = f"""
+SELECT rule_id, calendar_code, year::INT AS year, DT, holiday_name
+FROM {rule_dates_sql("(SELECT * FROM holiday_rules WHERE kind = 'easter')", WINDOW_YEARS_SQL)}"""
+
+EFFECTIVE_DATED_HOLIDAYS_SQL = f"""
+SELECT rule_id, calendar_code, year::INT AS year, DT, holiday_name
+FROM {rule_dates_sql("(SELECT * FROM holiday_rules WHERE from_year IS NOT NULL OR to_year IS NOT NULL)", WINDOW_YEARS_SQL)}"""
+
+OBSERVED_SUBSTITUTE_DAYS_SQL = f"""
+SELECT rule_id, calendar_code, holiday_date, DT, HolidayText
+FROM {substitutes_sql(rule_dates_sql("holiday_rules", WINDOW_YEARS_SQL))}"""
+
+REGIONAL_HOLIDAY_CALENDAR_SQL = f"""
+SELECT calendar_code, DT, HolidayText, rule_id, is_substitute
+FROM {calendar_sql("holiday_rules", years_sql(FIRST_YEAR, LAST_YEAR + 1))}
+WHERE {WINDOW_FILTER}"""
+
+DEFAULT_WINDOW_CALENDAR_SQL = f"""(SELECT * FROM {calendar_sql(DEFAULT_RULES_SQL, years_sql(FIRST_YEAR, LAST_YEAR + 1))}
+WHERE {WINDOW_FILTER})"""
+
+UNION_HOLIDAY_SOURCES_SQL = f"""
+SELECT 'default' AS source, NULL::VARCHAR AS calendar_code, DT, HolidayText FROM {DEFAULT_WINDOW_CALENDAR_SQL}
+UNION ALL
+SELECT 'rules', calendar_code, DT, HolidayText FROM ({REGIONAL_HOLIDAY_CALENDAR_SQL})
+UNION ALL
+SELECT 'override', calendar_code, holiday_date, regexp_replace(label, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')
+FROM holiday_overrides
+WHERE holiday_date IS NOT NULL AND lower(regexp_replace(action, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) = 'add'"""
+
+HOLIDAY_CALENDAR_DIFFERENCES_SQL = f"""
+WITH codes AS (SELECT DISTINCT calendar_code FROM holiday_rules),
+d AS (SELECT c.calendar_code, h.DT, h.HolidayText AS default_text FROM codes c, {DEFAULT_WINDOW_CALENDAR_SQL} h),
+r AS (SELECT calendar_code, DT, HolidayText AS regional_text FROM ({REGIONAL_HOLIDAY_CALENDAR_SQL}))
+SELECT coalesce(d.calendar_code, r.calendar_code) AS calendar_code, coalesce(d.DT, r.DT) AS DT,
+       d.default_text IS NOT NULL AS in_default, r.regional_text IS NOT NULL AS in_regional,
+       d.default_text, r.regional_text
+FROM d FULL OUTER JOIN r ON d.calendar_code = r.calendar_code AND d.DT = r.DT
+WHERE d.default_text IS DISTINCT FROM r.regional_text"""
+
+HOLIDAY_RULE_VALIDATION_SQL = """
+SELECT rule_id, calendar_code, reason IS NULL AS valid, reason FROM (
+SELECT rule_id, calendar_code, CASE
+  WHEN kind IS NULL OR kind NOT IN ('fixed', 'nth_weekday', 'weekday_before', 'easter') THEN 'bad_kind'
+  WHEN (kind = 'fixed' AND (month IS NULL OR day IS NULL))
+    OR (kind = 'nth_weekday' AND (month IS NULL OR weekday IS NULL OR nth IS NULL))
+    OR (kind = 'weekday_before' AND (month IS NULL OR day IS NULL OR weekday IS NULL))
+    OR (kind = 'easter' AND easter_offset IS NULL) THEN 'missing_field'
+  WHEN month IS NOT NULL AND month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+  WHEN day IS NOT NULL AND day NOT BETWEEN 1 AND 31 THEN 'bad_day'
+  WHEN weekday IS NOT NULL AND weekday NOT BETWEEN 1 AND 7 THEN 'bad_weekday'
+  WHEN nth IS NOT NULL AND NOT (nth BETWEEN 1 AND 5 OR nth = -1) THEN 'bad_nth'
+  WHEN from_year IS NOT NULL AND to_year IS NOT NULL AND from_year > to_year THEN 'bad_years'
+  WHEN (saturday_shift IS NOT NULL AND saturday_shift NOT BETWEEN -7 AND 7)
+    OR (sunday_shift IS NOT NULL AND sunday_shift NOT BETWEEN -7 AND 7) THEN 'bad_shift'
+END AS reason FROM holiday_rules)"""
+
+BUSINESS_DAYS_PER_MONTH_BY_CALENDAR_SQL = f"""
+WITH cals AS (SELECT DISTINCT calendar_code FROM {ALL_RULES_SQL}),
+days AS (SELECT c.calendar_code, d::DATE AS DT FROM cals c,
+         generate_series(DATE '{WINDOW[0]}', DATE '{WINDOW[1]}', INTERVAL 1 DAY) g(d)),
+hol AS (SELECT * FROM {calendar_sql(ALL_RULES_SQL, years_sql(FIRST_YEAR, LAST_YEAR + 1))}),
+f AS (SELECT days.calendar_code, days.DT, dayofweek(days.DT) IN (0, 6) AS we, hol.DT IS NOT NULL AS h
+      FROM days LEFT JOIN hol ON days.calendar_code IS NOT DISTINCT FROM hol.calendar_code AND days.DT = hol.DT)
+SELECT calendar_code, year(DT)::INT AS year, month(DT)::INT AS month, count(*)::INT AS days,
+       count(*) FILTER (WHERE we)::INT AS weekend_days,
+       count(*) FILTER (WHERE h AND NOT we)::INT AS holiday_weekdays,
+       count(*) FILTER (WHERE NOT we AND NOT h)::INT AS business_days
+FROM f GROUP BY ALL"""

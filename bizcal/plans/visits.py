@@ -22,6 +22,7 @@ from ..operators import windows as W
 from ..operators.dimension import attach_calendar, build_date_dimension
 from ..sources.spine import spine_for
 from . import common as C
+from .holiday_jobs import ALL_RULES_SQL, DEFAULT_RULES_SQL, calendar_sql, years_sql
 
 KEY_TS = ["visit_id", "visit_ts"]
 
@@ -548,3 +549,232 @@ def load_enriched_visits(
             "FiscalQuarterLabel", "FirstDayOfPayPeriod"]
     write_table(good.select(*cols), target, mode="overwrite")
     return spark.read.parquet(target)
+
+
+# DuckDB SQL stating what the visit jobs return, used as test oracles.
+# DuckDB's dayofweek counts Sunday as 0.
+
+_V = "(SELECT *, visit_ts::DATE AS d FROM service_visits)"
+_DV = "(SELECT *, visit_ts::DATE AS d FROM (SELECT DISTINCT * FROM service_visits) WHERE visit_ts IS NOT NULL)"
+_DATES = "(SELECT DISTINCT visit_ts::DATE AS DT FROM service_visits WHERE visit_ts IS NOT NULL)"
+_VISIT_YEARS = years_sql(
+    "(SELECT min(year(visit_ts)) - 1 FROM service_visits)", "(SELECT max(year(visit_ts)) + 1 FROM service_visits)"
+)
+_DEFAULT_HOL = f"(SELECT DT AS hdt, HolidayText AS htext FROM {calendar_sql(DEFAULT_RULES_SQL, _VISIT_YEARS)})"
+_ALL_HOL = f"(SELECT calendar_code AS hcal, DT AS hdt, HolidayText AS htext FROM {calendar_sql(ALL_RULES_SQL, _VISIT_YEARS)})"
+_OFFICE_CAL = """(SELECT o.office_id AS oc_id, c.code AS cal FROM offices o
+  LEFT JOIN (SELECT DISTINCT calendar_code AS code FROM holiday_rules) c ON o.calendar_code = c.code)"""
+
+FY = "(year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END)"
+FM = "((month(d) + 8) % 12 + 1)"
+FQ = "((month(d) + 8) % 12 // 3 + 1)"
+FQL = f"CASE WHEN d IS NOT NULL THEN printf('FY%04d-%02d QTR%d', {FY} - 1, {FY} % 100, {FQ}) END"
+WOY = "((dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) // 7 + 1)"
+PPS = "(d - ((((d - DATE '2004-12-26') % 28) + 28) % 28)::INT)"
+FDW = "(d - dayofweek(d)::INT)"
+
+VISIT_DATE_KEYS_SQL = f"SELECT visit_id, visit_ts, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS DateKey FROM {_V}"
+
+VISIT_DATE_PARTS_SQL = f"""SELECT visit_id, visit_ts, day(d)::TINYINT AS Day, month(d)::TINYINT AS Month,
+  quarter(d)::TINYINT AS Quarter, year(d)::INT AS Year, dayofyear(d)::SMALLINT AS DayOfYear FROM {_V}"""
+
+VISIT_DATE_NAMES_SQL = f"""SELECT visit_id, visit_ts, dayname(d) AS WeekDayName, monthname(d) AS MonthName,
+  ['First', 'Second', 'Third', 'Fourth'][quarter(d)] AS QuarterName FROM {_V}"""
+
+VISIT_DAY_SUFFIX_SQL = f"""SELECT visit_id, visit_ts, CASE WHEN d IS NULL THEN NULL
+  WHEN day(d) IN (1, 21, 31) THEN 'st' WHEN day(d) IN (2, 22) THEN 'nd' WHEN day(d) IN (3, 23) THEN 'rd'
+  ELSE 'th' END AS DaySuffix FROM {_V}"""
+
+VISIT_WEEKDAY_FLAGS_SQL = f"""SELECT visit_id, visit_ts, (dayofweek(d) + 1)::TINYINT AS Weekday,
+  dayofweek(d) IN (0, 6) AS IsWeekend FROM {_V}"""
+
+VISIT_WEEK_OF_YEAR_SQL = f"SELECT visit_id, visit_ts, {WOY}::TINYINT AS WeekOfYear FROM {_V}"
+
+VISIT_ISO_WEEK_SQL = f"SELECT visit_id, visit_ts, weekofyear(d)::TINYINT AS ISOWeekOfYear FROM {_V}"
+
+VISIT_DATE_LABELS_SQL = f"""SELECT visit_id, visit_ts, strftime(d, '%Y%m%d') AS Style112,
+  strftime(d, '%m/%d/%Y') AS Style101, strftime(d, '%m%Y') AS MMYYYY, strftime(d, '%b%Y') AS MonthYear FROM {_V}"""
+
+VISIT_PERIOD_STARTS_SQL = f"""SELECT visit_id, visit_ts, date_trunc('month', d)::DATE AS FirstDayOfMonth,
+  (last_day(d) + 1)::DATE AS FirstDayOfNextMonth, date_trunc('year', d)::DATE AS FirstDayOfYear,
+  make_date(year(d) + 1, 1, 1) AS FirstDayOfNextYear FROM {_V}"""
+
+VISIT_WEEK_BOUNDS_SQL = f"""SELECT visit_id, visit_ts, {FDW} AS FirstDayOfWeek,
+  (d + (6 - dayofweek(d))::INT) AS LastDayOfWeek FROM {_V}"""
+
+VISIT_WEEK_LABEL_SQL = f"""SELECT visit_id, visit_ts, CASE WHEN d IS NOT NULL THEN
+  printf('%s %s%-2d - %s %s%-2d', strftime(ws, '%b'), CASE WHEN day(ws) < 10 THEN ' ' ELSE '' END, day(ws),
+         strftime(we, '%b'), CASE WHEN day(we) < 10 THEN ' ' ELSE '' END, day(we)) END AS WeekName
+FROM (SELECT *, {FDW} AS ws, (d + (6 - dayofweek(d))::INT) AS we FROM {_V})"""
+
+VISIT_CALENDAR_ATTRIBUTES_SQL = f"""SELECT visit_id, office_id, client_id, service_code, channel, visit_ts, loaded_ts,
+  wait_minutes, outcome, notes, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS visit_DateKey,
+  (dayofweek(d) + 1)::TINYINT AS visit_Weekday, dayofweek(d) IN (0, 6) AS visit_IsWeekend,
+  {WOY}::TINYINT AS visit_WeekOfYear, {FY}::INT AS visit_FiscalYear, {FQ}::TINYINT AS visit_FiscalQuarter FROM {_V}"""
+
+VISIT_WEEKDAY_OCCURRENCE_SQL = f"""SELECT DT, row_number() OVER (PARTITION BY year(DT), month(DT), dayofweek(DT)
+  ORDER BY DT)::TINYINT AS DOWInMonth FROM {_DATES}"""
+
+VISIT_WEEK_OF_MONTH_SQL = f"""SELECT DT, dense_rank() OVER (PARTITION BY year(DT), month(DT)
+  ORDER BY (dayofyear(DT) + dayofweek(date_trunc('year', DT)) - 1) // 7)::TINYINT AS WeekOfMonth FROM {_DATES}"""
+
+VISIT_WEEKDAY_OCCURRENCE_FROM_END_SQL = f"""SELECT DT, row_number() OVER (PARTITION BY year(DT), month(DT),
+  dayofweek(DT) ORDER BY DT DESC)::TINYINT AS LastDOWInMonth FROM {_DATES}"""
+
+VISIT_PERIOD_BOUNDS_OBSERVED_SQL = f"""SELECT DT,
+  max(DT) OVER (PARTITION BY year(DT), month(DT)) AS LastDayOfMonth,
+  min(DT) OVER (PARTITION BY year(DT), quarter(DT)) AS FirstDayOfQuarter,
+  max(DT) OVER (PARTITION BY year(DT), quarter(DT)) AS LastDayOfQuarter,
+  max(DT) OVER (PARTITION BY year(DT)) AS LastDayOfYear FROM {_DATES}"""
+
+_SPINE = """(SELECT g::DATE AS DT FROM (SELECT min(year(visit_ts)) AS lo, max(year(visit_ts)) AS hi
+  FROM service_visits) b, generate_series(make_date(b.lo, 1, 1), make_date(b.hi, 12, 31), INTERVAL 1 DAY) s(g))"""
+
+VISIT_YEAR_SPINE_SQL = f"SELECT DT FROM {_SPINE}"
+
+OFFICE_DAY_VISIT_COUNTS_SQL = f"""SELECT o.office_id, s.DT, coalesce(c.n, 0)::BIGINT AS visits
+FROM offices o CROSS JOIN {_SPINE} s
+LEFT JOIN (SELECT office_id, d, count(*) AS n FROM {_DV} GROUP BY ALL) c ON c.office_id = o.office_id AND c.d = s.DT"""
+
+MARK_VISIT_HOLIDAYS_SQL = f"""SELECT visit_id, visit_ts, CASE WHEN d IS NOT NULL THEN htext IS NOT NULL END AS IsHoliday,
+  htext AS HolidayText FROM {_V} v LEFT JOIN {_DEFAULT_HOL} h ON v.d = h.hdt"""
+
+MARK_VISIT_HOLIDAYS_BY_OFFICE_CALENDAR_SQL = f"""SELECT visit_id, office_id, visit_ts, cal AS calendar_code,
+  CASE WHEN d IS NOT NULL THEN htext IS NOT NULL END AS IsHoliday, htext AS HolidayText
+FROM {_V} v LEFT JOIN {_OFFICE_CAL} oc ON v.office_id = oc.oc_id
+LEFT JOIN {_ALL_HOL} h ON v.d = h.hdt AND oc.cal IS NOT DISTINCT FROM h.hcal"""
+
+CLASSIFY_VISIT_DAYS_SQL = f"""SELECT visit_id, visit_ts,
+  CASE WHEN d IS NULL THEN NULL WHEN htext IS NOT NULL THEN 'holiday' WHEN dayofweek(d) IN (0, 6) THEN 'weekend'
+       ELSE 'weekday' END AS day_type,
+  CASE WHEN d IS NULL THEN NULL ELSE htext IS NOT NULL OR dayofweek(d) IN (0, 6) END AS is_closed
+FROM {_V} v LEFT JOIN {_DEFAULT_HOL} h ON v.d = h.hdt"""
+
+ATTACH_CALENDAR_TO_VISITS_SQL = f"""SELECT visit_id, office_id, client_id, service_code, channel, visit_ts, loaded_ts,
+  wait_minutes, outcome, notes, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS DateKey,
+  dayname(d) AS WeekDayName, dayofweek(d) IN (0, 6) AS IsWeekend,
+  CASE WHEN d IS NOT NULL THEN htext IS NOT NULL END AS IsHoliday, htext AS HolidayText,
+  {FY}::INT AS FiscalYear, {FQ}::TINYINT AS FiscalQuarter, {FQL} AS FiscalQuarterLabel,
+  {FDW} AS FirstDayOfWeek, {PPS} AS FirstDayOfPayPeriod
+FROM {_V} v LEFT JOIN {_DEFAULT_HOL} h ON v.d = h.hdt"""
+
+DEDUPE_VISITS_SQL = "SELECT DISTINCT * FROM service_visits"
+
+BUSIEST_OFFICE_DAYS_TOP_N_SQL = f"""SELECT row_number() OVER (ORDER BY visits DESC, DT, office_id)::INT AS rank,
+  office_id, DT, visits FROM (SELECT office_id, d AS DT, count(*) AS visits FROM {_DV} GROUP BY ALL)
+ORDER BY rank LIMIT 100"""
+
+VISITS_BY_FISCAL_QUARTER_OFFICE_SQL = f"""SELECT office_id, {FQL} AS FiscalQuarterLabel, count(*) AS visits,
+  count(*) FILTER (WHERE htext IS NOT NULL) AS holiday_visits,
+  count(*) FILTER (WHERE dayofweek(d) IN (0, 6)) AS weekend_visits,
+  count(DISTINCT client_id) AS distinct_clients, avg(wait_minutes)::DOUBLE AS avg_wait_minutes
+FROM {_DV} v LEFT JOIN {_OFFICE_CAL} oc ON v.office_id = oc.oc_id
+LEFT JOIN {_ALL_HOL} h ON v.d = h.hdt AND oc.cal IS NOT DISTINCT FROM h.hcal GROUP BY ALL"""
+
+VISITS_BY_FISCAL_MONTH_SQL = f"""SELECT {FY}::INT AS FiscalYear, {FM}::TINYINT AS FiscalMonth, count(*) AS visits,
+  count(*) FILTER (WHERE outcome = 'no_show') AS no_show_visits,
+  count(*) FILTER (WHERE htext IS NULL AND dayofweek(d) NOT IN (0, 6)) AS business_day_visits
+FROM {_DV} v LEFT JOIN {_DEFAULT_HOL} h ON v.d = h.hdt GROUP BY ALL"""
+
+WEEKLY_VISIT_SUMMARY_SQL = f"""SELECT w.FirstDayOfWeek,
+  printf('%s %s%-2d - %s %s%-2d', strftime(ws, '%b'), CASE WHEN day(ws) < 10 THEN ' ' ELSE '' END, day(ws),
+         strftime(we, '%b'), CASE WHEN day(we) < 10 THEN ' ' ELSE '' END, day(we)) AS WeekName,
+  visits, offices, (SELECT count(*) FROM {_DEFAULT_HOL} h WHERE h.hdt BETWEEN ws AND we)::INT AS holiday_days
+FROM (SELECT {FDW} AS FirstDayOfWeek, {FDW} AS ws, {FDW} + 6 AS we, count(*) AS visits,
+        count(DISTINCT office_id) AS offices FROM {_DV} GROUP BY ALL) w"""
+
+LATE_VISITS_AFTER_QUARTER_CLOSE_SQL = f"""SELECT FiscalQuarterLabel, quarter_end, count(*) AS visits,
+  count(*) FILTER (WHERE loaded_ts::DATE > quarter_end) AS late_visits,
+  max(CASE WHEN loaded_ts::DATE > quarter_end THEN loaded_ts::DATE - quarter_end END)::INT AS max_days_late
+FROM (SELECT *, {FQL} AS FiscalQuarterLabel,
+        last_day(date_trunc('quarter', d) + INTERVAL 2 MONTH)::DATE AS quarter_end FROM {_DV}) GROUP BY ALL"""
+
+FISCAL_MONTH_YEAR_OVER_YEAR_SQL = f"""WITH m AS (SELECT {FY}::INT AS FiscalYear, {FM}::TINYINT AS FiscalMonth,
+  count(*) AS visits FROM {_DV} GROUP BY ALL)
+SELECT a.FiscalYear, a.FiscalMonth, a.visits, coalesce(b.visits, 0) AS prior_visits,
+  CASE WHEN coalesce(b.visits, 0) > 0 THEN a.visits / b.visits - 1 END AS change_ratio
+FROM m a LEFT JOIN m b ON b.FiscalYear = a.FiscalYear - 1 AND b.FiscalMonth = a.FiscalMonth"""
+
+_DEFAULT_BD = f"""(SELECT g::DATE AS DT, dayofweek(g) NOT IN (0, 6) AND h.hdt IS NULL AS bd
+  FROM (SELECT min(year(visit_ts)) AS lo, max(year(visit_ts)) AS hi FROM service_visits) b,
+  generate_series(make_date(b.lo, 1, 1), make_date(b.hi + 1, 12, 31), INTERVAL 1 DAY) s(g)
+  LEFT JOIN {_DEFAULT_HOL} h ON h.hdt = g::DATE)"""
+
+MONTH_END_BUSINESS_DAY_VISITS_SQL = f"""WITH bd AS {_DEFAULT_BD},
+months AS (SELECT year(DT)::INT AS year, month(DT)::INT AS month, max(DT) FILTER (WHERE bd) AS last_business_day,
+  count(*) FILTER (WHERE bd)::INT AS business_days FROM bd GROUP BY ALL),
+vm AS (SELECT year(d)::INT AS year, month(d)::INT AS month, count(*) AS n,
+  count(*) FILTER (WHERE bd.bd) AS bdv FROM {_DV} v JOIN bd ON bd.DT = v.d GROUP BY ALL)
+SELECT vm.year, vm.month, months.last_business_day, months.business_days,
+  (SELECT count(*) FROM {_DV} x WHERE x.d = months.last_business_day) AS last_day_visits,
+  vm.bdv / months.business_days AS avg_business_day_visits
+FROM vm JOIN months ON vm.year = months.year AND vm.month = months.month"""
+
+HOLIDAY_VISIT_SHARE_BY_OFFICE_SQL = f"""SELECT office_id, any_value(cal) AS calendar_code, count(*) AS visits,
+  count(*) FILTER (WHERE h.htext IS NOT NULL) AS own_holiday_visits,
+  count(*) FILTER (WHERE dh.htext IS NOT NULL) AS default_holiday_visits,
+  count(*) FILTER (WHERE h.htext IS NOT NULL) / count(*) AS own_share
+FROM {_DV} v LEFT JOIN {_OFFICE_CAL} oc ON v.office_id = oc.oc_id
+LEFT JOIN {_ALL_HOL} h ON v.d = h.hdt AND oc.cal IS NOT DISTINCT FROM h.hcal
+LEFT JOIN {_DEFAULT_HOL} dh ON v.d = dh.hdt GROUP BY office_id"""
+
+_LAG_YEARS = years_sql(
+    "(SELECT least(min(year(visit_ts)), min(year(loaded_ts))) - 1 FROM service_visits)",
+    "(SELECT greatest(max(year(visit_ts)), max(year(loaded_ts))) + 2 FROM service_visits)",
+)
+_CAL_BD = f"""(SELECT c.calendar_code AS bcal, g::DATE AS bdt
+  FROM (SELECT DISTINCT calendar_code FROM {ALL_RULES_SQL}) c,
+       (SELECT least(min(year(visit_ts)), min(year(loaded_ts))) AS lo,
+               greatest(max(year(visit_ts)), max(year(loaded_ts))) + 1 AS hi FROM service_visits) b,
+       generate_series(make_date(b.lo, 1, 1), make_date(b.hi, 12, 31), INTERVAL 1 DAY) s(g)
+  WHERE dayofweek(g) NOT IN (0, 6) AND NOT EXISTS (
+    SELECT 1 FROM {calendar_sql(ALL_RULES_SQL, _LAG_YEARS)} h
+    WHERE h.DT = g::DATE AND h.calendar_code IS NOT DISTINCT FROM c.calendar_code))"""
+
+VISIT_LOAD_LAG_BUSINESS_DAYS_SQL = f"""WITH bd AS {_CAL_BD},
+v AS (SELECT DISTINCT visit_id, office_id, d AS visit_date, loaded_ts::DATE AS loaded_date, cal
+      FROM {_DV} x LEFT JOIN {_OFFICE_CAL} oc ON x.office_id = oc.oc_id)
+SELECT visit_id, office_id, visit_date, loaded_date, (loaded_date - visit_date)::INT AS lag_days,
+  (CASE WHEN loaded_date >= visit_date
+     THEN (SELECT count(*) FROM bd WHERE bd.bcal IS NOT DISTINCT FROM v.cal AND bd.bdt > v.visit_date AND bd.bdt <= v.loaded_date)
+     ELSE -(SELECT count(*) FROM bd WHERE bd.bcal IS NOT DISTINCT FROM v.cal AND bd.bdt > v.loaded_date AND bd.bdt <= v.visit_date)
+   END)::INT AS lag_business_days
+FROM v"""
+
+NEXT_BUSINESS_DAY_FOR_VISITS_SQL = f"""WITH bd AS {_DEFAULT_BD}
+SELECT s.DT, (SELECT b.bd FROM bd b WHERE b.DT = s.DT) AS is_business_day,
+  (SELECT min(b.DT) FROM bd b WHERE b.bd AND b.DT >= s.DT) AS same_or_next,
+  (SELECT min(b.DT) FROM bd b WHERE b.bd AND b.DT > s.DT) AS next_business_day
+FROM {_DATES} s"""
+
+BUSINESS_DAY_DUE_DATES_SQL = f"""WITH bd AS {_CAL_BD},
+v AS (SELECT DISTINCT visit_id, office_id, d AS visit_date, cal FROM {_DV} x
+      LEFT JOIN {_OFFICE_CAL} oc ON x.office_id = oc.oc_id WHERE outcome = 'transferred'),
+r AS (SELECT v.visit_id, v.office_id, v.visit_date, bd.bdt,
+        row_number() OVER (PARTITION BY v.visit_id ORDER BY bd.bdt) AS k
+      FROM v JOIN bd ON bd.bcal IS NOT DISTINCT FROM v.cal AND bd.bdt > v.visit_date AND bd.bdt <= v.visit_date + 60)
+SELECT visit_id, office_id, visit_date, bdt AS due_date, (bdt - visit_date)::INT AS calendar_days_to_due
+FROM r WHERE k = 10"""
+
+VISIT_CONSTRAINT_REPORT_SQL = """WITH v AS (SELECT s.*, o.office_id IS NULL AS unknown FROM service_visits s
+  LEFT JOIN offices o ON s.office_id = o.office_id),
+c AS (SELECT count(*) AS n, count(*) - count(DISTINCT visit_id) AS dup,
+  count(*) FILTER (WHERE visit_ts IS NULL) AS nts, count(*) FILTER (WHERE client_id IS NULL) AS ncl,
+  count(*) FILTER (WHERE channel IS NULL) AS nch, count(*) FILTER (WHERE wait_minutes IS NULL) AS nwm,
+  count(*) FILTER (WHERE length(notes) > 4000) AS tl, count(*) FILTER (WHERE unknown) AS uo,
+  count(*) FILTER (WHERE loaded_ts < visit_ts) AS lbv FROM v)
+SELECT * FROM (
+  SELECT 'duplicate_visit_id' AS rule_name, dup AS violations, n AS checked_rows FROM c UNION ALL
+  SELECT 'null_visit_ts', nts, n FROM c UNION ALL SELECT 'null_client_id', ncl, n FROM c UNION ALL
+  SELECT 'null_channel', nch, n FROM c UNION ALL SELECT 'null_wait_minutes', nwm, n FROM c UNION ALL
+  SELECT 'notes_too_long', tl, n FROM c UNION ALL SELECT 'unknown_office', uo, n FROM c UNION ALL
+  SELECT 'loaded_before_visit', lbv, n FROM c)"""
+
+LOAD_ENRICHED_VISITS_SQL = f"""SELECT DISTINCT visit_id, v.office_id, client_id, service_code, channel, visit_ts, loaded_ts,
+  wait_minutes, outcome, notes, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS DateKey,
+  dayofweek(d) IN (0, 6) AS IsWeekend, htext IS NOT NULL AS IsHoliday, htext AS HolidayText,
+  {FY}::INT AS FiscalYear, {FQL} AS FiscalQuarterLabel, {PPS} AS FirstDayOfPayPeriod
+FROM {_V} v JOIN offices o ON v.office_id = o.office_id
+LEFT JOIN {_OFFICE_CAL} oc ON v.office_id = oc.oc_id
+LEFT JOIN {_ALL_HOL} h ON v.d = h.hdt AND oc.cal IS NOT DISTINCT FROM h.hcal
+WHERE v.visit_ts IS NOT NULL AND NOT (v.loaded_ts < v.visit_ts)"""
