@@ -230,3 +230,12 @@ def no_show_risk_by_calendar(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(score).select(
         "visit_id", vector_to_array("probability")[1].cast("double").alias("p_no_show")
     )
+
+
+# DuckDB SQL of the exact top services (the job's counts are exact), a test oracle.
+APPROX_TOP_SERVICES_PER_FISCAL_YEAR_SQL = """SELECT FiscalYear, rank, service_code, est_visits FROM (
+  SELECT FiscalYear, service_code, est_visits,
+    row_number() OVER (PARTITION BY FiscalYear ORDER BY est_visits DESC, service_code)::INT AS rank
+  FROM (SELECT (year(visit_ts) + CASE WHEN month(visit_ts) > 3 THEN 1 ELSE 0 END)::INT AS FiscalYear, service_code,
+          count(*) AS est_visits FROM (SELECT DISTINCT * FROM service_visits) WHERE visit_ts IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5"""

@@ -14,7 +14,7 @@ from ..schema import DIMENSION_COLUMNS, DIMENSION_MAX_LENGTHS
 from ..sources.spine import range_end, request_spine, spine_for
 from ..sources.tables import output_path, write_table
 from . import common as C
-from .holiday_jobs import latest_overrides
+from .holiday_jobs import ALL_RULES_SQL, DEFAULT_RULES_SQL, calendar_sql, latest_overrides, years_sql
 
 
 def dimension_frame_for_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -189,3 +189,115 @@ def attach_calendar_to_lineitem(spark: SparkSession, root: str) -> DataFrame:
     li = C.load(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_shipdate")
     dim = build_date_dimension(spine_for(li, "l_shipdate"), DEFAULT, mode="calendar")
     return attach_calendar(li, "l_shipdate", dim, LINEITEM_ATTRIBUTES)
+
+
+# DuckDB SQL stating what the dimension jobs return, used as test oracles.
+# DuckDB's dayofweek counts Sunday as 0.
+def dimension_sql(spine: str, holidays: str) -> str:
+    """The 40 dimension columns over relation ``spine(d)`` with holidays from
+    relation ``holidays(hdt, htext)``."""
+    fy = "(year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END)"
+    fq = "((month(d) + 8) % 12 // 3 + 1)"
+    ps = "(d - ((((d - DATE '2004-12-26') % 28) + 28) % 28)::INT)"
+    ws = "(d - dayofweek(d)::INT)"
+    we = "(d + (6 - dayofweek(d))::INT)"
+    return f"""SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS DateKey, d AS DT, day(d)::TINYINT AS Day,
+  CASE WHEN day(d) IN (1, 21, 31) THEN 'st' WHEN day(d) IN (2, 22) THEN 'nd' WHEN day(d) IN (3, 23) THEN 'rd' ELSE 'th' END AS DaySuffix,
+  (dayofweek(d) + 1)::TINYINT AS Weekday, dayname(d) AS WeekDayName, dayofweek(d) IN (0, 6) AS IsWeekend,
+  h.htext IS NOT NULL AS IsHoliday, h.htext AS HolidayText, ((day(d) - 1) // 7 + 1)::TINYINT AS DOWInMonth,
+  dayofyear(d)::SMALLINT AS DayOfYear,
+  ((day(d) + dayofweek(date_trunc('month', d)) - 1) // 7 + 1)::TINYINT AS WeekOfMonth,
+  ((dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) // 7 + 1)::TINYINT AS WeekOfYear,
+  weekofyear(d)::TINYINT AS ISOWeekOfYear, month(d)::TINYINT AS Month, monthname(d) AS MonthName,
+  quarter(d)::TINYINT AS Quarter, ['First', 'Second', 'Third', 'Fourth'][quarter(d)] AS QuarterName,
+  year(d)::INT AS Year, strftime(d, '%m%Y') AS MMYYYY, strftime(d, '%b%Y') AS MonthYear,
+  date_trunc('month', d)::DATE AS FirstDayOfMonth, last_day(d)::DATE AS LastDayOfMonth,
+  date_trunc('quarter', d)::DATE AS FirstDayOfQuarter,
+  last_day(date_trunc('quarter', d) + INTERVAL 2 MONTH)::DATE AS LastDayOfQuarter,
+  date_trunc('year', d)::DATE AS FirstDayOfYear, make_date(year(d), 12, 31) AS LastDayOfYear,
+  (last_day(d) + 1)::DATE AS FirstDayOfNextMonth, make_date(year(d) + 1, 1, 1) AS FirstDayOfNextYear,
+  {fy}::INT AS FiscalYear, ((month(d) + 8) % 12 + 1)::TINYINT AS FiscalMonth, {fq}::TINYINT AS FiscalQuarter,
+  printf('FY%04d-%02d QTR%d', {fy} - 1, {fy} % 100, {fq}) AS FiscalQuarterLabel,
+  printf('%s %2d - %s %2d %d', strftime({ps}, '%b'), day({ps}), strftime({ps} + 27, '%b'), day({ps} + 27),
+         year({ps} + 27)) AS PayPeriodLabel,
+  printf('%s %s%-2d - %s %s%-2d', strftime({ws}, '%b'), CASE WHEN day({ws}) < 10 THEN ' ' ELSE '' END, day({ws}),
+         strftime({we}, '%b'), CASE WHEN day({we}) < 10 THEN ' ' ELSE '' END, day({we})) AS WeekName,
+  NULL::VARCHAR AS WeekType, {ps} + 27 AS LastDayOfPayPeriod, {ps} AS FirstDayOfPayPeriod,
+  {ws} AS FirstDayOfWeek, {we} AS LastDayOfWeek
+FROM {spine} s LEFT JOIN {holidays} h ON h.hdt = s.d"""
+
+
+_VISIT_SPINE = """(SELECT g::DATE AS d FROM (SELECT min(year(visit_ts)) AS lo, max(year(visit_ts)) AS hi
+  FROM service_visits) b, generate_series(make_date(b.lo, 1, 1), make_date(b.hi, 12, 31), INTERVAL 1 DAY) t(g))"""
+_VISIT_SPINE_YEARS = years_sql(
+    "(SELECT min(year(visit_ts)) - 1 FROM service_visits)", "(SELECT max(year(visit_ts)) + 1 FROM service_visits)"
+)
+_VISIT_SPAN_HOL = f"(SELECT DT AS hdt, HolidayText AS htext FROM {calendar_sql(DEFAULT_RULES_SQL, _VISIT_SPINE_YEARS)})"
+
+DIMENSION_FOR_VISIT_SPAN_SQL = dimension_sql(_VISIT_SPINE, _VISIT_SPAN_HOL)
+
+_DEFAULT_OVERRIDES = """(SELECT holiday_date, action, label FROM (
+  SELECT holiday_date, lower(regexp_replace(action, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS action,
+         regexp_replace(label, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS label, entered_ts, override_id
+  FROM (SELECT DISTINCT * FROM holiday_overrides) WHERE holiday_date IS NOT NULL AND calendar_code IS NULL)
+  WHERE action IN ('add', 'remove')
+  QUALIFY row_number() OVER (PARTITION BY holiday_date ORDER BY entered_ts DESC, override_id DESC) = 1)"""
+
+DIMENSION_HOLIDAY_UPDATE_FROM_OVERRIDES_SQL = f"""SELECT dim.* REPLACE (
+    CASE WHEN o.action IS NULL THEN dim.IsHoliday ELSE o.action = 'add' END AS IsHoliday,
+    CASE WHEN o.action IS NULL THEN dim.HolidayText WHEN o.action = 'add' THEN o.label END AS HolidayText)
+FROM ({DIMENSION_FOR_VISIT_SPAN_SQL}) dim LEFT JOIN {_DEFAULT_OVERRIDES} o ON o.holiday_date = dim.DT"""
+
+_LIMITS = [("DaySuffix", 2), ("WeekDayName", 10), ("MonthName", 10), ("QuarterName", 6), ("MMYYYY", 6),
+           ("MonthYear", 7), ("HolidayText", 64), ("FiscalQuarterLabel", 20), ("PayPeriodLabel", 20),
+           ("WeekName", 20)]
+_REQUIRED = [n for n, _, _ in DIMENSION_COLUMNS if n not in ("HolidayText", "WeekType")]
+
+DIMENSION_CONSTRAINT_REPORT_SQL = f"""WITH t AS ({DIMENSION_HOLIDAY_UPDATE_FROM_OVERRIDES_SQL})
+SELECT 'duplicate_DateKey' AS rule_name, (count(*) - count(DISTINCT DateKey))::BIGINT AS violations,
+  count(*)::BIGINT AS checked_rows FROM t
+UNION ALL SELECT 'null_required', count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in _REQUIRED)}), count(*) FROM t
+""" + "".join(
+    f"UNION ALL SELECT 'too_long_{c}', count(*) FILTER (WHERE length({c}) > {n}), count(*) FROM t\n" for c, n in _LIMITS
+)
+
+DATE_SPINE_PER_SPEC_SQL = """SELECT spec_id, g::DATE AS DT, (g::DATE - start_date + 1)::INT AS day_number
+FROM calendar_specs, generate_series(start_date, (start_date + to_months(12 * years))::DATE - 1, INTERVAL 1 DAY) t(g)
+WHERE start_date IS NOT NULL AND years BETWEEN 1 AND 200"""
+
+BUILD_DIMENSION_PER_SPEC_SQL = f"""WITH v AS (SELECT * FROM calendar_specs
+  WHERE start_date IS NOT NULL AND pay_anchor IS NOT NULL AND years BETWEEN 1 AND 200
+    AND fiscal_start_month BETWEEN 1 AND 12 AND pay_length >= 1
+    AND (calendar_code IS NULL OR calendar_code IN (SELECT calendar_code FROM holiday_rules))),
+days AS (SELECT v.*, g::DATE AS d FROM v,
+  generate_series(start_date, (start_date + to_months(12 * years))::DATE - 1, INTERVAL 1 DAY) t(g)),
+hol AS {calendar_sql(ALL_RULES_SQL, years_sql("(SELECT min(year(start_date)) - 1 FROM v)",
+                                               "(SELECT max(year(start_date) + years) + 1 FROM v)"))}
+SELECT spec_id, d AS DT, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS DateKey,
+  (year(d) + CASE WHEN fiscal_start_month > 1 AND month(d) >= fiscal_start_month THEN 1 ELSE 0 END)::INT AS FiscalYear,
+  (((month(d) - fiscal_start_month) % 12 + 12) % 12 + 1)::TINYINT AS FiscalMonth,
+  ((((month(d) - fiscal_start_month) % 12 + 12) % 12) // 3 + 1)::TINYINT AS FiscalQuarter,
+  (d - ((((d - pay_anchor) % pay_length) + pay_length) % pay_length)::INT) AS FirstDayOfPayPeriod,
+  (d - ((((d - pay_anchor) % pay_length) + pay_length) % pay_length)::INT + pay_length - 1) AS LastDayOfPayPeriod,
+  h.DT IS NOT NULL AS IsHoliday, h.HolidayText
+FROM days LEFT JOIN hol h ON h.DT = days.d AND h.calendar_code IS NOT DISTINCT FROM days.calendar_code"""
+
+_ORDER_YEARS = years_sql("(SELECT min(year(o_orderdate)) - 1 FROM orders)", "(SELECT max(year(o_orderdate)) + 1 FROM orders)")
+
+FISCAL_QUARTER_ORDER_SUMMARY_SQL = f"""SELECT CASE WHEN d IS NOT NULL THEN printf('FY%04d-%02d QTR%d',
+    year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END - 1, (year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END) % 100,
+    (month(d) + 8) % 12 // 3 + 1) END AS FiscalQuarterLabel,
+  count(*) AS orders, count(*) FILTER (WHERE h.DT IS NOT NULL) AS holiday_orders,
+  sum(round(o_totalprice, 2)::DECIMAL(18,2))::DECIMAL(18,2) AS revenue
+FROM (SELECT *, o_orderdate::DATE AS d FROM orders) o
+LEFT JOIN {calendar_sql(DEFAULT_RULES_SQL, _ORDER_YEARS)} h ON h.DT = o.d GROUP BY 1"""
+
+_SHIP_SPINE = """(SELECT g::DATE AS d FROM (SELECT min(year(l_shipdate)) AS lo, max(year(l_shipdate)) AS hi
+  FROM lineitem) b, generate_series(make_date(b.lo, 1, 1), make_date(b.hi, 12, 31), INTERVAL 1 DAY) t(g))"""
+_SHIP_YEARS = years_sql("(SELECT min(year(l_shipdate)) - 1 FROM lineitem)", "(SELECT max(year(l_shipdate)) + 1 FROM lineitem)")
+
+ATTACH_CALENDAR_TO_LINEITEM_SQL = f"""WITH dim AS ({dimension_sql(_SHIP_SPINE,
+    f"(SELECT DT AS hdt, HolidayText AS htext FROM {calendar_sql(DEFAULT_RULES_SQL, _SHIP_YEARS)})")})
+SELECT l_orderkey, l_linenumber, l_shipdate, dim.DateKey, dim.IsHoliday, dim.HolidayText, dim.FiscalYear,
+  dim.FiscalQuarterLabel, dim.PayPeriodLabel
+FROM lineitem l LEFT JOIN dim ON dim.DT = l.l_shipdate::DATE"""

@@ -496,3 +496,33 @@ SELECT calendar_code, year(DT)::INT AS year, month(DT)::INT AS month, count(*)::
        count(*) FILTER (WHERE h AND NOT we)::INT AS holiday_weekdays,
        count(*) FILTER (WHERE NOT we AND NOT h)::INT AS business_days
 FROM f GROUP BY ALL"""
+
+_OVERRIDE_LATEST = """(SELECT calendar_code, holiday_date, action, label FROM (
+  SELECT calendar_code, holiday_date, lower(regexp_replace(action, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS action,
+         regexp_replace(label, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS label, entered_ts, override_id
+  FROM (SELECT DISTINCT * FROM holiday_overrides) WHERE holiday_date IS NOT NULL)
+  WHERE action IN ('add', 'remove') {extra}
+  QUALIFY row_number() OVER (PARTITION BY calendar_code, holiday_date ORDER BY entered_ts DESC, override_id DESC) = 1)"""
+
+HOLIDAY_OVERRIDES_MERGE_SQL = f"""WITH base AS {calendar_sql(ALL_RULES_SQL, years_sql(FIRST_YEAR, LAST_YEAR + 1))},
+b AS (SELECT calendar_code, DT, HolidayText FROM base WHERE {WINDOW_FILTER}),
+o AS {_OVERRIDE_LATEST.format(extra=f"AND holiday_date BETWEEN DATE '{WINDOW[0]}' AND DATE '{WINDOW[1]}' AND (calendar_code IS NULL OR calendar_code IN (SELECT calendar_code FROM holiday_rules))")}
+SELECT coalesce(b.calendar_code, o.calendar_code) AS calendar_code, coalesce(b.DT, o.holiday_date) AS DT,
+  CASE WHEN o.action = 'add' THEN o.label ELSE b.HolidayText END AS HolidayText, o.action IS NOT NULL AS overridden
+FROM b FULL OUTER JOIN o ON b.calendar_code IS NOT DISTINCT FROM o.calendar_code AND b.DT = o.holiday_date
+WHERE o.action IS NULL OR o.action = 'add'"""
+
+OFFICE_OPEN_BUSINESS_DAYS_SQL = f"""WITH hol AS {calendar_sql(ALL_RULES_SQL, years_sql(FIRST_YEAR, LAST_YEAR + 1))},
+o AS (SELECT o.office_id, rc.code AS cal, greatest(o.opened_on, DATE '{WINDOW[0]}') AS lo,
+        least(coalesce(o.closed_on, DATE '{WINDOW[1]}'), DATE '{WINDOW[1]}') AS hi
+      FROM offices o LEFT JOIN (SELECT DISTINCT calendar_code AS code FROM holiday_rules) rc ON o.calendar_code = rc.code
+      WHERE coalesce(o.closed_on, DATE '{WINDOW[1]}') >= o.opened_on),
+d AS (SELECT o.office_id, o.cal, g::DATE AS DT FROM o, generate_series(o.lo, o.hi, INTERVAL 1 DAY) s(g) WHERE o.lo <= o.hi)
+SELECT office_id, (year(d.DT) + CASE WHEN month(d.DT) > 3 THEN 1 ELSE 0 END)::INT AS FiscalYear,
+  count(*)::INT AS open_days,
+  count(*) FILTER (WHERE dayofweek(d.DT) NOT IN (0, 6) AND h.DT IS NULL)::INT AS open_business_days
+FROM d LEFT JOIN hol h ON h.DT = d.DT AND h.calendar_code IS NOT DISTINCT FROM d.cal GROUP BY ALL"""
+
+EASTER_HOLIDAY_FUNCTION_SQL = f"""SELECT year::INT AS year, DT, holiday_name AS HolidayName
+FROM {rule_dates_sql("(SELECT * FROM " + DEFAULT_RULES_SQL + " WHERE kind = 'easter')",
+                     "(SELECT DISTINCT year(visit_ts)::BIGINT AS year FROM service_visits WHERE visit_ts IS NOT NULL)")}"""

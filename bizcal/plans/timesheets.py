@@ -19,7 +19,9 @@ from ..operators import attributes as A
 from ..operators import holidays as H
 from ..operators import tables as TB
 from ..sources.spine import days_between
+from ..schema import struct_of as _struct
 from . import common as C
+from .holiday_jobs import ALL_RULES_SQL, calendar_sql, years_sql
 
 KEY = ["entry_id", "version", "work_date"]
 ANCHOR = "2004-12-26"
@@ -220,7 +222,7 @@ def employee_pay_period_grid(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-TIMESHEET_DECLARED = T.StructType.fromDDL(
+TIMESHEET_DECLARED = _struct(
     "entry_id BIGINT, version SMALLINT, employee_id BIGINT, office_id BIGINT, work_date DATE, "
     "pay_code STRING, hours DECIMAL(5,2), submitted_ts TIMESTAMP_NTZ, comment STRING"
 )
@@ -267,3 +269,110 @@ def pay_period_function(spark: SparkSession, root: str) -> DataFrame:
         f"SELECT p.Date, p.PeriodStartDate, p.PeriodEndDate "
         f"FROM _work_dates w, LATERAL pay_period(w.work_date, {LENGTH}, DATE'{ANCHOR}') p"
     )
+
+
+# DuckDB SQL stating what the timesheet jobs return, used as test oracles.
+_T = "(SELECT *, work_date AS d FROM timesheet_entries)"
+_CUR = """(SELECT * FROM (SELECT DISTINCT * FROM timesheet_entries)
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY version DESC) = 1)"""
+_FY = "(year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END)"
+_FQ = "((month(d) + 8) % 12 // 3 + 1)"
+_PPS = "(d - ((((d - DATE '2004-12-26') % 28) + 28) % 28)::INT)"
+
+
+def _pay_label_sql(ps: str) -> str:
+    pe = f"({ps} + 27)"
+    return f"printf('%s %2d - %s %2d %d', strftime({ps}, '%b'), day({ps}), strftime({pe}, '%b'), day({pe}), year({pe}))"
+
+
+TIMESHEET_FISCAL_PERIODS_SQL = f"""SELECT entry_id, version, work_date, {_FY}::INT AS FiscalYear,
+  ((month(d) + 8) % 12 + 1)::TINYINT AS FiscalMonth, {_FQ}::TINYINT AS FiscalQuarter FROM {_T}"""
+
+TIMESHEET_FISCAL_QUARTER_LABEL_SQL = f"""SELECT entry_id, version, work_date,
+  CASE WHEN d IS NOT NULL THEN printf('FY%04d-%02d QTR%d', {_FY} - 1, {_FY} % 100, {_FQ}) END AS FiscalQuarterLabel
+FROM {_T}"""
+
+TIMESHEET_PAY_PERIOD_SQL = f"""SELECT entry_id, version, work_date, {_PPS} AS FirstDayOfPayPeriod,
+  {_PPS} + 27 AS LastDayOfPayPeriod FROM {_T}"""
+
+TIMESHEET_PAY_PERIOD_LABEL_SQL = f"""SELECT entry_id, version, work_date,
+  CASE WHEN d IS NOT NULL THEN {_pay_label_sql(_PPS)} END AS PayPeriodLabel FROM {_T}"""
+
+TIMESHEET_LATEST_VERSIONS_SQL = f"""SELECT entry_id, version, employee_id, office_id, work_date, pay_code, hours,
+  submitted_ts, comment FROM {_CUR}"""
+
+PAY_PERIOD_HOURS_PER_EMPLOYEE_SQL = f"""SELECT employee_id, ps AS FirstDayOfPayPeriod, ps + 27 AS LastDayOfPayPeriod,
+  {_pay_label_sql('ps')} AS PayPeriodLabel, count(*) AS entries, coalesce(sum(hours), 0)::DOUBLE AS total_hours,
+  coalesce(sum(hours) FILTER (WHERE code = 'reg'), 0)::DOUBLE AS regular_hours,
+  coalesce(sum(hours) FILTER (WHERE code = 'ot'), 0)::DOUBLE AS overtime_hours
+FROM (SELECT *, {_PPS} AS ps, lower(regexp_replace(pay_code, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS code
+      FROM (SELECT *, work_date AS d FROM {_CUR}) WHERE d IS NOT NULL)
+GROUP BY employee_id, ps"""
+
+LATE_TIMESHEET_AMENDMENTS_SQL = f"""WITH r AS (SELECT DISTINCT entry_id, version, work_date, hours, submitted_ts
+  FROM timesheet_entries),
+a AS (SELECT x.*, (SELECT y.hours FROM r y WHERE y.entry_id = x.entry_id AND y.version < x.version
+                   ORDER BY y.version DESC LIMIT 1) AS prev_hours
+      FROM r x WHERE x.version >= 2 AND x.work_date IS NOT NULL),
+p AS (SELECT *, work_date AS d FROM a)
+SELECT {_PPS} AS FirstDayOfPayPeriod, count(*) AS late_amendments,
+  sum(coalesce(hours, 0) - coalesce(prev_hours, 0))::DOUBLE AS hours_change
+FROM p WHERE submitted_ts::DATE > {_PPS} + 27 GROUP BY 1"""
+
+EMPLOYEE_PAY_PERIOD_GRID_SQL = f"""WITH e AS (SELECT employee_id, hired_on, coalesce(ended_on, DATE '2030-12-31') AS e_end
+  FROM employees WHERE coalesce(ended_on, DATE '2030-12-31') >= hired_on),
+periods AS (SELECT e.employee_id, g::DATE AS ps FROM e,
+  generate_series((SELECT (d - ((((d - DATE '2004-12-26') % 28) + 28) % 28)::INT) FROM (SELECT greatest(e.hired_on, DATE '2003-01-01') AS d)),
+                  least(e.e_end, DATE '2030-12-31'), INTERVAL 28 DAY) s(g)
+  WHERE greatest(e.hired_on, DATE '2003-01-01') <= least(e.e_end, DATE '2030-12-31')),
+cur AS (SELECT c.employee_id, c.hours, (c.work_date - ((((c.work_date - DATE '2004-12-26') % 28) + 28) % 28)::INT) AS ps
+  FROM {_CUR} c JOIN e ON c.employee_id = e.employee_id
+  WHERE c.work_date IS NOT NULL AND c.work_date BETWEEN e.hired_on AND e.e_end)
+SELECT p.employee_id, p.ps AS FirstDayOfPayPeriod, p.ps + 27 AS LastDayOfPayPeriod,
+  count(c.employee_id) AS entries, coalesce(sum(c.hours), 0)::DOUBLE AS hours
+FROM periods p LEFT JOIN cur c ON c.employee_id = p.employee_id AND c.ps = p.ps GROUP BY ALL"""
+
+TIMESHEET_CONSTRAINT_REPORT_SQL = """WITH t AS (SELECT s.*, e.employee_id IS NULL AS unknown, e.hired_on, e.ended_on
+  FROM timesheet_entries s LEFT JOIN employees e ON s.employee_id = e.employee_id),
+c AS (SELECT count(*) AS n, count(*) - count(DISTINCT (entry_id, version)) AS dup,
+  count(*) FILTER (WHERE work_date IS NULL) AS nwd, count(*) FILTER (WHERE hours IS NULL) AS nh,
+  count(*) FILTER (WHERE office_id IS NULL) AS no, count(*) FILTER (WHERE hours < 0 OR hours > 24) AS hr,
+  count(*) FILTER (WHERE length(comment) > 255) AS tl, count(*) FILTER (WHERE unknown) AS ue,
+  count(*) FILTER (WHERE work_date < hired_on OR (ended_on IS NOT NULL AND work_date > ended_on)) AS oe FROM t)
+SELECT * FROM (
+  SELECT 'duplicate_entry_version' AS rule_name, dup AS violations, n AS checked_rows FROM c UNION ALL
+  SELECT 'null_work_date', nwd, n FROM c UNION ALL SELECT 'null_hours', nh, n FROM c UNION ALL
+  SELECT 'null_office_id', no, n FROM c UNION ALL SELECT 'hours_out_of_range', hr, n FROM c UNION ALL
+  SELECT 'comment_too_long', tl, n FROM c UNION ALL SELECT 'unknown_employee', ue, n FROM c UNION ALL
+  SELECT 'outside_employment', oe, n FROM c)"""
+
+CONFORM_TIMESHEET_SCHEMA_SQL = """SELECT entry_id, version::SMALLINT AS version, employee_id, office_id, work_date,
+  pay_code, hours::DECIMAL(5,2) AS hours, submitted_ts, comment FROM timesheet_entries"""
+
+PAY_PERIOD_FUNCTION_SQL = """SELECT d AS Date, d - r AS PeriodStartDate, d + 27 - r AS PeriodEndDate
+FROM (SELECT DISTINCT work_date AS d, ((work_date - DATE '2004-12-26') % 28)::INT AS r
+      FROM timesheet_entries WHERE work_date IS NOT NULL)"""
+
+_WORK_YEARS = years_sql(
+    "(SELECT min(year(work_date)) - 1 FROM timesheet_entries)",
+    "(SELECT max(year(work_date)) + 1 FROM timesheet_entries)",
+)
+_ENTRY_CAL = f"""(SELECT c.*, coalesce(c.office_id, e.office_id) AS use_office, rc.code AS cal,
+    h.HolidayText AS htext, dayofweek(c.work_date) IN (0, 6) AS we
+  FROM {_CUR} c LEFT JOIN employees e ON c.employee_id = e.employee_id
+  LEFT JOIN offices o ON o.office_id = coalesce(c.office_id, e.office_id)
+  LEFT JOIN (SELECT DISTINCT calendar_code AS code FROM holiday_rules) rc ON o.calendar_code = rc.code
+  LEFT JOIN {calendar_sql(ALL_RULES_SQL, _WORK_YEARS)} h
+    ON h.DT = c.work_date AND h.calendar_code IS NOT DISTINCT FROM rc.code
+  WHERE c.work_date IS NOT NULL)"""
+
+PREMIUM_HOURS_PER_PAY_PERIOD_SQL = f"""SELECT employee_id,
+  (work_date - ((((work_date - DATE '2004-12-26') % 28) + 28) % 28)::INT) AS FirstDayOfPayPeriod,
+  coalesce(sum(hours) FILTER (WHERE we), 0)::DOUBLE AS weekend_hours,
+  coalesce(sum(hours) FILTER (WHERE htext IS NOT NULL), 0)::DOUBLE AS holiday_hours,
+  coalesce(sum(hours) FILTER (WHERE we OR htext IS NOT NULL), 0)::DOUBLE AS premium_hours
+FROM {_ENTRY_CAL} GROUP BY 1, 2"""
+
+STAT_PAY_ON_NON_HOLIDAYS_SQL = f"""SELECT entry_id, employee_id, use_office AS office_id, cal AS calendar_code,
+  work_date, hours FROM {_ENTRY_CAL}
+WHERE lower(regexp_replace(pay_code, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) = 'stat' AND htext IS NULL"""

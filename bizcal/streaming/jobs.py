@@ -10,8 +10,11 @@ from ..functions import exprs as X
 from ..operators import attributes as A
 from ..operators import holidays as H
 from ..plans import common as C
-from ..schema import SOURCE_SCHEMAS
+from ..schema import SOURCE_SCHEMAS, struct_of as _struct
 from ..sources.tables import output_path, table_path
+from ..plans.holiday_jobs import DEFAULT_RULES_SQL, calendar_sql, years_sql
+from ..plans.timesheets import TIMESHEET_LATEST_VERSIONS_SQL
+from ..plans.visits import ATTACH_CALENDAR_TO_VISITS_SQL
 from . import versioned as V
 
 ENRICH_ATTRIBUTES = [
@@ -141,11 +144,9 @@ def stream_weekly_office_counts(spark: SparkSession, root: str, base: str | None
     by a streaming aggregation in update mode, and each batch's changed counts
     are upserted into a versioned table keyed by (office_id, FirstDayOfWeek).
     """
-    from pyspark.sql import types as T
-
     base = base or output_path(spark, "streams", "weekly_office_counts")
     table = f"{base}/table"
-    schema = T.StructType.fromDDL(WEEKLY_SCHEMA)
+    schema = _struct(WEEKLY_SCHEMA)
     s = read_stream(spark, table_path(root, "service_visits"), "service_visits")
     counts = (
         s.filter(F.col("visit_ts").isNotNull())
@@ -222,3 +223,25 @@ def watermarked_daily_counts(spark: SparkSession, feed_dir: str, base: str | Non
     )
     _run(_append(counts, base))
     return spark.read.schema(counts.schema).parquet(f"{base}/table")
+
+
+# DuckDB SQL stating the final tables of the streaming jobs, used as test
+# oracles: after the whole feed has arrived they equal these batch results.
+STREAM_VISIT_ENRICHMENT_SQL = ATTACH_CALENDAR_TO_VISITS_SQL
+
+STREAM_TIMESHEET_UPSERT_SQL = TIMESHEET_LATEST_VERSIONS_SQL
+
+STREAM_WEEKLY_OFFICE_COUNTS_SQL = """SELECT office_id, visit_ts::DATE - dayofweek(visit_ts::DATE)::INT AS FirstDayOfWeek,
+  count(*) AS visits FROM (SELECT DISTINCT * FROM service_visits) WHERE visit_ts IS NOT NULL GROUP BY ALL"""
+
+STREAM_LATE_VISIT_QUARANTINE_SQL = f"""SELECT visit_id, visit_ts, loaded_ts, route,
+  CASE WHEN route = 'main' THEN (year(d) * 10000 + month(d) * 100 + day(d))::INT END AS DateKey,
+  CASE WHEN route = 'main' THEN printf('FY%04d-%02d QTR%d', year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END - 1,
+       (year(d) + CASE WHEN month(d) > 3 THEN 1 ELSE 0 END) % 100, (month(d) + 8) % 12 // 3 + 1) END AS FiscalQuarterLabel,
+  CASE WHEN route = 'main' THEN h.DT IS NOT NULL END AS IsHoliday
+FROM (SELECT *, visit_ts::DATE AS d, CASE WHEN visit_ts IS NULL THEN 'no_visit_ts'
+        WHEN loaded_ts > visit_ts + INTERVAL {LATE_AFTER_DAYS} DAY THEN 'late' ELSE 'main' END AS route
+      FROM service_visits) v
+LEFT JOIN {calendar_sql(DEFAULT_RULES_SQL, years_sql(
+    "(SELECT min(year(visit_ts)) - 1 FROM service_visits)", "(SELECT max(year(visit_ts)) + 1 FROM service_visits)"))} h
+  ON h.DT = v.d"""
