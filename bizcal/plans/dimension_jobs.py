@@ -12,7 +12,7 @@ from ..operators import tables as T
 from ..operators.dimension import attach_calendar, build_date_dimension, conform_dimension, write_dimension
 from ..schema import DIMENSION_COLUMNS, DIMENSION_MAX_LENGTHS
 from ..sources.spine import range_end, request_spine, spine_for
-from ..sources.tables import output_path, write_table
+from ..sources.tables import job_path, write_table
 from . import common as C
 from .holiday_jobs import ALL_RULES_SQL, DEFAULT_RULES_SQL, calendar_sql, latest_overrides, years_sql
 
@@ -28,7 +28,7 @@ def dimension_for_visit_span(spark: SparkSession, root: str, target: str | None
     visits' whole calendar years."""
     from ..operators.dimension import read_dimension
 
-    target = target or output_path(spark, "tables", "date_dimension")
+    target = target or job_path(spark, "tables", "date_dimension", root)
     write_dimension(dimension_frame_for_visits(spark, root), target)
     return read_dimension(spark, target)
 
@@ -120,7 +120,7 @@ def build_dimension_per_spec(
     codes = rules.select(F.col("calendar_code").alias("_known_code")).distinct()
     specs = specs.join(F.broadcast(codes), F.col("calendar_code") == F.col("_known_code"), "left")
     specs = specs.withColumn("reason", spec_reason(rules)).drop("_known_code")
-    quarantine = quarantine or output_path(spark, "tables", "calendar_specs_quarantine")
+    quarantine = quarantine or job_path(spark, "tables", "calendar_specs_quarantine", root)
     write_table(specs.filter(F.col("reason").isNotNull()), quarantine, mode="overwrite")
     valid = specs.filter(F.col("reason").isNull()).drop("reason")
 
@@ -150,7 +150,7 @@ def build_dimension_per_spec(
     )
     hol = C.holidays_over(C.all_rules(spark, root), bounds["lo"].year, bounds["hi"].year)
     out = H.mark_holidays(days, d, hol, calendar_col=F.col("calendar_code")).select(*SPEC_COLUMNS)
-    target = target or output_path(spark, "tables", "spec_dimensions")
+    target = target or job_path(spark, "tables", "spec_dimensions", root)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

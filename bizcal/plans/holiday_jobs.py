@@ -16,7 +16,7 @@ from ..functions import exprs as X
 from ..operators import holidays as H
 from ..operators import business_days as B
 from ..sources.spine import days_between
-from ..sources.tables import output_path, path_exists, write_table
+from ..sources.tables import job_path, path_exists, write_table
 from . import common as C
 
 # The window of calendar years the calendar jobs report on.
@@ -181,7 +181,7 @@ def holiday_overrides_merge(spark: SparkSession, root: str, target: str | None =
     )
     holidays = merged.filter(F.col("action").isNull() | (F.col("action") == "add")).drop("action")
     removed = merged.filter(F.col("action") == "remove").select("calendar_code", "DT")
-    target = target or output_path(spark, "tables", "holidays_merged")
+    target = target or job_path(spark, "tables", "holidays_merged", root)
     _upsert_by_key(spark, holidays, target, ["calendar_code", "DT"], removed)
     return spark.read.schema(holidays.schema).parquet(target)
 
@@ -248,7 +248,7 @@ def holiday_rule_validation(spark: SparkSession, root: str, quarantine: str | No
     with their reason."""
     rules = _rules(spark, root)
     checked = validate_rules(rules)
-    quarantine = quarantine or output_path(spark, "tables", "holiday_rules_quarantine")
+    quarantine = quarantine or job_path(spark, "tables", "holiday_rules_quarantine", root)
     bad = rules.join(checked.filter(~F.col("valid")).select("rule_id", "reason"), "rule_id", "inner")
     write_table(bad, quarantine, mode="overwrite")
     return checked

@@ -56,9 +56,9 @@ def timesheet_latest_versions(spark: SparkSession, root: str, target: str | None
     """The current version of every entry, merged into the stored
     current-entries table: only a higher version replaces a stored row, so a
     rerun or a restart gives the same table."""
-    from ..sources.tables import output_path, path_exists, write_table
+    from ..sources.tables import job_path, path_exists, write_table
 
-    target = target or output_path(spark, "tables", "timesheet_current")
+    target = target or job_path(spark, "tables", "timesheet_current", root)
     incoming = C.current_entries(_entries(spark, root)).select(*C.TIMESHEET_COLUMNS)
     if path_exists(spark, target + "/_SUCCESS"):
         stored = spark.read.schema(incoming.schema).parquet(target)

@@ -240,9 +240,9 @@ def dedupe_visits_frame(visits: DataFrame) -> DataFrame:
 def dedupe_visits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Drop re-sent copies, keeping one row per visit_id, and store the result
     (replacing earlier output) under the session's shared folder."""
-    from ..sources.tables import output_path, write_table
+    from ..sources.tables import job_path, write_table
 
-    target = target or output_path(spark, "tables", "visits_deduplicated")
+    target = target or job_path(spark, "tables", "visits_deduplicated", root)
     write_table(dedupe_visits_frame(_visits(spark, root)), target, mode="overwrite")
     return spark.read.schema(_visits(spark, root).schema).parquet(target)
 
@@ -527,10 +527,10 @@ def load_enriched_visits(
     rows with their first failing reason, drop re-sent copies, add calendar and
     office-holiday columns, and write the clean table (replacing earlier
     output, so a rerun after a stop yields the same table)."""
-    from ..sources.tables import output_path, write_table
+    from ..sources.tables import job_path, write_table
 
-    target = target or output_path(spark, "tables", "visits_clean")
-    quarantine = quarantine or output_path(spark, "tables", "visits_quarantine")
+    target = target or job_path(spark, "tables", "visits_clean", root)
+    quarantine = quarantine or job_path(spark, "tables", "visits_quarantine", root)
     raw = _visits(spark, root)
     offices = C.load(spark, root, "offices").select(F.col("office_id").alias("_known"))
     v = raw.join(H.checked_broadcast(offices), F.col("office_id") == F.col("_known"), "left")

@@ -55,6 +55,19 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def source_key(source: str) -> str:
+    """A short stable name for an input location, so that tables derived from
+    different sources never share a folder."""
+    import hashlib
+
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """Default location of what job ``name`` stores for input ``source``."""
+    return output_path(spark, kind, name, source_key(source))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     """Write Parquet through Spark's file commit protocol; ``overwrite``
     replaces earlier output as a whole."""

@@ -11,7 +11,7 @@ from ..operators import attributes as A
 from ..operators import holidays as H
 from ..plans import common as C
 from ..schema import SOURCE_SCHEMAS, struct_of as _struct
-from ..sources.tables import output_path, table_path
+from ..sources.tables import job_path, table_path
 from ..plans.holiday_jobs import DEFAULT_RULES_SQL, calendar_sql, years_sql
 from ..plans.timesheets import TIMESHEET_LATEST_VERSIONS_SQL
 from ..plans.visits import ATTACH_CALENDAR_TO_VISITS_SQL
@@ -82,7 +82,7 @@ def _append(df: DataFrame, base: str, name: str = "table"):
 def stream_visit_enrichment(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Append every arriving visit, enriched, to an output table (file sink
     with a checkpoint: exactly once across restarts)."""
-    base = base or output_path(spark, "streams", "visit_enrichment")
+    base = base or job_path(spark, "streams", "visit_enrichment", root)
     s = read_stream(spark, table_path(root, "service_visits"), "service_visits")
     enriched = enrich_visits(s, stream_holidays(spark))
     _run(_append(enriched, base))
@@ -120,7 +120,7 @@ def route_visits(stream: DataFrame, holidays: DataFrame) -> DataFrame:
 def stream_late_visit_quarantine(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Late or undated rows to a quarantine table, the rest enriched to the
     main table; each sink has its own checkpoint."""
-    base = base or output_path(spark, "streams", "late_visit_quarantine")
+    base = base or job_path(spark, "streams", "late_visit_quarantine", root)
     s = read_stream(spark, table_path(root, "service_visits"), "service_visits")
     routed = route_visits(s, stream_holidays(spark))
     _run(_append(routed.filter(F.col("route") == "main"), base, "main"))
@@ -144,7 +144,7 @@ def stream_weekly_office_counts(spark: SparkSession, root: str, base: str | None
     by a streaming aggregation in update mode, and each batch's changed counts
     are upserted into a versioned table keyed by (office_id, FirstDayOfWeek).
     """
-    base = base or output_path(spark, "streams", "weekly_office_counts")
+    base = base or job_path(spark, "streams", "weekly_office_counts", root)
     table = f"{base}/table"
     schema = _struct(WEEKLY_SCHEMA)
     s = read_stream(spark, table_path(root, "service_visits"), "service_visits")
@@ -179,7 +179,7 @@ def stream_timesheet_upsert(spark: SparkSession, root: str, base: str | None = N
     """Upsert arriving timesheet rows into a current-entries table by entry_id:
     a row replaces the stored one only with a higher version, so copies and
     late older versions change nothing."""
-    base = base or output_path(spark, "streams", "timesheet_current")
+    base = base or job_path(spark, "streams", "timesheet_current", root)
     table = f"{base}/table"
     schema = SOURCE_SCHEMAS["timesheet_entries"]
     s = read_stream(spark, table_path(root, "timesheet_entries"), "timesheet_entries")
@@ -210,7 +210,7 @@ def watermarked_daily_counts(spark: SparkSession, feed_dir: str, base: str | Non
     Event time is visit_ts with a seven-day watermark: a day is emitted when
     the watermark passes its end, and rows arriving after that are dropped.
     Re-sent copies within the watermark are counted once."""
-    base = base or output_path(spark, "streams", "watermarked_daily_counts")
+    base = base or job_path(spark, "streams", "watermarked_daily_counts", feed_dir)
     s = read_stream(spark, feed_dir, "service_visits", max_files=1)
     counts = (
         s.filter(F.col("visit_ts").isNotNull())
