@@ -43,3 +43,24 @@ class CalendarConfig:
 
 
 DEFAULT = CalendarConfig()
+
+
+# Session settings these jobs are tuned for.  A calendar projection of many
+# attributes fuses into one large generated method; HotSpot does not compile
+# methods above 8000 bytes of bytecode, so the stage would run interpreted.
+# With this limit Spark itself falls back to per-expression code generation
+# for such a stage only.  AQE coalesces the small shuffles of the calendar
+# aggregates and re-plans joins from runtime sizes.
+RECOMMENDED_SPARK_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def with_recommended_settings(builder):
+    """Apply :data:`RECOMMENDED_SPARK_SETTINGS` to a ``SparkSession.Builder``."""
+    for key, value in RECOMMENDED_SPARK_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder

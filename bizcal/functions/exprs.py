@@ -17,6 +17,28 @@ from pyspark.sql import functions as F
 
 # English quarter names, quarters 1 to 4.
 QUARTER_NAMES = ["First", "Second", "Third", "Fourth"]
+# English weekday names, Sunday first.
+WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+# English month names, January first.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+# Three-letter English month abbreviations, January first.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+# Names are looked up by number rather than formatted: a lookup in a literal
+# array stays inside generated code, while a date formatter is far slower
+# per row.
+
+
+def _pick(names: list[str], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(n) for n in names]), index)
+
+
+def _digits(value: Column, width: int) -> Column:
+    """Zero-padded decimal text of a non-negative integer."""
+    return F.lpad(value.cast("string"), width, "0")
 
 
 def as_date(c: Column | str) -> Column:
@@ -69,15 +91,19 @@ def day_of_year(d: Column) -> Column:
 
 # C3 ----------------------------------------------------------------------
 def weekday_name(d: Column) -> Column:
-    return F.date_format(d, "EEEE")
+    return _guard(d, _pick(WEEKDAY_NAMES, F.dayofweek(d)))
 
 
 def month_name(d: Column) -> Column:
-    return F.date_format(d, "MMMM")
+    return _guard(d, _pick(MONTH_NAMES, F.month(d)))
+
+
+def month_abbreviation(d: Column) -> Column:
+    return _guard(d, _pick(MONTH_ABBREVIATIONS, F.month(d)))
 
 
 def quarter_name(d: Column) -> Column:
-    return _guard(d, F.element_at(F.array(*[F.lit(n) for n in QUARTER_NAMES]), F.quarter(d)))
+    return _guard(d, _pick(QUARTER_NAMES, F.quarter(d)))
 
 
 # C4 ----------------------------------------------------------------------
@@ -117,19 +143,23 @@ def iso_week(d: Column) -> Column:
 
 # C8 ----------------------------------------------------------------------
 def style112(d: Column) -> Column:
-    return F.date_format(d, "yyyyMMdd")
+    """'20050101'."""
+    return F.concat(_digits(F.year(d), 4), _digits(F.month(d), 2), _digits(F.dayofmonth(d), 2))
 
 
 def style101(d: Column) -> Column:
-    return F.date_format(d, "MM/dd/yyyy")
+    """'01/01/2005'."""
+    return F.concat_ws("/", _digits(F.month(d), 2), _digits(F.dayofmonth(d), 2), _digits(F.year(d), 4))
 
 
 def mmyyyy(d: Column) -> Column:
-    return F.date_format(d, "MMyyyy")
+    """'012005'."""
+    return F.concat(_digits(F.month(d), 2), _digits(F.year(d), 4))
 
 
 def month_year(d: Column) -> Column:
-    return F.date_format(d, "MMMyyyy")
+    """'Jan2005'."""
+    return F.concat(month_abbreviation(d), _digits(F.year(d), 4))
 
 
 # C9 ----------------------------------------------------------------------
@@ -205,11 +235,13 @@ def fiscal_quarter(d: Column, start_month: int | Column = 4) -> Column:
 def fiscal_quarter_label(d: Column, start_month: int | Column = 4) -> Column:
     """'FY2004-05 QTR4': the years the fiscal year spans, then the quarter."""
     fy = fiscal_year(d, start_month)
-    return _guard(
-        d,
-        F.format_string(
-            "FY%04d-%02d QTR%d", fy - 1, F.pmod(fy, F.lit(100)), fiscal_quarter(d, start_month)
-        ),
+    return F.concat(
+        F.lit("FY"),
+        _digits(fy - 1, 4),
+        F.lit("-"),
+        _digits(F.pmod(fy, F.lit(100)), 2),
+        F.lit(" QTR"),
+        fiscal_quarter(d, start_month).cast("string"),
     )
 
 
@@ -237,8 +269,8 @@ def _week_part(x: Column) -> Column:
     # right-padded to two characters.
     dd = F.dayofmonth(x)
     return F.concat(
-        F.date_format(x, "MMM "),
-        F.when(dd < 10, " ").otherwise(""),
+        month_abbreviation(x),
+        F.when(dd < 10, "  ").otherwise(" "),
         F.rpad(dd.cast("string"), 2, " "),
     )
 
@@ -286,7 +318,7 @@ def pay_period_end(
 
 # C15 ---------------------------------------------------------------------
 def _pay_part(x: Column) -> Column:
-    return F.concat(F.date_format(x, "MMM "), F.lpad(F.dayofmonth(x).cast("string"), 2, " "))
+    return F.concat(month_abbreviation(x), F.lit(" "), F.lpad(F.dayofmonth(x).cast("string"), 2, " "))
 
 
 def pay_period_label(
@@ -300,7 +332,7 @@ def pay_period_label(
     pe = pay_period_end(d, length, anchor, rule)
     return _guard(
         d,
-        F.concat(_pay_part(ps), F.lit(" - "), _pay_part(pe), F.lit(" "), F.date_format(pe, "yyyy")),
+        F.concat(_pay_part(ps), F.lit(" - "), _pay_part(pe), F.lit(" "), _digits(F.year(pe), 4)),
     )
 
 

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from bizcal.config import with_recommended_settings
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -31,7 +33,7 @@ def sf01(data_root) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="bizcal-test-")
     session = (
-        SparkSession.builder.master("local[*]")
+        with_recommended_settings(SparkSession.builder).master("local[*]")
         .appName("bizcal-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
