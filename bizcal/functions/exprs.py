@@ -149,7 +149,7 @@ def style112(d: Column) -> Column:
 
 def style101(d: Column) -> Column:
     """'01/01/2005'."""
-    return F.concat_ws("/", _digits(F.month(d), 2), _digits(F.dayofmonth(d), 2), _digits(F.year(d), 4))
+    return F.concat(_digits(F.month(d), 2), F.lit("/"), _digits(F.dayofmonth(d), 2), F.lit("/"), _digits(F.year(d), 4))
 
 
 def mmyyyy(d: Column) -> Column:
