@@ -89,6 +89,17 @@ def _poisson_median(mu):
     )
 
 
+def _materialise(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write an intermediate table once to the job's shared folder and read it
+    back: later steps reuse it instead of recomputing its lineage, and a lost
+    executor does not take it along."""
+    from ..sources.tables import job_path, write_table
+
+    path = job_path(spark, "work", name, root)
+    write_table(df, path, mode="overwrite")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _office_day_frame(spark: SparkSession, root: str):
     """Office-day counts with calendar features (weekday, month, year, holiday
     of the office's calendar), plus the holiday table and office calendars."""
@@ -96,8 +107,7 @@ def _office_day_frame(spark: SparkSession, root: str):
     oc = C.office_calendar_map(spark, root)
     lo, hi = C.year_bounds(_visits(spark, root), X.as_date("visit_ts"))
     hol = C.holidays_over(C.all_rules(spark, root), lo, max(hi, FORECAST_END.year))
-    df = _with_features(counts, oc, hol)
-    return df, oc, hol
+    return _with_features(counts, oc, hol), oc, hol
 
 
 def _with_features(days: DataFrame, oc: DataFrame, hol: DataFrame) -> DataFrame:
@@ -213,7 +223,7 @@ def no_show_risk_by_calendar(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    feats = _no_show_features(spark, root)
+    feats = _materialise(spark, _no_show_features(spark, root), root, "no_show_features")
     train = feats.filter(F.col("visit_ts") < F.lit(SCORE_FROM))
     score = feats.filter(F.col("visit_ts") >= F.lit(SCORE_FROM))
     cats = ["channel_n", "wait_band", "weekday_s"]
