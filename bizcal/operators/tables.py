@@ -147,14 +147,27 @@ def cross_spine(keys: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
 # J2 ----------------------------------------------------------------------------
 def cross_apply(
     df: DataFrame,
-    table_fn: Callable[[DataFrame], DataFrame],
-    on: Column | None = None,
+    table_fn: str,
+    args: Sequence[str],
+    on: str | None = None,
 ) -> DataFrame:
-    """Inner lateral join to a table function written as DataFrame -> DataFrame
-    over the input's own columns (a generator or projection per row); rows with
-    no result drop out, and ``on`` filters the joined rows."""
-    out = table_fn(df)
-    return out if on is None else out.filter(on)
+    """Inner lateral join of every row to a SQL table function, as
+    ``FROM df, LATERAL table_fn(args) [WHERE on]``: each row is paired with
+    the function's rows for its own arguments, and rows for which the function
+    returns nothing drop out.  ``args`` and ``on`` are SQL expressions over the
+    row's columns (``on`` may name the function's columns too).  Catalyst
+    inlines and decorrelates the function, so no per-row call remains."""
+    import uuid
+
+    view = f"cross_apply_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    where = f" WHERE {on}" if on else ""
+    try:
+        return df.sparkSession.sql(
+            f"SELECT t.*, f.* FROM {view} t, LATERAL {table_fn}({', '.join(args)}) f{where}"
+        )
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
 
 
 # J3 ----------------------------------------------------------------------------

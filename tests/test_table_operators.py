@@ -100,3 +100,20 @@ def test_sql_table_functions(spark):
     assert (r.PeriodStartDate, r.PeriodEndDate) == (D(2004, 12, 26), D(2005, 1, 22))
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM pay_period(DATE'2004-12-25', 0, DATE'2004-12-26')").collect()
+
+
+def test_cross_apply_pairs_rows_with_table_function_rows(spark):
+    register_all(spark)
+    # Odd rows: a repeated year and a NULL year.
+    years = spark.createDataFrame([(2008,), (2021,), (2021,), (None,)], "y int")
+    out = OP.cross_apply(years, "easter_holidays", ["y"], on="f.HolidayName <> 'Good Friday'")
+    rows = [(r.y, r.DT, r.HolidayName) for r in out.collect()]
+    # A NULL year still gets the function's rows, with NULL dates.
+    assert sorted(r[2] for r in rows if r[0] is None) == ["Easter Monday", "Easter Sunday"]
+    assert all(r[1] is None for r in rows if r[0] is None)
+    got = sorted(r for r in rows if r[0] is not None)
+    assert got == [
+        (2008, D(2008, 3, 23), "Easter Sunday"), (2008, D(2008, 3, 24), "Easter Monday"),
+        (2021, D(2021, 4, 4), "Easter Sunday"), (2021, D(2021, 4, 4), "Easter Sunday"),
+        (2021, D(2021, 4, 5), "Easter Monday"), (2021, D(2021, 4, 5), "Easter Monday"),
+    ]
