@@ -175,21 +175,38 @@ def stream_weekly_office_counts(spark: SparkSession, root: str, base: str | None
     return V.read_current(spark, table, schema)
 
 
-def stream_timesheet_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+UPSERT_BUCKETS = 64
+
+
+def stream_timesheet_upsert(
+    spark: SparkSession,
+    root: str,
+    base: str | None = None,
+    buckets: int = UPSERT_BUCKETS,
+    max_files: int | None = None,
+) -> DataFrame:
     """Upsert arriving timesheet rows into a current-entries table by entry_id:
     a row replaces the stored one only with a higher version, so copies and
-    late older versions change nothing."""
+    late older versions change nothing.
+
+    The table is bucketed by a hash of entry_id; each micro-batch reads and
+    rewrites only the buckets its entries fall in, as a new version named by
+    the batch id, so the work per batch follows the batch, not the table."""
     base = base or job_path(spark, "streams", "timesheet_current", root)
     table = f"{base}/table"
     schema = SOURCE_SCHEMAS["timesheet_entries"]
-    s = read_stream(spark, table_path(root, "timesheet_entries"), "timesheet_entries")
+    s = read_stream(spark, table_path(root, "timesheet_entries"), "timesheet_entries", max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = V.read_latest(spark, table, schema, before=batch_id)
-        rows = batch.select(*C.TIMESHEET_COLUMNS)
+        rows = batch.select(*C.TIMESHEET_COLUMNS).withColumn(V.BUCKET, V.bucket_of(["entry_id"], buckets))
+        touched = [r[0] for r in rows.select(V.BUCKET).distinct().collect()]
+        if not touched:
+            return
+        prev = V.read_buckets(spark, table, schema, touched, before=batch_id)
         if prev is not None:
-            rows = prev.unionByName(rows)
-        V.write_version(C.current_entries(rows).select(*C.TIMESHEET_COLUMNS), table, batch_id)
+            rows = prev.select(*C.TIMESHEET_COLUMNS).withColumn(V.BUCKET, V.bucket_of(["entry_id"], buckets)).unionByName(rows)
+        merged = C.current_entries(rows.drop(V.BUCKET)).select(*C.TIMESHEET_COLUMNS)
+        V.write_buckets(merged.withColumn(V.BUCKET, V.bucket_of(["entry_id"], buckets)), table, batch_id)
 
     q = (
         s.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
@@ -198,7 +215,7 @@ def stream_timesheet_upsert(spark: SparkSession, root: str, base: str | None = N
         .start()
     )
     _run(q)
-    return V.read_current(spark, table, schema)
+    return V.read_bucketed_current(spark, table, schema).select(*C.TIMESHEET_COLUMNS)
 
 
 DAILY_COLUMNS = ["office_id", "DT", "visits"]

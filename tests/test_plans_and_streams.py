@@ -132,3 +132,30 @@ def test_checked_broadcast_falls_back_above_the_limit(spark):
     small = spark.range(10)
     assert "broadcast" in H.checked_broadcast(small, 100)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in H.checked_broadcast(small, 5)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_stream_upsert_over_several_batches(spark, tmp_path):
+    import datetime as dt
+
+    from bizcal.schema import SOURCE_SCHEMAS
+
+    # Made-up submissions for the test: first versions, then amendments, a
+    # repeated row and an older version that arrives after a newer one.
+    ts = dt.datetime(2021, 3, 1, 9, 0)
+    day = dt.date(2021, 2, 26)
+    first = [(i, 1, 7, 1001, day, "REG", 7.5, ts, None) for i in range(1, 200)]
+    second = [(i, 2, 7, 1001, day, "REG", 6.0, ts, "fix") for i in range(1, 200, 3)] + [first[0]]
+    third = [(i, 3, 7, 1001, day, "OT", 1.0, ts, None) for i in range(1, 200, 9)] + [second[1]]
+    feed = tmp_path / "src" / "timesheet_entries.parquet"
+    schema = SOURCE_SCHEMAS["timesheet_entries"]
+    for n, rows in enumerate((first, second, third)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(feed / f"batch={n}"))
+    base = str(tmp_path / "out")
+    out = stream_jobs.stream_timesheet_upsert(spark, str(tmp_path / "src"), base=base, buckets=8, max_files=1)
+    got = {r.entry_id: r.version for r in out.collect()}
+    want = {i: 1 for i in range(1, 200)}
+    want.update({i: 2 for i in range(1, 200, 3)})
+    want.update({i: 3 for i in range(1, 200, 9)})
+    assert got == want
+    again = stream_jobs.stream_timesheet_upsert(spark, str(tmp_path / "src"), base=base, buckets=8, max_files=1)
+    assert sorted(again.collect()) == sorted(out.collect())
