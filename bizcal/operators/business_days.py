@@ -42,7 +42,7 @@ def business_day_calendar(
         F.col("calendar_code").alias("_hc"), F.col("DT").alias("_hd"), F.lit(True).alias("_h")
     )
     marked = days.join(
-        F.broadcast(hol),
+        H.checked_broadcast(hol, bound=H.row_bound(holidays)),
         F.col("calendar_code").eqNullSafe(F.col("_hc")) & (F.col("DT") == F.col("_hd")),
         "left",
     )

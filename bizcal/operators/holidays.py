@@ -67,10 +67,23 @@ def default_rules(spark: SparkSession) -> DataFrame:
     return literal_table(spark, DEFAULT_RULES, HOLIDAY_RULES_SCHEMA)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a generated lookup table only after counting it; beyond the
-    limit the plain table is returned and Spark plans a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: int | None = None) -> DataFrame:
+    """Broadcast a lookup table only when its size is known to be small: from
+    ``bound`` (an upper limit on its rows known from how it was built) or else
+    by counting it.  Beyond the limit the plain table is returned and Spark
+    plans a shuffle join."""
+    rows = bound if bound is not None else df.count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record an upper limit on the rows of a generated table."""
+    df._row_bound = int(rows)
+    return df
+
+
+def row_bound(df: DataFrame) -> int | None:
+    return getattr(df, "_row_bound", None)
 
 
 def _years_in_force(first_year: int, last_year: int) -> Column:
@@ -190,7 +203,9 @@ def holiday_calendar(
     if window is not None:
         lo, hi = window
         out = out.filter(F.col("DT").between(X.lit_date(lo), X.lit_date(hi)))
-    return out
+    # At most one date and one substitute per rule and year.
+    years = max(0, last_year - first_year + 1)
+    return with_row_bound(out, rules.count() * years * 2)
 
 
 def union_holidays(*tables: DataFrame) -> DataFrame:
@@ -251,7 +266,7 @@ def mark_holidays(
     )
     if calendar_col is None:
         h = h.drop("_hcal")
-    h = checked_broadcast(h)
+    h = checked_broadcast(h, bound=row_bound(holidays))
     cond = date_col == F.col("_hdt")
     if calendar_col is not None:
         cond = cond & calendar_col.eqNullSafe(F.col("_hcal"))

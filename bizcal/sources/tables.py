@@ -88,16 +88,25 @@ def local_or_remote(path: str) -> str:
     return path if "://" in path else os.path.abspath(path)
 
 
-def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small constant table built in the JVM (``inline`` of literal structs),
-    so no Python worker is started and the optimiser sees its exact size."""
-    from pyspark.sql import functions as F
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
 
+def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small constant table as a SQL ``VALUES`` relation: it plans as a
+    local relation with exact statistics, needs no Python worker and no
+    generated code."""
     fields = schema.fields
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-        for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs))).select(
-        *[F.col(f.name).cast(f.dataType) for f in fields]
+    names = [f"c{i}" for i in range(len(fields))]
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    casts = ", ".join(
+        f"CAST({n} AS {f.dataType.simpleString()}) AS `{f.name}`" for n, f in zip(names, fields)
     )
+    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
