@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import exprs as X
 from ..operators import holidays as H
 from ..operators import business_days as B
+from ..operators import tables as TB
 from ..sources.spine import days_between
 from ..sources.tables import job_path, path_exists, write_table
 from . import common as C
@@ -304,12 +305,8 @@ def easter_holiday_function(spark: SparkSession, root: str) -> DataFrame:
 
     register_easter_function(spark)
     visits = C.load(spark, root, "service_visits")
-    visits.select(F.year("visit_ts").cast("int").alias("year")).filter("year IS NOT NULL").distinct().createOrReplaceTempView(
-        "_visit_years"
-    )
-    return spark.sql(
-        "SELECT y.year, e.DT, e.HolidayName FROM _visit_years y, LATERAL easter_holidays(y.year) e"
-    )
+    years = visits.select(F.year("visit_ts").cast("int").alias("year")).filter("year IS NOT NULL").distinct()
+    return TB.cross_apply(years, "easter_holidays", ["t.year"]).select("year", "DT", "HolidayName")
 
 
 # DuckDB SQL stating what the holiday jobs compute, used as test oracles.

@@ -262,12 +262,9 @@ def pay_period_function(spark: SparkSession, root: str) -> DataFrame:
     from ..functions.table_functions import register_pay_period_function
 
     register_pay_period_function(spark)
-    _entries(spark, root).select("work_date").filter("work_date IS NOT NULL").distinct().createOrReplaceTempView(
-        "_work_dates"
-    )
-    return spark.sql(
-        f"SELECT p.Date, p.PeriodStartDate, p.PeriodEndDate "
-        f"FROM _work_dates w, LATERAL pay_period(w.work_date, {LENGTH}, DATE'{ANCHOR}') p"
+    dates = _entries(spark, root).select("work_date").filter("work_date IS NOT NULL").distinct()
+    return TB.cross_apply(dates, "pay_period", ["t.work_date", str(LENGTH), f"DATE'{ANCHOR}'"]).select(
+        "Date", "PeriodStartDate", "PeriodEndDate"
     )
 
 
