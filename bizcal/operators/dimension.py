@@ -11,6 +11,7 @@ from ..config import DEFAULT, CalendarConfig
 from ..functions import exprs as X
 from ..schema import DIMENSION_COLUMNS, DIMENSION_SCHEMA
 from ..sources import tables as S
+from ..sources.spine import span_of
 from . import holidays as H
 from . import windows as W
 from .attributes import ATTRIBUTES
@@ -50,11 +51,19 @@ def build_date_dimension(
         out = W.period_bounds(W.week_of_month(W.weekday_occurrence(out)))
     elif mode != "calendar":
         raise ValueError("mode must be 'observed' or 'calendar'")
-    hol = H.holidays_for_data(rules, spine, d)
+    span = span_of(spine)
+    if span is not None:
+        hol = H.holiday_calendar(rules, span[0].year - 1, span[1].year + 1)
+    else:
+        hol = H.holidays_for_data(rules, spine, d)
     if config.calendar_code is not None:
+        bound = H.row_bound(hol)
         hol = hol.filter(F.col("calendar_code") == config.calendar_code)
-    out = H.mark_holidays(out, d, hol)
-    return conform_dimension(out)
+        if bound is not None:
+            hol = H.with_row_bound(hol, bound)
+    out = conform_dimension(H.mark_holidays(out, d, hol))
+    bound = H.row_bound(spine)
+    return H.with_row_bound(out, bound) if bound is not None else out
 
 
 def conform_dimension(df: DataFrame) -> DataFrame:
@@ -88,5 +97,5 @@ def attach_calendar(
     names = list(attrs) if attrs is not None else [n for n, _, _ in DIMENSION_COLUMNS if n != "DT"]
     d = X.as_date(col)
     small = dim.select(F.col("DT").alias("_dim_dt"), *[F.col(n).alias(prefix + n) for n in names])
-    small = H.checked_broadcast(small, DIMENSION_BROADCAST_ROWS)
+    small = H.checked_broadcast(small, DIMENSION_BROADCAST_ROWS, bound=H.row_bound(dim))
     return facts.join(small, d == F.col("_dim_dt"), "left").drop("_dim_dt")

@@ -29,7 +29,20 @@ def date_spine(
         start = _dt.date.fromisoformat(start)
     end = _add_years(start, years)
     n = (end - start).days
-    return spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("DT"))
+    spine = spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("DT"))
+    return with_span(spine, start, end - _dt.timedelta(days=1))
+
+
+def with_span(spine: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Record that a spine holds every day ``first..last``: its row count and
+    years are then known without running a job."""
+    spine._row_bound = max(0, (last - first).days + 1)
+    spine._span = (first, last)
+    return spine
+
+
+def span_of(df: DataFrame):
+    return getattr(df, "_span", None)
 
 
 def _add_years(d: _dt.date, years: int) -> _dt.date:
@@ -49,18 +62,22 @@ def spine_for(df: DataFrame, col: Column, whole_years: bool = True) -> DataFrame
     """A dense spine over the dates of ``col`` in a table.
 
     With ``whole_years`` it runs from 1 January of the earliest year to
-    31 December of the latest.  One aggregate finds the bounds; the days are
-    generated from that single row, so the spine never depends on which dates
-    are present.  No rows when every date is NULL.
+    31 December of the latest.  One aggregate (a one-column scan with partial
+    aggregation) finds the two bounds; the days are then generated by
+    ``spark.range``, so the spine never depends on which dates are present
+    and its size is known.  No rows when every date is NULL.
     """
     d = X.as_date(col)
-    bounds = df.agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
+    row = df.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).first()
+    spark = df.sparkSession
+    if row is None or row["lo"] is None:
+        return with_span(spark.range(0).select(F.lit(None).cast("date").alias("DT")), _dt.date(2000, 1, 2), _dt.date(2000, 1, 1))
+    lo, hi = row["lo"], row["hi"]
     if whole_years:
-        bounds = bounds.select(
-            F.trunc("lo", "year").alias("lo"),
-            F.make_date(F.year("hi"), F.lit(12), F.lit(31)).alias("hi"),
-        )
-    return bounds.select(F.explode(days_between(F.col("lo"), F.col("hi"))).alias("DT"))
+        lo, hi = _dt.date(lo.year, 1, 1), _dt.date(hi.year, 12, 31)
+    n = (hi - lo).days + 1
+    spine = spark.range(n).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("DT"))
+    return with_span(spine, lo, hi)
 
 
 def request_spine(requests: DataFrame, start: str, years: str, *keep: str) -> DataFrame:
