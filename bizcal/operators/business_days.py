@@ -67,9 +67,10 @@ def calendar_for_span(
     """Business-day table over whole years ``lo_year..hi_year + tail_years``;
     the tail leaves room to count business days forward past the last date."""
     hol = H.holiday_calendar(rules, lo_year - 1, hi_year + tail_years + 1)
-    return business_day_calendar(
-        hol, calendars, _dt.date(lo_year, 1, 1), _dt.date(hi_year + tail_years, 12, 31)
-    )
+    first, last = _dt.date(lo_year, 1, 1), _dt.date(hi_year + tail_years, 12, 31)
+    bd = business_day_calendar(hol, calendars, first, last)
+    # One row per calendar and day, and there are no more calendars than rules.
+    return H.with_row_bound(bd, rules.count() * ((last - first).days + 1))
 
 
 def lookup_index(
@@ -85,7 +86,8 @@ def lookup_index(
     cond = date_col == F.col(prefix + "dt")
     if calendar_col is not None:
         cond = cond & calendar_col.eqNullSafe(F.col(prefix + "cal"))
-    return df.join(H.checked_broadcast(small), cond, "left").drop(prefix + "cal", prefix + "dt")
+    small = H.checked_broadcast(small, bound=H.row_bound(bd))
+    return df.join(small, cond, "left").drop(prefix + "cal", prefix + "dt")
 
 
 def lookup_date_by_index(
@@ -100,4 +102,5 @@ def lookup_date_by_index(
     cond = index_col == F.col("_li")
     if calendar_col is not None:
         cond = cond & calendar_col.eqNullSafe(F.col("_lc"))
-    return df.join(H.checked_broadcast(small), cond, "left").drop("_lc", "_li")
+    small = H.checked_broadcast(small, bound=H.row_bound(bd))
+    return df.join(small, cond, "left").drop("_lc", "_li")
