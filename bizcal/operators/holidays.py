@@ -205,7 +205,10 @@ def holiday_calendar(
         out = out.filter(F.col("DT").between(X.lit_date(lo), X.lit_date(hi)))
     # At most one date and one substitute per rule and year.
     years = max(0, last_year - first_year + 1)
-    return with_row_bound(out, rules.count() * years * 2)
+    n_rules = row_bound(rules)
+    if n_rules is None:
+        n_rules = rules.count()
+    return with_row_bound(out, n_rules * years * 2)
 
 
 def union_holidays(*tables: DataFrame) -> DataFrame:

@@ -109,4 +109,6 @@ def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
     casts = ", ".join(
         f"CAST({n} AS {f.dataType.simpleString()}) AS `{f.name}`" for n, f in zip(names, fields)
     )
-    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
+    out = spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
+    out._row_bound = len(rows)
+    return out
