@@ -235,7 +235,7 @@ def conform_timesheet_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timesheet_constraint_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the timesheet's key, not-null, range and reference rules."""
+    """Violations of the timesheet's key, not-null, range and referential rules."""
     e = _entries(spark, root)
     emp = C.load(spark, root, "employees").select(
         F.col("employee_id").alias("_eid"), F.col("hired_on").alias("_h"), F.col("ended_on").alias("_e")

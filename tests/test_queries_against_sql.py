@@ -1,6 +1,6 @@
 """Every job with a SQL statement of its result is compared with DuckDB.
 
-Each job module keeps its reference SQL as a constant named after the job
+Each job module keeps a SQL statement of its result as a constant named after the job
 (``<JOB>_SQL``); the job runs on Spark and the SQL on DuckDB over the same
 Parquet tables, and the two results must hold the same rows.
 """
