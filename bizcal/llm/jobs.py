@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .chat import rotate_perspectives
+from .mixing import TOPIC, WORDS, mix_documents
 from .packing import pack_documents
+from .pii import COLUMN as PERSONAL
+from .pii import FORMATS, find_personal_data
 from .pretokens import vocabulary_path
 from .repetition import COLUMN as REPETITION
 from .repetition import repeats_too_much, repetition_measures, too_short_or_repetitive
 from .token_counts import count_tokens
+from .top_k import exact_top_k
 
 
 def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> DataFrame:
@@ -36,3 +41,32 @@ def document_repetition(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048 tokens."""
     return pack_documents(read_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation rendered once per participant, with that participant as the assistant."""
+    return rotate_perspectives(read_table(spark, root, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """For every twentieth vector, the k others with the largest inner product, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, root, "embeddings").filter(finite).select("vec_id", steps.alias("embedding"))
+    return exact_top_k(vectors, F.col("vec_id") % 20 == 0, k).withColumn("score", F.col("score").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in each document; ``base_sha256`` digests the strictly defined kinds."""
+    found = find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    of = lambda kinds: F.filter(PERSONAL, lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *(F.size(of([k])).cast("long").alias(f"n_{k}") for k in FORMATS),
+                        F.sha2(listed(of(FORMATS)), 256).alias("base_sha256"), listed(F.col(PERSONAL)).alias("spans"))
+
+
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance to enter a mixture with more even sources, languages and topics, and the draw."""
+    mixed = mix_documents(read_table(spark, root, "documents"), keep_text=False)
+    return mixed.select("doc_id", "source", "lang", F.col(TOPIC).alias("topic"), F.col(WORDS).alias("n_words"),
+                        "probability", "drawn")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from .buffers import is_space, text_bytes
 
 OTHER_SPACES = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 40
 
 
