@@ -14,6 +14,7 @@ from ..sources.tables import read_table
 from .chat import rotate_perspectives
 from .mixing import TOPIC, WORDS, mix_documents
 from .packing import pack_documents
+from .passages import remove_passages
 from .pii import COLUMN as PERSONAL
 from .pii import FORMATS, find_personal_data
 from .pretokens import vocabulary_path
@@ -70,3 +71,9 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix_documents(read_table(spark, root, "documents"), keep_text=False)
     return mixed.select("doc_id", "source", "lang", F.col(TOPIC).alias("topic"), F.col(WORDS).alias("n_words"),
                         "probability", "drawn")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the words of 13-word passages that an earlier document holds; a digest of what is left."""
+    left = remove_passages(read_table(spark, root, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
