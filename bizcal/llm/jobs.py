@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .chat import rotate_perspectives
 from .mixing import TOPIC, WORDS, mix_documents
+from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .passages import remove_passages
 from .pii import COLUMN as PERSONAL
@@ -77,3 +78,9 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Each document without the words of 13-word passages that an earlier document holds; a digest of what is left."""
     left = remove_passages(read_table(spark, root, "documents"), window=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near duplicates by two-word shingles; the smallest id of a group is kept."""
+    groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
