@@ -25,6 +25,7 @@ from .storage import stored
 PROFILE_WIDTH = 32
 TOPICS = 8
 MOST_CATEGORIES = 100_000
+MOST_COMBINATIONS = 1_000_000
 NO_VALUE = "(none)"
 PROFILE, WORDS, TOPIC = "_profile", "_words", "_topic"
 
@@ -73,45 +74,57 @@ def category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE))
 
 
-def tempered_shares(items: DataFrame, column: str, weight: str, power: float = 0.7) -> dict[str, float]:
-    """Target shares between the present ones (power 1) and equal ones (power 0)."""
-    sums = items.groupBy(category(column).alias("value")).agg(F.sum(weight).cast("double").alias("sum")).filter("sum > 0")
-    rows = sums.limit(MOST_CATEGORIES + 1).collect()
-    if len(rows) > MOST_CATEGORIES:
-        raise ValueError(f"{column} has more than {MOST_CATEGORIES} values; mix by a coarser attribute")
-    total = sum(r["sum"]**power for r in rows)
-    return {r["value"]: r["sum"]**power / total for r in rows}
+def tempered_targets(items: DataFrame, columns: Sequence[str], weight: str, power: float = 0.7) -> dict[str, dict[str, float]]:
+    """Target shares per column between the present ones (power 1) and more equal ones.
+
+    Combinations are tempered and then summed by column, so some mixture of the
+    combinations that exist meets all targets at once.
+    """
+    cells = items.groupBy(*(category(c).alias(c) for c in columns)).agg(F.sum(weight).cast("double").alias("_sum"))
+    cells = cells.filter("_sum > 0").withColumn("_sum", F.pow("_sum", F.lit(power)))
+    targets = {}
+    for column in columns:
+        rows = cells.groupBy(column).agg(F.sum("_sum").alias("sum")).limit(MOST_CATEGORIES + 1).collect()
+        if len(rows) > MOST_CATEGORIES:
+            raise ValueError(f"{column} has more than {MOST_CATEGORIES} values; mix by a coarser attribute")
+        total = sum(r["sum"] for r in rows)
+        targets[column] = {r[column]: r["sum"] / total for r in rows}
+    return targets
 
 
 def rake(items: DataFrame, targets: Mapping[str, Mapping[str, float]], weight: str,
-         sweeps: int = 50, tolerance: float = 1e-4) -> dict[str, dict[str, float]]:
+         sweeps: int = 200, tolerance: float = 1e-6) -> dict[str, dict[str, float]]:
     """Factors per attribute value whose product, times ``weight``, meets every target share.
 
     ``targets`` maps columns to shares per value as text, null as ``NO_VALUE``.
     Values without a target get a factor of 0.  Targets of values that hold no
-    weight can't be met; the others then share theirs.  The items are summed
-    per combination once, and each step sums the combinations by one column, so
-    only one row per value of a column reaches the driver.
+    weight can't be met; the others then share theirs.  Spark sums the items per
+    combination of values; only those sums are fitted on the driver, and more
+    than ``MOST_COMBINATIONS`` of them are an error.
     """
     columns = list(targets)
     cells = items.groupBy(*(category(c).alias(c) for c in columns)).agg(F.sum(weight).cast("double").alias("_sum"))
-    cells = stored(cells.filter("_sum > 0"), "cells")
-    factors = {c: {v: 1.0 for v, share in targets[c].items() if share > 0} for c in columns}
-    for _ in range(sweeps):
+    rows = cells.filter("_sum > 0").limit(MOST_COMBINATIONS + 1).collect()
+    if len(rows) > MOST_COMBINATIONS:
+        raise ValueError(f"more than {MOST_COMBINATIONS} combinations of {columns}; mix by coarser attributes")
+    values = {c: [v for v, share in targets[c].items() if share > 0] for c in columns}
+    place = {c: {v: i for i, v in enumerate(values[c])} for c in columns}
+    rows = [r for r in rows if all(r[c] in place[c] for c in columns)]
+    at = {c: np.array([place[c][r[c]] for r in rows], int) for c in columns}
+    fitted = np.array([r["_sum"] for r in rows], float)
+    factors = {c: np.ones(len(values[c])) for c in columns}
+    for _ in range(sweeps if rows else 0):
         furthest = 0.0
-        for column in columns:
-            sums = dict(weighted(cells, factors, "_factor").groupBy(column)
-                        .agg(F.sum(F.col("_sum") * F.col("_factor"))).filter(F.col(column).isin(list(factors[column])))
-                        .collect())
-            present = {v: s for v, s in sums.items() if s > 0}
-            wanted, total = sum(targets[column][v] for v in present), sum(present.values())
-            for value, found in present.items():
-                change = targets[column][value] / wanted / (found / total)
-                furthest = max(furthest, abs(change - 1))
-                factors[column][value] *= change
+        for c in columns:
+            sums = np.bincount(at[c], fitted, len(values[c]))
+            wanted = np.array([targets[c][v] for v in values[c]]) * (sums > 0)
+            change = np.where(sums > 0, wanted / wanted.sum() / np.where(sums > 0, sums / sums.sum(), 1), 1)
+            factors[c] *= change
+            fitted *= change[at[c]]
+            furthest = max(furthest, np.abs(change - 1).max())
         if furthest < tolerance:
             break
-    return factors
+    return {c: dict(zip(values[c], factors[c].tolist(), strict=True)) for c in columns}
 
 
 def weighted(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name: str) -> DataFrame:
@@ -160,7 +173,7 @@ def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"
 
     light = T.StructType([*profiles.schema.fields[:-1], T.StructField(TOPIC, T.LongType())])
     items = stored(profiles.mapInArrow(number, light), "topics")
-    targets = {c: tempered_shares(items, c, WORDS, power) for c in (*attributes, TOPIC)}
+    targets = tempered_targets(items, (*attributes, TOPIC), WORDS, power)
     factors = rake(items, targets, WORDS)
     rows = with_profiles(docs, text_column, centers=centers) if keep_text else items
     return draw_probabilities(rows, factors).withColumn("drawn", drawn("probability", id_column))
