@@ -74,7 +74,7 @@ def category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE))
 
 
-def tempered_targets(items: DataFrame, columns: Sequence[str], weight: str, power: float = 0.7) -> dict[str, dict[str, float]]:
+def tempered_targets(items: DataFrame, columns: Sequence[str], weight: str, power: float = 0.9) -> dict[str, dict[str, float]]:
     """Target shares per column between the present ones (power 1) and more equal ones.
 
     Combinations are tempered and then summed by column, so some mixture of the
@@ -153,7 +153,7 @@ def drawn(probability: str, *key_columns: str, seed: int = 1) -> Column:
     return share < F.col(probability)
 
 
-def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), power: float = 0.7, topics: int = TOPICS,
+def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9, topics: int = TOPICS,
                   id_column: str = "doc_id", text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """All rows with their ``TOPIC``, ``WORDS``, ``probability`` and whether they are ``drawn``.
 
