@@ -21,6 +21,7 @@ from .pii import FORMATS, find_personal_data
 from .pretokens import vocabulary_path
 from .repetition import COLUMN as REPETITION
 from .repetition import repeats_too_much, repetition_measures, too_short_or_repetitive
+from .substrings import remove_substrings
 from .token_counts import count_tokens
 from .top_k import exact_top_k
 
@@ -80,6 +81,12 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the bytes of 100-byte strings that occur earlier; a digest of what is left."""
+    left = remove_substrings(read_table(spark, root, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near duplicates by two-word shingles; the smallest id of a group is kept."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle=2)
