@@ -73,12 +73,16 @@ def sketched(source: DataFrame, size: int) -> DataFrame:
 
 
 def similar_pairs(nodes: DataFrame, large: bool = False) -> DataFrame:
-    """Pairs of node members with similar sketches; ``spans`` marks enough of them to connect each node.
+    """Pairs ``a`` > ``b`` of node members with similar sketches that are not in one ``component`` yet.
 
-    Nodes are sorted within partitions and compared with their next neighbours,
-    so a task holds one batch of rows and the few before it.  ``large`` nodes
-    are sorted by sketch and spread over tasks, and give some of their pairs.
+    Without components, each member is paired with one other, which is enough
+    to connect a node of copies.  Nodes are sorted within partitions and
+    compared with their next neighbours, so a task holds one batch of rows and
+    the few before it.  ``large`` nodes are sorted by sketch and spread over
+    tasks, and only neighbours are compared.
     """
+    known = "component" in nodes.columns
+
     def compare(batches):
         carried = None
         for batch in batches:
@@ -87,48 +91,53 @@ def similar_pairs(nodes: DataFrame, large: bool = False) -> DataFrame:
                 table = pa.concat_tables([carried, table])
             carried, old = table.slice(max(0, len(table) - NODE)), 0 if carried is None else len(carried)
             path, ids = table["path"].to_numpy(), table["id"].to_numpy()
+            component = table["component"].to_numpy() if known else None
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
-            reached = np.zeros(len(table), bool)
+            open_ = np.arange(old, len(table))
             for step in range(1, min(NODE, len(table))):
-                at = np.flatnonzero(path[step:] == path[:-step]) + step
-                at = at[at >= old]
+                at = open_[open_ >= step]
+                at = at[path[at] == path[at - step]]
+                if known:
+                    at = at[component[at] != component[at - step]]
                 at = at[(sketch[at] == sketch[at - step]).mean(axis=1) >= SKETCH_SHARE]
                 if len(at):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[at - step]), pa.array(~reached[at])], ["a", "b", "spans"])
-                    reached[at] = True
+                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[at], ids[at - step])), pa.array(np.minimum(ids[at], ids[at - step]))], ["a", "b"])
+                    open_ = open_ if known else np.setdiff1d(open_, at, assume_unique=True)
 
-    dealt = nodes.repartitionByRange("path", "sketch", "id") if large else nodes.repartition("path")
-    return dealt.sortWithinPartitions("path", "sketch", "id").mapInArrow(compare, "a long, b long, spans boolean")
+    order = ("path", "sketch", "id") if large else ("path", "id")
+    dealt = nodes.repartitionByRange(*order) if large else nodes.repartition("path")
+    return dealt.sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
 
 
-def chosen_path_pairs(sets: DataFrame) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` from all trees, each once."""
+def chosen_path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the small nodes of all trees, and of those that stay large to the end."""
     token = lambda level: F.substring("tokens", F.col("tree") * (4 * DEPTH) + (4 * level + 1), F.lit(4))
     nodes = (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
              .select("id", "tree", F.xxhash64("tree", token(0)).alias("path")))
     details = sets.select(F.col("id").alias("of"), "tokens", "sketch")
-    found = []
+    small = None
     for level in range(1, DEPTH + 1):
         sizes = nodes.groupBy(F.col("path").alias("node")).agg(F.count("*").alias("members"), F.min("id").alias("first")).filter("members > 1")
         sized = nodes.join(sizes, F.col("path") == F.col("node")).drop("node")
         if level == 1:  # most nodes have one member, so only now do the others get their tokens
             sized = sized.join(details, F.col("id") == F.col("of")).withColumn("tokens", F.substring("tokens", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))
         sized = stored(sized.select("id", "tree", "path", "members", "first", "tokens", "sketch"), "nodes")
-        found.append(similar_pairs(sized.filter(F.col("members") <= NODE).select("path", "id", "sketch")))
+        found = sized.filter(F.col("members") <= NODE).select("path", "id", "sketch")
+        small = found if small is None else small.union(found)
         large = sized.filter(F.col("members") > NODE)
-        if level == DEPTH or large.isEmpty():  # large nodes left at the end hold almost equal sets
-            found.append(large.filter("id <> first").selectExpr("id AS a", "first AS b", "true AS spans"))
-            found.append(similar_pairs(large.select("path", "id", "sketch"), large=True))
-            break
+        if level == DEPTH or large.isEmpty():
+            return small, large.select("path", "id", "sketch", "first")
         nodes = large.select("id", "tree", F.xxhash64("path", F.substring("tokens", 4 * level + 1, 4)).alias("path"), "tokens", "sketch")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "spans").groupBy("a", "b").agg(F.max("spans").alias("spans"))
 
 
-def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs whose full sets share at least ``percent`` of their union."""
+    def values(batches):
+        for batch in text_slices(batches):
+            found, offsets = shingle_sets(batch.column("text"), shingle)
+            sets = [found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "values"])
+
     def check(batches):
         for batch in batches:
             one, two = ([np.frombuffer(v, np.uint64) for v in batch.column(c).to_pylist()] for c in ("values_a", "values_b"))
@@ -136,9 +145,11 @@ def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             union = np.array([len(x) + len(y) for x, y in zip(one, two)], np.int64) - common
             yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).distinct()
+    full = stored(source.join(needed, F.col("id") == F.col("needed"), "left_semi").mapInArrow(values, "id long, values binary"), "values")
     sets = lambda name: full.selectExpr(f"id AS id_{name}", f"values AS values_{name}")
-    return (pairs.select("a", "b").join(sets("a"), F.col("a") == F.col("id_a")).join(sets("b"), F.col("b") == F.col("id_b"))
-            .select("a", "b", "values_a", "values_b").mapInArrow(check, "a long, b long"))
+    return stored(pairs.join(sets("a"), F.col("a") == F.col("id_a")).join(sets("b"), F.col("b") == F.col("id_b"))
+                  .select("a", "b", "values_a", "values_b").mapInArrow(check, "a long, b long"), "confirmed")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -154,22 +165,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     measured = stored(sketched(source, shingle), "sketches")
     same = measured.filter("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("head"), F.min_by("tokens", "id").alias("tokens"), F.min_by("sketch", "id").alias("sketch"))
     same = stored(same, "sets")
-    pairs = stored(chosen_path_pairs(same.select(F.col("head").alias("id"), "tokens", "sketch")), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).distinct()
-
-    def values(batches):
-        for batch in text_slices(batches):
-            found, offsets = shingle_sets(batch.column("text"), shingle)
-            sets = [found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "values"])
-
-    full = stored(source.join(needed, F.col("id") == F.col("needed"), "left_semi").mapInArrow(values, "id long, values binary"), "values")
-    links = stored(confirmed(pairs.filter("spans"), full, percent), "confirmed")
-    known = components(links)
-    of = lambda name: known.selectExpr(f"id AS id_{name}", f"component AS of_{name}")
-    apart = (pairs.filter("NOT spans").join(of("a"), F.col("a") == F.col("id_a"), "left").join(of("b"), F.col("b") == F.col("id_b"), "left")
-             .filter("coalesce(of_a, a) <> coalesce(of_b, b)"))  # the others are connected already
-    reached = components(links.union(confirmed(apart, full, percent)))
+    small, large = chosen_path_nodes(same.select(F.col("head").alias("id"), "tokens", "sketch"))
+    firsts = large.filter("id <> first").selectExpr("id AS a", "first AS b")  # nodes left large hold almost equal sets
+    nearest = similar_pairs(small).union(similar_pairs(large, large=True)).union(firsts).groupBy("a").agg(F.max("b").alias("b"))
+    links = confirmed(stored(nearest, "pairs"), source, shingle, percent)
+    known = components(links).selectExpr("id AS of", "component AS reached")
+    placed = lambda nodes: nodes.join(known, F.col("id") == F.col("of"), "left").withColumn("component", F.coalesce("reached", "id")).drop("of", "reached")
+    ends = placed(firsts.withColumnRenamed("a", "id")).selectExpr("id AS a", "b AS id", "component AS of_a")
+    ends = placed(ends).filter("component <> of_a").selectExpr("a", "id AS b")
+    apart = similar_pairs(placed(small)).union(similar_pairs(placed(large), large=True)).union(ends).distinct()
+    reached = components(links.union(confirmed(stored(apart, "pairs"), source, shingle, percent)))
     heads = (same.select("n", "x", "y", "head").join(reached, F.col("head") == F.col("id"), "left")
              .select(F.col("n").alias("_n"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.coalesce("component", "head").alias("component")))
     return (measured.join(heads, (F.col("n") == F.col("_n")) & (F.col("x") == F.col("_x")) & (F.col("y") == F.col("_y")), "left")
