@@ -75,8 +75,8 @@ def sketched(source: DataFrame, size: int) -> DataFrame:
 def similar_pairs(nodes: DataFrame, large: bool = False) -> DataFrame:
     """Pairs ``a`` > ``b`` of node members with similar sketches that are not in one ``component`` yet.
 
-    Without components, each member is paired with one other, which is enough
-    to connect a node of copies.  Nodes are sorted within partitions and
+    Without components, each member is paired with one other, the farthest
+    ahead, which connects a node of copies by short paths.  Nodes are sorted within partitions and
     compared with their next neighbours, so a task holds one batch of rows and
     the few before it.  ``large`` nodes are sorted by sketch and spread over
     tasks, and only neighbours are compared.
@@ -94,7 +94,7 @@ def similar_pairs(nodes: DataFrame, large: bool = False) -> DataFrame:
             component = table["component"].to_numpy() if known else None
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
             open_ = np.arange(old, len(table))
-            for step in range(1, min(NODE, len(table))):
+            for step in reversed(range(1, min(NODE, len(table)))):
                 at = open_[open_ >= step]
                 at = at[path[at] == path[at - step]]
                 if known:
@@ -167,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     same = stored(same, "sets")
     small, large = chosen_path_nodes(same.select(F.col("head").alias("id"), "tokens", "sketch"))
     firsts = large.filter("id <> first").selectExpr("id AS a", "first AS b")  # nodes left large hold almost equal sets
-    nearest = similar_pairs(small).union(similar_pairs(large, large=True)).union(firsts).groupBy("a").agg(F.max("b").alias("b"))
+    nearest = similar_pairs(small).union(similar_pairs(large, large=True)).union(firsts).groupBy("a").agg(F.min("b").alias("b"))
     links = confirmed(stored(nearest, "pairs"), source, shingle, percent)
     known = components(links).selectExpr("id AS of", "component AS reached")
     placed = lambda nodes: nodes.join(known, F.col("id") == F.col("of"), "left").withColumn("component", F.coalesce("reached", "id")).drop("of", "reached")
