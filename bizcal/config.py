@@ -29,7 +29,7 @@ class CalendarConfig:
     calendar_code: str | None = None
     # Holiday years used when the data cannot be scanned for its years first
     # (a stream); batch jobs take the years from the data instead.
-    stream_holiday_years: tuple[int, int] = (1900, 2100)
+    stream_holiday_years: tuple[int, int] = (1, 9999)
 
     def __post_init__(self) -> None:
         if not 1 <= self.fiscal_start_month <= 12:

@@ -37,9 +37,14 @@ def build_date_dimension(
     ``mode='observed'`` computes the six window columns over the dates present,
     as the original load does; ``'calendar'`` uses their closed forms.  Holidays
     always follow the true calendar of ``rules`` (the default calendar when
-    None), expanded over the spine's years plus one on each side.
+    None), expanded over the spine's years plus one on each side.  Of the rules,
+    those of ``config.calendar_code`` count; NULL is the default calendar.  A
+    code without rules is an error.
     """
     spark = spine.sparkSession
+    code = config.calendar_code
+    if code is not None and (rules is None or rules.filter(F.col("calendar_code") == code).isEmpty()):
+        raise ValueError(f"no holiday rules for calendar {code!r}")
     if rules is None:
         rules = H.default_rules(spark)
     d = F.col("DT")
@@ -56,11 +61,10 @@ def build_date_dimension(
         hol = H.holiday_calendar(rules, span[0].year - 1, span[1].year + 1)
     else:
         hol = H.holidays_for_data(rules, spine, d)
-    if config.calendar_code is not None:
-        bound = H.row_bound(hol)
-        hol = hol.filter(F.col("calendar_code") == config.calendar_code)
-        if bound is not None:
-            hol = H.with_row_bound(hol, bound)
+    bound = H.row_bound(hol)
+    hol = hol.filter(F.col("calendar_code").eqNullSafe(F.lit(code)))
+    if bound is not None:
+        hol = H.with_row_bound(hol, bound)
     out = conform_dimension(H.mark_holidays(out, d, hol))
     bound = H.row_bound(spine)
     return H.with_row_bound(out, bound) if bound is not None else out

@@ -56,17 +56,17 @@ def label_first_match(
     flag_labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Label each row by the first true predicate in ``rules``; rows matching
-    none keep their value in ``label_col`` (NULL when new).  ``flag_col`` is
-    true when a rule whose label is in ``flag_labels`` (every rule by default)
-    decided the label."""
+    none keep their value in ``label_col`` (NULL when new) and ``flag_col``
+    (false when new).  For the others, ``flag_col`` is true when the label is in
+    ``flag_labels`` (every rule by default)."""
     flagged = set(flag_labels) if flag_labels is not None else {lbl for lbl, _ in rules}
     old = F.col(label_col) if label_col in df.columns else F.lit(None).cast("string")
     label = None
     for lbl, pred in rules:
         label = F.when(pred, F.lit(lbl)) if label is None else label.when(pred, F.lit(lbl))
-    label = label.otherwise(old)
-    flag = F.coalesce(label.isin(*flagged), F.lit(False))
-    return df.withColumn(label_col, label).withColumn(flag_col, flag)
+    old_flag = F.col(flag_col) if flag_col in df.columns else F.lit(False)
+    flag = F.when(label.isNotNull(), label.isin(*flagged)).otherwise(old_flag)
+    return df.withColumns({label_col: label.otherwise(old), flag_col: flag})
 
 
 # P5 ----------------------------------------------------------------------------
@@ -82,7 +82,7 @@ def ansi_cast(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DecimalType):
         digits = dtype.precision - dtype.scale
         limit = F.lit(10 ** digits)
-        bad = F.abs(c) >= limit
+        bad = F.abs(F.round(c, dtype.scale)) >= limit  # 999.999 rounds up to 1000.00
         return F.when(bad, F.raise_error(F.concat(F.lit(f"value does not fit {dtype.simpleString()}: "), c.cast("string")))).otherwise(
             F.round(c, dtype.scale).cast(dtype)
         )

@@ -29,8 +29,8 @@ ENRICHED_COLUMNS = [
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream with the declared schema of
-    table ``name``; a file that does not match it fails the batch."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    table ``name``.  Files count however old they are beside the newest one."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(_as_stream_path(spark, path))
@@ -48,9 +48,10 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
 
 
 def stream_holidays(spark: SparkSession, config: CalendarConfig = DEFAULT) -> DataFrame:
-    """Static default-calendar holidays over the configured year range."""
+    """Static default-calendar holidays over the configured year range, by
+    default every year a date can have."""
     lo, hi = config.stream_holiday_years
-    return H.holiday_calendar(H.default_rules(spark), lo - 1, hi + 1)
+    return H.holiday_calendar(H.default_rules(spark), max(lo - 1, 1), min(hi + 1, 9999))
 
 
 def enrich_visits(stream: DataFrame, holidays: DataFrame, config: CalendarConfig = DEFAULT) -> DataFrame:
