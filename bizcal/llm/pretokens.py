@@ -95,10 +95,22 @@ def piece_counter(path: str) -> Remembered:
         strings, lambda block: map(len, tokenizer.encode_batch_fast(block, add_special_tokens=False))))
 
 
+def joined_ids(tokenizer, strings: list[str]) -> list[bytes]:
+    """The ids of each string from one text with a string per line, for vocabularies without white space."""
+    found = tokenizer.encode("\n".join(strings), add_special_tokens=False)
+    lines = np.cumsum([0, *(len(s) + 1 for s in strings)])
+    starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+    bounds = (4 * np.searchsorted(starts, lines)).tolist()
+    ids = np.array(found.ids, "<u4").tobytes()
+    return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 @lru_cache(maxsize=2)
 def piece_ids(path: str) -> Remembered:
     """The token ids of each string, packed as unsigned 32-bit numbers."""
     tokenizer = load_tokenizer(path)
+    if not tokenizer.encode(" \n", add_special_tokens=False).ids:
+        return Remembered(lambda strings: in_blocks(strings, lambda block: joined_ids(tokenizer, block), 1000))
     return Remembered(lambda strings: in_blocks(
         strings, lambda block: (np.array(x.ids, "<u4").tobytes()
                                 for x in tokenizer.encode_batch_fast(block, add_special_tokens=False))))

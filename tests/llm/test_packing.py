@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from bizcal.llm.packing import fullest_subset, minimum_slack_plan, pack, pack_documents
-from bizcal.llm.pretokens import load_tokenizer, vocabulary_path
+from bizcal.llm.pretokens import joined_ids, load_tokenizer, vocabulary_path
 
 
 def check_places(rows, capacity):
@@ -73,3 +73,10 @@ def test_documents_come_back_from_their_pieces(spark, sf001):
         assert ids[r.doc_id] == tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0]
     sequences = check_places([(r.length, r.sequence_id, r.offset) for r in placed], 2048)
     assert sequences <= 1.02 * sum(r.length for r in placed) / 2048 + 1
+
+
+def test_strings_encoded_together_get_the_ids_they_get_alone():
+    tokenizer = load_tokenizer(vocabulary_path("word_bpe_49k.json"))
+    strings = [" a", "\n\n b", "<|endoftext|>", " x<|endoftext|> y", "", " ", " ̈a", "́b", "ﬁn é", "日本語", "İI", "\x85", "'s", "🙂🙂", "5" * 900]
+    alone = [np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes() for s in strings]
+    assert joined_ids(tokenizer, strings) == alone
