@@ -204,10 +204,7 @@ def _no_show_features(spark: SparkSession, root: str) -> DataFrame:
         (F.col("outcome") == "no_show").cast("double").alias("label"),
         F.coalesce(channel, F.lit("none")).alias("channel_n"),
         F.dayofweek(d).cast("string").alias("weekday_s"),
-        F.month(d).cast("string").alias("month_s"),
-        F.hour("visit_ts").cast("string").alias("hour_s"),
         F.coalesce(F.col("IsHoliday"), F.lit(False)).cast("double").alias("holiday_f"),
-        F.col("office_id").cast("string").alias("office_s"),
         band.alias("wait_band"),
         wait.isNull().cast("double").alias("wait_missing"),
         F.log1p(F.coalesce(wait, F.lit(0)).cast("double")).alias("wait_log"),
@@ -216,9 +213,9 @@ def _no_show_features(spark: SparkSession, root: str) -> DataFrame:
 
 def no_show_risk_by_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a visit is a no-show, from a logistic regression on
-    calendar features (weekday, month, hour, office-calendar holiday), the
-    normalised channel, the office and the wait; trained on visits before
-    2029 and scored on the visits from 2029 on."""
+    the weekday, the holidays of the office's calendar, the normalised channel
+    and the wait; trained on visits before 2029 and scored on the visits from
+    2029 on."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler

@@ -179,21 +179,21 @@ GRID_START = _dt.date(2003, 1, 1)
 
 
 def employee_pay_period_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Hours per employee for every pay period of their employment that overlaps
-    2003-2030, zero where no current entries fall in it.
+    """Hours per employee for every pay period that overlaps both their
+    employment and 2003-2030, zero where no current entries fall in it.
 
     Periods are generated per employee with ``sequence`` in steps of 28 days;
     entries are summed per (employee, period) and merged by union and one
     aggregate, so the grid is never joined."""
     emp = C.load(spark, root, "employees")
     end = F.coalesce(F.col("ended_on"), F.lit(GRID_END))
-    lo = F.greatest(F.col("hired_on"), F.lit(GRID_START))
-    hi = F.least(end, F.lit(GRID_END))
-    first_ps = X.pay_period_start(lo, LENGTH, ANCHOR)
+    period = lambda d: X.pay_period_start(d, LENGTH, ANCHOR)
+    first = F.greatest(period(F.col("hired_on")), period(F.lit(GRID_START)))
+    last = F.least(period(end), period(F.lit(GRID_END)))
     periods = emp.filter(end >= F.col("hired_on")).select(
         "employee_id",
         F.explode(
-            F.when(lo <= hi, F.sequence(first_ps, hi, F.expr(f"INTERVAL {LENGTH} DAYS")))
+            F.when(first <= last, F.sequence(first, last, F.expr(f"INTERVAL {LENGTH} DAYS")))
         ).alias("FirstDayOfPayPeriod"),
         F.lit(0).cast("bigint").alias("entries"),
         F.lit(None).cast("double").alias("hours"),
@@ -318,10 +318,9 @@ FROM p WHERE submitted_ts::DATE > {_PPS} + 27 GROUP BY 1"""
 
 EMPLOYEE_PAY_PERIOD_GRID_SQL = f"""WITH e AS (SELECT employee_id, hired_on, coalesce(ended_on, DATE '2030-12-31') AS e_end
   FROM employees WHERE coalesce(ended_on, DATE '2030-12-31') >= hired_on),
-periods AS (SELECT e.employee_id, g::DATE AS ps FROM e,
-  generate_series((SELECT (d - ((((d - DATE '2004-12-26') % 28) + 28) % 28)::INT) FROM (SELECT greatest(e.hired_on, DATE '2003-01-01') AS d)),
-                  least(e.e_end, DATE '2030-12-31'), INTERVAL 28 DAY) s(g)
-  WHERE greatest(e.hired_on, DATE '2003-01-01') <= least(e.e_end, DATE '2030-12-31')),
+spans AS (SELECT DATE '2004-12-26' + (28 * n)::INT AS ps FROM range(-30, 350) r(n)
+  WHERE ps + 27 >= DATE '2003-01-01' AND ps <= DATE '2030-12-31'),
+periods AS (SELECT e.employee_id, s.ps FROM e JOIN spans s ON s.ps <= e.e_end AND s.ps + 27 >= e.hired_on),
 cur AS (SELECT c.employee_id, c.hours, (c.work_date - ((((c.work_date - DATE '2004-12-26') % 28) + 28) % 28)::INT) AS ps
   FROM {_CUR} c JOIN e ON c.employee_id = e.employee_id
   WHERE c.work_date IS NOT NULL AND c.work_date BETWEEN e.hired_on AND e.e_end)

@@ -484,7 +484,7 @@ def business_day_due_dates(spark: SparkSession, root: str, days: int = 10) -> Da
     raw = _visits(spark, root)
     d = C.visit_date()
     bd = _office_business_days(spark, root, raw, d, tail=1)
-    v = C.distinct_visits(raw, "office_id", "visit_ts", "outcome").filter(F.col("outcome") == "transferred")
+    v = C.distinct_visits(raw.filter(F.col("outcome") == "transferred"), "office_id", "visit_ts")
     v = C.with_office_calendar(v, C.office_calendar_map(spark, root)).withColumn("visit_date", d)
     cal = F.col("calendar_code")
     v = B.lookup_index(v, bd, F.col("visit_date"), cal, "v_")

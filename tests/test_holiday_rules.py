@@ -74,9 +74,8 @@ def test_substitutes_and_clash_order(spark):
     dates = H.rule_dates(rules, 2019, 2022)
     subs = {(r.rule_id, r.holiday_date): r for r in H.substitute_days(dates).collect()}
     # 2022-01-01 is a Saturday (shift -1), 2023 is out of range, 2021-01-01 a Friday.
-    assert subs[(70, D(2021, 1, 1))] if (70, D(2021, 1, 1)) in subs else True
     assert (70, D(2021, 1, 1)) not in subs
-    assert subs[(70, D(2020, 1, 1))] if (70, D(2020, 1, 1)) in subs else True
+    assert (70, D(2020, 1, 1)) not in subs
     cal = {(r.calendar_code, r.DT): r for r in H.holiday_calendar(rules, 2019, 2022).collect()}
     # 2022-01-02 is a Sunday: 'Clash Sub' moves to Monday 2022-01-03, where it
     # beats the base rule of that date.
