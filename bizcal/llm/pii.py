@@ -41,15 +41,17 @@ GENERATORS = {
     "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
     "identity": re.compile(r"(?<![\w.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    "credential": re.compile(r"(?<![\w-])(?=[A-Za-z_-]{0,199}[0-9])[\w-]{16,200}(?![\w-])", re.ASCII),
 }
+#: Keys of any length, also in base64 with its padding or in parts joined by dots.
+CREDENTIAL = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{13,}+(?:=++\.[\w+/.-]++)*+(?:=++(?!\w))?+", re.ASCII)
+DIGIT = re.compile(r"[0-9]")
 #: Words that come before data of each kind.
 CUES = {
     "mail_words": re.compile(r"mail|write|contact|reach", re.I),
     "local_phone": re.compile(r"phone|tel|call|mobile|fax|cell", re.I),
     "identity": re.compile(r"ssn|social|identity|insurance|\bid\b", re.I),
     "account": re.compile(r"iban|account|bank|konto|compte|cuenta", re.I),
-    "credential": re.compile(r"token|secret|password|passwd|api.?key|credential", re.I),
+    "credential": re.compile(r"token|secret|password|passwd|api.?key|credential|bearer|authorization", re.I),
 }
 
 
@@ -86,6 +88,10 @@ def strict_spans(text: str) -> list[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Spans that may be personal data of a looser kind; they may overlap."""
     found = [Span(*m.span(), kind) for kind, pattern in GENERATORS.items() for m in pattern.finditer(text)]
+    for m in CREDENTIAL.finditer(text):
+        end = m.start() + len(m[0].rstrip("."))  # the full stop of a sentence
+        if end - m.start() >= 16 and DIGIT.search(text, m.start(), end):
+            found.append(Span(m.start(), end, "credential"))
     for m in AT.finditer(text):
         left = BEFORE_AT.search(text, max(0, m.start() - 64), m.start())
         right = AFTER_AT.match(text, m.end(), m.end() + 260)
@@ -107,6 +113,7 @@ def features(text: str, span: Span) -> list[float]:
         len(letters), sum(c.isupper() for c in letters) / max(1, len(letters)), changes / len(inside), inside.count("_") + inside.count("-"),
         bool(CUES[span.kind].search(before)), bool(re.search(r"[:=]\s?[\"']?\Z", before)), inside.count("("), checks,
         bool(re.search(r"[(\[{]\s?(?:at|dot)|\sdot\s", inside, re.I)), digits[:1] in ("0", "9"),
+        (inside.count("/") + inside.count(".")) / len(inside),
     ]
 
 

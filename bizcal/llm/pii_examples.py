@@ -6,6 +6,7 @@ Every name, number, account and key below is drawn at random and belongs to nobo
 from __future__ import annotations
 
 import random
+import string
 from collections.abc import Iterator
 
 FILLER = ("the of report was and house then they said with la des que der und haben ser los para "
@@ -32,6 +33,20 @@ def _key(rng: random.Random) -> str:
     return "".join(rng.choice("0123456789abcdef" if rng.random() < 0.9 else "ghijkXYZ") for _ in range(rng.randint(20, 40)))
 
 
+def _long_key(rng: random.Random) -> str:
+    """A key in base64, or a token of three such parts."""
+    draw = lambda marks, n: "".join(rng.choices(string.ascii_letters + string.digits + marks, k=n))
+    if rng.random() < 0.5:
+        return draw("+/", rng.randint(20, 400)) + rng.choice(["", "=", "=="])
+    return f"eyJ{draw('_-', rng.randint(17, 40))}.eyJ{draw('_-', rng.randint(30, 500))}.{draw('_-', 43)}"
+
+
+def _address(rng: random.Random) -> str:
+    """A web address or file path with numbers in it."""
+    parts = [rng.choice([_word(rng), f"{_word(rng)}-{_word(rng)}", _digits(rng, rng.randint(1, 6))]) for _ in range(rng.randint(2, 6))]
+    return rng.choice(["www.{}.com/", "/{}/", "{}.org/", "//{}.net/"]).format(_word(rng)) + "/".join(parts) + rng.choice(["", ".html", f"/{_digits(rng, 4)}"])
+
+
 def _personal(rng: random.Random) -> tuple[str, str]:
     """A lead-in and the personal data after it."""
     at, dot = rng.choice([(" (at) ", "."), (" [at] ", " [dot] "), (" at ", " dot "), ("(at)", "(dot)")])
@@ -43,6 +58,7 @@ def _personal(rng: random.Random) -> tuple[str, str]:
          f"{_digits(rng, 3)}-{_digits(rng, 2)}-{_digits(rng, 4)}"),
         (rng.choice(["iban ", "account: ", "bank ", ""]), _account(rng)),
         (rng.choice(['token = "', "password: ", 'api_key="', "secret ", "apikey: "]), _key(rng)),
+        (rng.choice(['token = "', "password: ", 'api_key="', "secret=", "Authorization: Bearer ", "apikey: "]), _long_key(rng)),
     ])
 
 
@@ -56,6 +72,8 @@ def _harmless(rng: random.Random) -> tuple[str, str]:
         (rng.choice(["code ", "lot ", "part "]), f"{_digits(rng, 3)}-{_digits(rng, 2)}-{_digits(rng, 4)}"),
         ("", f"AB{_digits(rng, 2)} {_digits(rng, 4)} {_digits(rng, 4)}"),
         (rng.choice(["commit ", "hash ", "sha ", ""]), _key(rng)),
+        (rng.choice(["digest ", "sha512-", "hash ", "checksum "]), _long_key(rng).split(".")[0]),
+        (rng.choice(["see ", "https:", "file ", ""]), _address(rng)),
         ("", "_".join(_word(rng) for _ in range(4))), ("", "-".join(_word(rng) for _ in range(5))),
         ("", "".join(_word(rng) for _ in range(rng.randint(3, 6)))), ("", _digits(rng, rng.randint(16, 24))),
     ])
