@@ -3,7 +3,7 @@
 Token weights are raked: the weight of every source is scaled so that sources
 meet their target shares, then languages, then topics, and again, until all
 hold at once.  Documents are then drawn with probabilities in proportion to the
-weight of their combination.
+weight of their combination, scaled to keep a given share of all words.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from .storage import stored
 
 PROFILE_WIDTH = 32
 TOPICS = 8
+#: Share of all words that a mixture keeps.
+KEEP = 0.6
 MOST_CATEGORIES = 100_000
 MOST_COMBINATIONS = 1_000_000
 NO_VALUE = "(none)"
@@ -139,12 +141,37 @@ def weighted(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name:
     return items.select(*columns, product.alias(name))
 
 
-def draw_probabilities(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name: str = "probability") -> DataFrame:
-    """Add the chance to keep each row: the most wanted combination is kept whole, the others in proportion."""
+def scale_to_keep(items: DataFrame, factors: Mapping[str, Mapping[str, float]], weight: str, share: float) -> float:
+    """What to multiply factors by so that ``share`` of all weight is kept, with chances limited to 1.
+
+    Each step solves for the combinations that are not kept whole yet, so the
+    scale only grows and ends after a few steps.  Combinations without weight
+    have no say.
+    """
+    cells = items.groupBy(*(category(c).alias(c) for c in factors)).agg(F.sum(weight).cast("double").alias("_sum")).filter("_sum > 0")
+    cells = stored(weighted(cells, factors, "_factor").select("_sum", "_factor"), "combinations")
+    wanted, scale = share * (cells.agg(F.sum("_sum")).first()[0] or 0.0), 0.0
+    while True:
+        whole = F.col("_factor") * scale >= 1
+        kept, rest = cells.agg(F.sum(F.when(whole, F.col("_sum")).otherwise(0.0)),
+                               F.sum(F.when(whole, 0.0).otherwise(F.col("_sum") * F.col("_factor")))).first()
+        if not rest or (wanted - kept) / rest <= scale * (1 + 1e-12):
+            return scale
+        scale = (wanted - kept) / rest
+
+
+def draw_probabilities(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name: str = "probability",
+                       scale: float | None = None) -> DataFrame:
+    """Add the chance to keep each row: its factors times ``scale``, at most 1.
+
+    Without a scale the most wanted combination is kept whole and the others in
+    proportion, which meets all targets but may keep little.
+    """
     rated = weighted(items, factors, name)
-    combinations = weighted(items.select(*factors).distinct(), factors, "_factor")
-    most = combinations.agg(F.max("_factor")).first()[0] or 1.0
-    return rated.withColumn(name, F.col(name) / most)
+    if scale is None:
+        combinations = weighted(items.select(*factors).distinct(), factors, "_factor")
+        scale = 1 / (combinations.agg(F.max("_factor")).first()[0] or 1.0)
+    return rated.withColumn(name, F.least(F.lit(1.0), F.col(name) * scale))
 
 
 def drawn(probability: str, *key_columns: str, seed: int = 1) -> Column:
@@ -154,11 +181,12 @@ def drawn(probability: str, *key_columns: str, seed: int = 1) -> Column:
 
 
 def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9, topics: int = TOPICS,
-                  id_column: str = "doc_id", text_column: str = "text", keep_text: bool = True) -> DataFrame:
+                  keep: float = KEEP, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """All rows with their ``TOPIC``, ``WORDS``, ``probability`` and whether they are ``drawn``.
 
     Targets are the tempered shares of each attribute and of the topics, in
-    words.  Topics are clusters of all texts' word profiles.  Null attributes
+    words.  ``keep`` is the share of all words to draw; combinations too rare
+    for their target are kept whole.  Topics are clusters of all texts' word profiles.  Null attributes
     are a value of their own; null and empty texts weigh nothing and share the
     fate of their combination.  Without ``keep_text`` the text column is left
     out and texts are read once.
@@ -176,7 +204,8 @@ def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"
     targets = tempered_targets(items, (*attributes, TOPIC), WORDS, power)
     factors = rake(items, targets, WORDS)
     rows = with_profiles(docs, text_column, centers=centers) if keep_text else items
-    return draw_probabilities(rows, factors).withColumn("drawn", drawn("probability", id_column))
+    scale = scale_to_keep(items, factors, WORDS, keep)
+    return draw_probabilities(rows, factors, scale=scale).withColumn("drawn", drawn("probability", id_column))
 
 
 def mixed_sample(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), id_column: str = "doc_id",

@@ -44,3 +44,12 @@ def test_documents(spark, sf001):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} - {None} == {r.doc_id for r in mixed if r.drawn} - {None}
     assert np.isclose(mixed_sample(docs.limit(0)).count(), 0)
+
+
+def test_rare_values_do_not_lower_the_share_kept(spark):
+    rows = [(i, f"s{i % 5}", ("en", "de")[i % 3 == 0], f"some words of text {i % 7}") for i in range(3000)]
+    rare = [(-1, "new", "en", "one text"), (-2, "s1", "xx", "one text"), (-3, "new", "xx", "")]
+    for docs in (rows, rows + rare):
+        mixed = mix_documents(spark.createDataFrame(docs, "doc_id long, source string, lang string, text string"), keep=0.7, topics=2, keep_text=False)
+        kept, words = mixed.agg(F.sum(F.col("_words") * F.col("probability")), F.sum("_words")).first()
+        assert abs(kept / words - 0.7) < 1e-6
