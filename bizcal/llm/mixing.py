@@ -8,13 +8,13 @@ weight of their combination, scaled to keep a given share of all words.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ PROFILE_WIDTH = 32
 TOPICS = 8
 #: Share of all words that a mixture keeps.
 KEEP = 0.6
-MOST_CATEGORIES = 100_000
-MOST_COMBINATIONS = 1_000_000
+#: Up to so many combinations of values are fitted on the driver, which saves many short jobs; more are fitted as tables.
+FEW_COMBINATIONS = 20_000
 NO_VALUE = "(none)"
 PROFILE, WORDS, TOPIC = "_profile", "_words", "_topic"
 
@@ -76,80 +76,113 @@ def category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE))
 
 
-def tempered_targets(items: DataFrame, columns: Sequence[str], weight: str, power: float = 0.9) -> dict[str, dict[str, float]]:
-    """Target shares per column between the present ones (power 1) and more equal ones.
+def combinations(items: DataFrame, columns: Iterable[str], weight: str) -> DataFrame:
+    """The weight of each combination of values as ``_sum``; those without weight are left out."""
+    return items.groupBy(*(category(c).alias(c) for c in columns)).agg(F.sum(weight).cast("double").alias("_sum")).filter("_sum > 0")
+
+
+def tempered_targets(items: DataFrame, columns: Sequence[str], weight: str, power: float = 0.9) -> dict[str, DataFrame]:
+    """Target shares per column, as ``value`` and ``share``, between the present ones (power 1) and more equal ones.
 
     Combinations are tempered and then summed by column, so some mixture of the
     combinations that exist meets all targets at once.
     """
-    cells = items.groupBy(*(category(c).alias(c) for c in columns)).agg(F.sum(weight).cast("double").alias("_sum"))
-    cells = cells.filter("_sum > 0").withColumn("_sum", F.pow("_sum", F.lit(power)))
-    targets = {}
-    for column in columns:
-        rows = cells.groupBy(column).agg(F.sum("_sum").alias("sum")).limit(MOST_CATEGORIES + 1).collect()
-        if len(rows) > MOST_CATEGORIES:
-            raise ValueError(f"{column} has more than {MOST_CATEGORIES} values; mix by a coarser attribute")
-        total = sum(r["sum"] for r in rows)
-        targets[column] = {r[column]: r["sum"] / total for r in rows}
-    return targets
-
-
-def rake(items: DataFrame, targets: Mapping[str, Mapping[str, float]], weight: str,
-         sweeps: int = 200, tolerance: float = 1e-6) -> dict[str, dict[str, float]]:
-    """Factors per attribute value whose product, times ``weight``, meets every target share.
-
-    ``targets`` maps columns to shares per value as text, null as ``NO_VALUE``.
-    Values without a target get a factor of 0.  Targets of values that hold no
-    weight can't be met; the others then share theirs.  Spark sums the items per
-    combination of values; only those sums are fitted on the driver, and more
-    than ``MOST_COMBINATIONS`` of them are an error.
+    cells = stored(combinations(items, columns, weight).withColumn("_sum", F.pow("_sum", F.lit(power))), "tempered")
+    total = cells.agg(F.sum("_sum")).first()[0]
+    return {c: cells.groupBy(F.col(c).alias("value")).agg((F.sum("_sum") / F.lit(total)).alias("share")) for c in columns}
+
+
+def value_table(spark: SparkSession, numbers: Mapping[str, float], name: str) -> DataFrame:
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(name, T.DoubleType())])
+    return literal_table(spark, list(numbers.items()) or [(None, 0.0)], schema)
+
+
+def rake(items: DataFrame, targets: Mapping[str, Mapping[str, float] | DataFrame], weight: str, sweeps: int = 200,
+         tolerance: float = 1e-6, few: int = FEW_COMBINATIONS) -> dict[str, DataFrame]:
+    """Per attribute a table of ``value`` and ``factor``; the factors' product, times ``weight``, meets every target share.
+
+    ``targets`` maps columns to shares per value as text, null as ``NO_VALUE``,
+    or to a table of ``value`` and ``share``.  Values without a target get no
+    factor, which counts as 0.  Targets of values that hold no weight can't be
+    met; the others then share theirs.  Only sums per combination of values are
+    fitted: on the driver if there are ``few``, else by joins.
     """
-    columns = list(targets)
-    cells = items.groupBy(*(category(c).alias(c) for c in columns)).agg(F.sum(weight).cast("double").alias("_sum"))
-    rows = cells.filter("_sum > 0").limit(MOST_COMBINATIONS + 1).collect()
-    if len(rows) > MOST_COMBINATIONS:
-        raise ValueError(f"more than {MOST_COMBINATIONS} combinations of {columns}; mix by coarser attributes")
-    values = {c: [v for v, share in targets[c].items() if share > 0] for c in columns}
-    place = {c: {v: i for i, v in enumerate(values[c])} for c in columns}
-    rows = [r for r in rows if all(r[c] in place[c] for c in columns)]
-    at = {c: np.array([place[c][r[c]] for r in rows], int) for c in columns}
+    shares = {c: (t if isinstance(t, DataFrame) else value_table(items.sparkSession, t, "share")).filter("share > 0")
+              for c, t in targets.items()}
+    cells = combinations(items, shares, weight)
+    for c, share in shares.items():
+        cells = cells.join(share.select(F.col("value").alias("_value")), F.col(c) == F.col("_value"), "left_semi")
+    cells = stored(cells, "combinations")
+    rows = cells.limit(few + 1).collect()
+    fit = fit_tables if len(rows) > few else fit_rows
+    return fit(cells if len(rows) > few else rows, shares, sweeps, tolerance)
+
+
+def fit_rows(rows: list[Row], shares: Mapping[str, DataFrame], sweeps: int, tolerance: float) -> dict[str, DataFrame]:
+    """Factors for the sums in ``rows``."""
+    values, at, wanted = {}, {}, {}
+    for c, share in shares.items():
+        values[c], at[c] = np.unique(np.array([r[c] for r in rows], object), return_inverse=True)
+        known = value_table(share.sparkSession, dict.fromkeys(values[c], 0.0), "unused").select(F.col("value").alias("_value"))
+        found = dict(share.join(F.broadcast(known), F.col("value") == F.col("_value"), "left_semi").select("value", "share").collect())
+        wanted[c] = np.array([found[v] for v in values[c]], float)
     fitted = np.array([r["_sum"] for r in rows], float)
-    factors = {c: np.ones(len(values[c])) for c in columns}
+    factors = {c: np.ones(len(values[c])) for c in shares}
     for _ in range(sweeps if rows else 0):
         furthest = 0.0
-        for c in columns:
+        for c in shares:
             sums = np.bincount(at[c], fitted, len(values[c]))
-            wanted = np.array([targets[c][v] for v in values[c]]) * (sums > 0)
-            change = np.where(sums > 0, wanted / wanted.sum() / np.where(sums > 0, sums / sums.sum(), 1), 1)
+            change = wanted[c] / wanted[c].sum() / (sums / sums.sum())
             factors[c] *= change
             fitted *= change[at[c]]
             furthest = max(furthest, np.abs(change - 1).max())
         if furthest < tolerance:
             break
-    return {c: dict(zip(values[c], factors[c].tolist(), strict=True)) for c in columns}
+    return {c: F.broadcast(value_table(shares[c].sparkSession, dict(zip(values[c], factors[c].tolist(), strict=True)), "factor")) for c in shares}
+
+
+def fit_tables(cells: DataFrame, shares: Mapping[str, DataFrame], sweeps: int, tolerance: float) -> dict[str, DataFrame]:
+    """Factors for any number of sums: each step sums the cells by one attribute under the others' factors."""
+    factors = {}
+    for c, share in shares.items():
+        present = share.join(cells.select(F.col(c).alias("_value")).distinct(), F.col("value") == F.col("_value"), "left_semi")
+        present = stored(present.select("value", "share", F.lit(1.0).alias("factor")), "factors")
+        total = present.agg(F.sum("share")).first()[0]
+        factors[c] = present.withColumn("share", F.col("share") / F.lit(total))
+    for _ in range(sweeps):
+        furthest = 0.0
+        for c in shares:
+            others = {o: f.select("value", "factor") for o, f in factors.items() if o != c}
+            sums = (weighted(cells, others, "_factor").groupBy(F.col(c).alias("_value"))
+                    .agg(F.sum(F.col("_sum") * F.col("_factor")).alias("_fitted")))
+            found = F.col("share") / F.col("_fitted")
+            step = stored(factors[c].join(sums, F.col("value") == F.col("_value"))
+                          .select("value", "share", found.alias("factor"), F.abs(found / F.col("factor") - 1).alias("moved")), "factors")
+            furthest = max(furthest, step.agg(F.max("moved")).first()[0])
+            factors[c] = step.drop("moved")
+        if furthest < tolerance:
+            break
+    return {c: f.select("value", "factor") for c, f in factors.items()}
 
 
-def weighted(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name: str) -> DataFrame:
-    """Add the product of each row's factors; the tables of factors hold ``MOST_CATEGORIES`` rows at most."""
-    spark, columns = items.sparkSession, items.columns
-    product = F.lit(1.0)
-    for i, (column, of) in enumerate(factors.items()):
-        schema = T.StructType([T.StructField(f"_value{i}", T.StringType()), T.StructField(f"_by{i}", T.DoubleType())])
-        table = literal_table(spark, list(of.items()) or [(None, 0.0)], schema)
-        items = items.join(F.broadcast(table), category(column) == F.col(f"_value{i}"), "left")
+def weighted(items: DataFrame, factors: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Add the product of each row's factors."""
+    columns, product = items.columns, F.lit(1.0)
+    for i, (column, table) in enumerate(factors.items()):
+        table = table.select(F.col("value").alias(f"_value{i}"), F.col("factor").alias(f"_by{i}"))
+        items = items.join(table, category(column) == F.col(f"_value{i}"), "left")
         product = product * F.coalesce(F.col(f"_by{i}"), F.lit(0.0))
     return items.select(*columns, product.alias(name))
 
 
-def scale_to_keep(items: DataFrame, factors: Mapping[str, Mapping[str, float]], weight: str, share: float) -> float:
+def scale_to_keep(items: DataFrame, factors: Mapping[str, DataFrame], weight: str, share: float) -> float:
     """What to multiply factors by so that ``share`` of all weight is kept, with chances limited to 1.
 
     Each step solves for the combinations that are not kept whole yet, so the
     scale only grows and ends after a few steps.  Combinations without weight
     have no say.
     """
-    cells = items.groupBy(*(category(c).alias(c) for c in factors)).agg(F.sum(weight).cast("double").alias("_sum")).filter("_sum > 0")
-    cells = stored(weighted(cells, factors, "_factor").select("_sum", "_factor"), "combinations")
+    cells = stored(weighted(combinations(items, factors, weight), factors, "_factor").select("_sum", "_factor"), "combinations")
     wanted, scale = share * (cells.agg(F.sum("_sum")).first()[0] or 0.0), 0.0
     while True:
         whole = F.col("_factor") * scale >= 1
@@ -160,7 +193,7 @@ def scale_to_keep(items: DataFrame, factors: Mapping[str, Mapping[str, float]],
         scale = (wanted - kept) / rest
 
 
-def draw_probabilities(items: DataFrame, factors: Mapping[str, Mapping[str, float]], name: str = "probability",
+def draw_probabilities(items: DataFrame, factors: Mapping[str, DataFrame], name: str = "probability",
                        scale: float | None = None) -> DataFrame:
     """Add the chance to keep each row: its factors times ``scale``, at most 1.
 
@@ -169,8 +202,8 @@ def draw_probabilities(items: DataFrame, factors: Mapping[str, Mapping[str, floa
     """
     rated = weighted(items, factors, name)
     if scale is None:
-        combinations = weighted(items.select(*factors).distinct(), factors, "_factor")
-        scale = 1 / (combinations.agg(F.max("_factor")).first()[0] or 1.0)
+        present = weighted(items.select(*factors).distinct(), factors, "_factor")
+        scale = 1 / (present.agg(F.max("_factor")).first()[0] or 1.0)
     return rated.withColumn(name, F.least(F.lit(1.0), F.col(name) * scale))
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from bizcal.llm.mixing import draw_probabilities, drawn, mix_documents, mixed_sample, rake
+from bizcal.llm.mixing import draw_probabilities, drawn, mix_documents, mixed_sample, rake, scale_to_keep, tempered_targets
 
 TARGETS = {"source": {"a": 0.5, "b": 0.3, "(none)": 0.2}, "lang": {"en": 0.6, "de": 0.4}}
 
@@ -53,3 +53,19 @@ def test_rare_values_do_not_lower_the_share_kept(spark):
         mixed = mix_documents(spark.createDataFrame(docs, "doc_id long, source string, lang string, text string"), keep=0.7, topics=2, keep_text=False)
         kept, words = mixed.agg(F.sum(F.col("_words") * F.col("probability")), F.sum("_words")).first()
         assert abs(kept / words - 0.7) < 1e-6
+
+
+def test_more_values_than_the_driver_fits(spark):
+    many = spark.range(120_000).selectExpr("id", "concat('site', id) AS source", "if(id % 3 = 0, 'de', 'en') AS lang", "1 + id % 5 AS w")
+    factors = rake(many, tempered_targets(many, ("source", "lang"), "w"), "w")
+    scale = scale_to_keep(many, factors, "w", 0.5)
+    kept, words = draw_probabilities(many, factors, scale=scale).agg(F.sum(F.col("w") * F.col("probability")), F.sum("w")).first()
+    assert abs(kept / words - 0.5) < 1e-6
+
+
+def test_fitting_by_joins_equals_fitting_on_the_driver(spark):
+    def chances(few):
+        rated = draw_probabilities(items(spark), rake(items(spark), TARGETS, "w", sweeps=3, few=few))
+        return np.array([r.probability for r in rated.orderBy("id").collect()])
+
+    assert np.allclose(chances(0), chances(100))
