@@ -68,13 +68,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PrefixHash:
-    """Polynomial hashes of any byte range, from one running sum."""
+    """Polynomial hashes of any range of bytes, or of words given as hashes, from one running sum."""
 
     def __init__(self, data: np.ndarray):
         size = max(SLICE_BYTES, 1 << len(data).bit_length())
         up, self._down = _powers(size)
         self._sum = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=self._sum[1:])
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * up[:len(data)], out=self._sum[1:])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sum[ends] - self._sum[starts]) * self._down[starts]
@@ -138,3 +139,9 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     change[at] += 1
     change[at + length] -= 1
     return np.cumsum(change[:size]) > 0
+
+
+def covered_between(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` items lie in any of the ranges ``starts`` to ``ends``, end exclusive."""
+    change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(change[:size]) > 0

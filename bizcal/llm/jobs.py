@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .chat import rotate_perspectives
+from .decontamination import find_contamination
 from .mixing import TOPIC, WORDS, mix_documents
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
@@ -91,3 +92,10 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near duplicates by two-word shingles; the smallest id of a group is kept."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), shingle=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and a digest of the items' ids."""
+    found = find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
