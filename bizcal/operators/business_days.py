@@ -16,6 +16,7 @@ so every question becomes one or two broadcast equi-joins against a table of
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from ..functions import exprs as X
 from ..sources.spine import days_between
 from . import holidays as H
 
+# The last year with dates that every reader of a table can represent.
+LAST_YEAR = 9999
+
 
 def business_day_calendar(
     holidays: DataFrame, calendars: DataFrame, first: _dt.date, last: _dt.date
@@ -61,16 +65,21 @@ def business_day_calendar(
     return out.withColumn("bd_index", F.sum(F.col("is_business_day").cast("int")).over(w))
 
 
-def calendar_for_span(
-    rules: DataFrame, calendars: DataFrame, lo_year: int, hi_year: int, tail_years: int = 1
-) -> DataFrame:
-    """Business-day table over whole years ``lo_year..hi_year + tail_years``;
-    the tail leaves room to count business days forward past the last date."""
-    hol = H.holiday_calendar(rules, lo_year - 1, hi_year + tail_years + 1)
-    first, last = _dt.date(lo_year, 1, 1), _dt.date(hi_year + tail_years, 12, 31)
-    bd = business_day_calendar(hol, calendars, first, last)
-    # One row per calendar and day, and there are no more calendars than rules.
-    return H.with_row_bound(bd, rules.count() * ((last - first).days + 1))
+def calendar_for_years(rules: DataFrame, calendars: DataFrame, years: Sequence[int], tail_years: int = 1) -> DataFrame:
+    """Business-day table of the given years and the ``tail_years`` after each;
+    the tail leaves room to count business days forward past the last date.
+
+    Days are numbered over the whole span, but only the days of those years are
+    kept, so one stray date in a far year does not make the table large.  The
+    calendar ends on 9999-12-31.
+    """
+    lo, hi = min(years), min(max(years) + tail_years, LAST_YEAR)
+    hol = H.holiday_calendar(rules, max(lo - 1, 1), min(hi + 1, LAST_YEAR))
+    bd = business_day_calendar(hol, calendars, _dt.date(lo, 1, 1), _dt.date(hi, 12, 31))
+    kept = sorted({y + i for y in years for i in range(tail_years + 1) if y + i <= hi})
+    if len(kept) <= hi - lo:
+        bd = bd.filter(F.year("DT").isin(*kept))
+    return H.with_row_bound(bd, calendars.count() * len(kept) * 366)
 
 
 def lookup_index(

@@ -96,10 +96,19 @@ def attach_calendar(
 
     Every fact row is kept (left join); a date outside the dimension or a NULL
     date gives NULL columns.  The dimension is broadcast after its size is
-    checked, so the facts are never shuffled.
+    checked, so the facts are never shuffled.  A dimension above the limit, as
+    one stray date in a far year makes it, is first cut down to the dates that
+    the facts hold.
     """
     names = list(attrs) if attrs is not None else [n for n, _, _ in DIMENSION_COLUMNS if n != "DT"]
     d = X.as_date(col)
     small = dim.select(F.col("DT").alias("_dim_dt"), *[F.col(n).alias(prefix + n) for n in names])
-    small = H.checked_broadcast(small, DIMENSION_BROADCAST_ROWS, bound=H.row_bound(dim))
+    bound = H.row_bound(dim)
+    if bound is None:
+        bound = small.count()
+    if bound > DIMENSION_BROADCAST_ROWS:
+        present = W.distinct_dates(facts, d)
+        bound = present.count()
+        small = small.join(H.checked_broadcast(present, bound=bound), F.col("_dim_dt") == F.col("DT"), "left_semi")
+    small = H.checked_broadcast(small, DIMENSION_BROADCAST_ROWS, bound=bound)
     return facts.join(small, d == F.col("_dim_dt"), "left").drop("_dim_dt")

@@ -92,15 +92,19 @@ def _years_in_force(first_year: int, last_year: int) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi))
 
 
+def rule_years(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """One row per rule and year of ``first_year..last_year`` in which it is in force."""
+    return rules.withColumn("year", F.explode(_years_in_force(first_year, last_year)))
+
+
 def rule_dates(
     rules: DataFrame, first_year: int, last_year: int, kinds: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per rule and year in force in ``first_year..last_year`` that has
     a date (H1-H4, H6).  Names are trimmed of edge white space, case kept."""
     r = rules if kinds is None else rules.filter(F.col("kind").isin(*kinds))
-    r = r.withColumn("year", F.explode(_years_in_force(first_year, last_year)))
     return (
-        X.with_rule_date(r, "DT")
+        X.with_rule_date(rule_years(r, first_year, last_year), "DT")
         .withColumn("holiday_name", X.clean_trim(F.col("holiday_name")))
         .select(*RULE_DATE_COLUMNS)
     )

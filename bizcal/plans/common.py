@@ -86,6 +86,12 @@ def year_bounds(df: DataFrame, *date_cols: Column) -> tuple[int, int]:
     return min(d.year for d in los), max(d.year for d in his)
 
 
+def years_present(df: DataFrame, *date_cols: Column) -> list[int]:
+    """The calendar years of several date expressions, in order (one aggregate)."""
+    row = df.agg(*[F.collect_set(F.year(c)).alias(f"y{i}") for i, c in enumerate(date_cols)]).first()
+    return sorted({y for years in row for y in years}) or [2000]
+
+
 def holidays_over(rules: DataFrame, lo_year: int, hi_year: int) -> DataFrame:
     """Resolved holidays for ``lo_year..hi_year``, rules expanded one year
     beyond on each side so substitute days crossing a year end are found."""

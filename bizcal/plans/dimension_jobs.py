@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..functions import exprs as X
 from ..operators import holidays as H
 from ..operators import tables as T
-from ..operators.dimension import attach_calendar, build_date_dimension, conform_dimension, write_dimension
+from ..operators import windows as W
+from ..operators.attributes import ATTRIBUTES
+from ..operators.dimension import WINDOW_COLUMNS, attach_calendar, build_date_dimension, conform_dimension, write_dimension
 from ..schema import DIMENSION_COLUMNS, DIMENSION_MAX_LENGTHS
 from ..sources.spine import range_end, request_spine, spine_for
 from ..sources.tables import job_path, write_table
@@ -108,60 +113,81 @@ SPEC_COLUMNS = [
 ]
 
 
-def build_dimension_per_spec(
-    spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None
-) -> DataFrame:
-    """Validate each build request, quarantine invalid ones with their reason,
-    and build each valid request's range with its own fiscal start, pay period
-    and holiday calendar.  Output is stored partitioned by spec_id, and a
-    rebuild replaces only the partitions of the requests it builds."""
+class RequestSettings(NamedTuple):
+    """A request's own settings, as columns, in place of one ``CalendarConfig``."""
+
+    fiscal_start_month: Column
+    pay_length: Column
+    pay_anchor: Column
+    pay_rule: str = "floor"
+
+
+def valid_requests(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The build requests that break no rule; the others are written to a
+    quarantine table with the first rule they break."""
     specs = C.load(spark, root, "calendar_specs")
     rules = C.rules_table(spark, root)
     codes = rules.select(F.col("calendar_code").alias("_known_code")).distinct()
-    specs = specs.join(F.broadcast(codes), F.col("calendar_code") == F.col("_known_code"), "left")
+    specs = specs.join(H.checked_broadcast(codes), F.col("calendar_code") == F.col("_known_code"), "left")
     specs = specs.withColumn("reason", spec_reason(rules)).drop("_known_code")
     quarantine = quarantine or job_path(spark, "tables", "calendar_specs_quarantine", root)
     write_table(specs.filter(F.col("reason").isNotNull()), quarantine, mode="overwrite")
-    valid = specs.filter(F.col("reason").isNull()).drop("reason")
-
-    bounds = valid.agg(
-        F.min("start_date").alias("lo"), F.max(range_end(F.col("start_date"), F.col("years"))).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
-            ("spec_id", "BIGINT"), ("DT", "DATE"), ("DateKey", "INT"), ("FiscalYear", "INT"),
-            ("FiscalMonth", "TINYINT"), ("FiscalQuarter", "TINYINT"), ("FirstDayOfPayPeriod", "DATE"),
-            ("LastDayOfPayPeriod", "DATE"), ("IsHoliday", "BOOLEAN"), ("HolidayText", "STRING")]))
+    return specs.filter(F.col("reason").isNull()).drop("reason")
+
+
+def request_days(spark: SparkSession, root: str, valid: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Every day of each request with closed-form ``attributes`` by its own
+    settings, and the holidays of its own calendar."""
     days = request_spine(
         valid, "start_date", "years", "spec_id", "fiscal_start_month", "pay_length", "pay_anchor", "calendar_code"
     )
-    d = F.col("DT")
-    m = F.col("fiscal_start_month")
-    ln, anchor = F.col("pay_length"), F.col("pay_anchor")
-    days = days.withColumns(
-        {
-            "DateKey": X.date_key(d),
-            "FiscalYear": X.fiscal_year(d, m),
-            "FiscalMonth": X.fiscal_month(d, m),
-            "FiscalQuarter": X.fiscal_quarter(d, m),
-            "FirstDayOfPayPeriod": X.pay_period_start(d, ln, anchor),
-            "LastDayOfPayPeriod": X.pay_period_end(d, ln, anchor),
-        }
-    )
-    hol = C.holidays_over(C.all_rules(spark, root), bounds["lo"].year, bounds["hi"].year)
-    out = H.mark_holidays(days, d, hol, calendar_col=F.col("calendar_code")).select(*SPEC_COLUMNS)
-    target = target or job_path(spark, "tables", "spec_dimensions", root)
+    settings = RequestSettings(F.col("fiscal_start_month"), F.col("pay_length"), F.col("pay_anchor"))
+    days = days.withColumns({n: ATTRIBUTES[n](F.col("DT"), settings) for n in attributes})
+    ends = valid.agg(F.min("start_date"), F.max(range_end(F.col("start_date"), F.col("years")))).first()
+    years = (ends[0].year, ends[1].year) if ends[0] is not None else (2000, 2000)
+    hol = C.holidays_over(C.all_rules(spark, root), *years)
+    return H.mark_holidays(days, F.col("DT"), hol, calendar_col=F.col("calendar_code"))
+
+
+def store_per_request(spark: SparkSession, days: DataFrame, valid: DataFrame, target: str) -> DataFrame:
+    """Store ``days`` partitioned by spec_id, replacing only the partitions of
+    the requests built, and return those."""
     (
-        out.write.mode("overwrite")
+        days.repartition("spec_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("spec_id")
         .parquet(target)
     )
-    stored = spark.read.parquet(target)
-    ids = valid.select("spec_id")
-    return stored.join(F.broadcast(ids), "spec_id", "left_semi").select(
-        *[F.col(c).cast(t) for c, t in out.dtypes]
-    )
+    stored = spark.read.schema(days.schema).parquet(target)
+    ids = H.checked_broadcast(valid.select("spec_id"))
+    return stored.join(ids, "spec_id", "left_semi").select(*days.columns)
+
+
+def build_dimension_per_spec(
+    spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Validate each build request, quarantine invalid ones with their reason,
+    and build each valid request's range with its own fiscal start, pay period
+    and holiday calendar.  A rebuild replaces only the requests it builds."""
+    valid = valid_requests(spark, root, quarantine)
+    days = request_days(spark, root, valid, [n for n in SPEC_COLUMNS[2:] if n in ATTRIBUTES]).select(*SPEC_COLUMNS)
+    return store_per_request(spark, days, valid, target or job_path(spark, "tables", "spec_dimensions", root))
+
+
+def full_dimension_per_request(
+    spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The 40-column dimension of every valid build request: its range, fiscal
+    year, pay periods and holiday calendar, with the window columns over the
+    days of that request alone.  Invalid requests go to a quarantine table with
+    their reason, and a rebuild replaces only the requests it builds."""
+    valid = valid_requests(spark, root, quarantine)
+    closed = [n for n, _, _ in DIMENSION_COLUMNS if n in ATTRIBUTES and n != "DT" and n not in WINDOW_COLUMNS]
+    days = request_days(spark, root, valid, closed)
+    for window in (W.weekday_occurrence, W.week_of_month, W.period_bounds):
+        days = window(days, within=["spec_id"])
+    days = days.select("spec_id", *[F.col(n).cast(t).alias(n) for n, t, _ in DIMENSION_COLUMNS])
+    return store_per_request(spark, days, valid, target or job_path(spark, "tables", "request_dimensions", root))
 
 
 # Facts ------------------------------------------------------------------------------
@@ -282,6 +308,36 @@ SELECT spec_id, d AS DT, (year(d) * 10000 + month(d) * 100 + day(d))::INT AS Dat
   h.DT IS NOT NULL AS IsHoliday, h.HolidayText
 FROM days LEFT JOIN hol h ON h.DT = days.d AND h.calendar_code IS NOT DISTINCT FROM days.calendar_code"""
 
+_REQUEST_DAYS = """(SELECT v.*, g::DATE AS d FROM calendar_specs v,
+  generate_series(start_date, (start_date + to_months(12 * years))::DATE - 1, INTERVAL 1 DAY) t(g)
+  WHERE start_date IS NOT NULL AND pay_anchor IS NOT NULL AND years BETWEEN 1 AND 200
+    AND fiscal_start_month BETWEEN 1 AND 12 AND pay_length >= 1
+    AND (calendar_code IS NULL OR calendar_code IN (SELECT calendar_code FROM holiday_rules)))"""
+
+# Columns that depend on a date alone come from the default dimension; all others
+# are replaced by those of the request.
+FULL_DIMENSION_PER_REQUEST_SQL = f"""WITH days AS (SELECT *,
+    (year(d) + CASE WHEN fiscal_start_month > 1 AND month(d) >= fiscal_start_month THEN 1 ELSE 0 END)::INT AS fy,
+    ((month(d) - fiscal_start_month + 12) % 12)::INT AS fm,
+    (d - ((((d - pay_anchor) % pay_length) + pay_length) % pay_length)::INT) AS ps FROM {_REQUEST_DAYS}),
+hol AS {calendar_sql(ALL_RULES_SQL, years_sql(f"(SELECT min(year(d)) - 1 FROM {_REQUEST_DAYS})",
+                                               f"(SELECT max(year(d)) + 1 FROM {_REQUEST_DAYS})"))},
+dim AS ({dimension_sql("(SELECT DISTINCT d FROM days)", "(SELECT NULL::DATE AS hdt, NULL::VARCHAR AS htext)")})
+SELECT spec_id, dim.* REPLACE (h.DT IS NOT NULL AS IsHoliday, h.HolidayText AS HolidayText,
+  (row_number() OVER (PARTITION BY spec_id, year(d), month(d), dayofweek(d) ORDER BY d))::TINYINT AS DOWInMonth,
+  (dense_rank() OVER (PARTITION BY spec_id, year(d), month(d) ORDER BY d - dayofweek(d)::INT))::TINYINT AS WeekOfMonth,
+  max(d) OVER (PARTITION BY spec_id, year(d), month(d)) AS LastDayOfMonth,
+  min(d) OVER (PARTITION BY spec_id, year(d), quarter(d)) AS FirstDayOfQuarter,
+  max(d) OVER (PARTITION BY spec_id, year(d), quarter(d)) AS LastDayOfQuarter,
+  max(d) OVER (PARTITION BY spec_id, year(d)) AS LastDayOfYear,
+  fy AS FiscalYear, (fm + 1)::TINYINT AS FiscalMonth, (fm // 3 + 1)::TINYINT AS FiscalQuarter,
+  printf('FY%04d-%02d QTR%d', fy - 1, fy % 100, fm // 3 + 1) AS FiscalQuarterLabel,
+  ps AS FirstDayOfPayPeriod, (ps + pay_length - 1)::DATE AS LastDayOfPayPeriod,
+  printf('%s %2d - %s %2d %d', strftime(ps, '%b'), day(ps), strftime((ps + pay_length - 1)::DATE, '%b'),
+         day((ps + pay_length - 1)::DATE), year((ps + pay_length - 1)::DATE)) AS PayPeriodLabel)
+FROM days JOIN dim ON dim.DT = days.d
+LEFT JOIN hol h ON h.DT = days.d AND h.calendar_code IS NOT DISTINCT FROM days.calendar_code"""
+
 _ORDER_YEARS = years_sql("(SELECT min(year(o_orderdate)) - 1 FROM orders)", "(SELECT max(year(o_orderdate)) + 1 FROM orders)")
 
 FISCAL_QUARTER_ORDER_SUMMARY_SQL = f"""SELECT CASE WHEN d IS NOT NULL THEN printf('FY%04d-%02d QTR%d',

@@ -17,7 +17,8 @@ from ..operators import holidays as H
 from ..operators import business_days as B
 from ..operators import tables as TB
 from ..sources.spine import days_between
-from ..sources.tables import job_path, path_exists, write_table
+from ..sources.tables import job_path, write_table
+from ..sources.versions import read_latest, write_next
 from . import common as C
 
 # The window of calendar years the calendar jobs report on.
@@ -134,17 +135,11 @@ def holiday_calendar_differences(spark: SparkSession, root: str) -> DataFrame:
     default = regional_calendar_frame(H.default_rules(spark)).select(
         "DT", F.col("HolidayText").alias("default_text")
     )
-    # The default calendar's holidays are compared against each regional
-    # calendar: fan them out over the calendar codes, a list bounded by the
-    # number of calendars in the rule table.
-    codes = [r[0] for r in rules.select("calendar_code").distinct().collect()]
-    if not codes:
-        return spark.createDataFrame(
-            [], "calendar_code STRING, DT DATE, in_default BOOLEAN, in_regional BOOLEAN, "
-            "default_text STRING, regional_text STRING"
-        )
-    default_per_code = default.withColumn("calendar_code", F.explode(F.array(*[F.lit(c) for c in codes])))
-    both = default_per_code.join(regional, ["calendar_code", "DT"], "full_outer")
+    # Each regional calendar is compared with its own copy of the default one:
+    # the default rules, given every regional code.
+    codes = rules.agg(F.collect_set("calendar_code").alias("codes"))
+    default = default.join(F.broadcast(codes)).select(F.explode("codes").alias("calendar_code"), "DT", "default_text")
+    both = default.join(regional, ["calendar_code", "DT"], "full_outer")
     return both.filter(~F.col("default_text").eqNullSafe(F.col("regional_text"))).select(
         "calendar_code",
         "DT",
@@ -157,9 +152,10 @@ def holiday_calendar_differences(spark: SparkSession, root: str) -> DataFrame:
 
 def holiday_overrides_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply the latest manual correction per calendar and date to the
-    rule-based calendars and upsert the result into the stored holiday table
-    keyed by (calendar_code, DT); a rerun with the same overrides changes
-    nothing."""
+    rule-based calendars and merge the result into the stored holiday table
+    keyed by (calendar_code, DT).  Every calendar is worked out anew over the
+    reporting years, so a holiday whose rule or correction is gone goes too;
+    stored dates outside those years stay.  A rerun changes nothing."""
     rules = _rules(spark, root)
     base = regional_calendar_frame(C.all_rules(spark, root)).select("calendar_code", "DT", "HolidayText")
     codes = rules.select(F.col("calendar_code").alias("_code")).distinct()
@@ -181,31 +177,11 @@ def holiday_overrides_merge(spark: SparkSession, root: str, target: str | None =
         F.col("action"),
     )
     holidays = merged.filter(F.col("action").isNull() | (F.col("action") == "add")).drop("action")
-    removed = merged.filter(F.col("action") == "remove").select("calendar_code", "DT")
     target = target or job_path(spark, "tables", "holidays_merged", root)
-    _upsert_by_key(spark, holidays, target, ["calendar_code", "DT"], removed)
-    return spark.read.schema(holidays.schema).parquet(target)
-
-
-def _upsert_by_key(
-    spark: SparkSession, fresh: DataFrame, target: str, key: list[str], removed: DataFrame | None = None
-) -> None:
-    """Upsert ``fresh`` into the Parquet table at ``target`` by ``key``: rows of
-    ``fresh`` replace stored rows with the same key, keys in ``removed`` are
-    deleted, other stored rows stay.  The merge is staged beside the table,
-    then copied over it, so the table is never read and overwritten at once."""
-    if not path_exists(spark, target + "/_SUCCESS"):
-        write_table(fresh, target, mode="overwrite")
-        return
-    stored = spark.read.schema(fresh.schema).parquet(target)
-    touched = fresh.select(*key)
-    if removed is not None:
-        touched = touched.unionByName(removed.select(*key))
-    cond = [stored[k].eqNullSafe(touched[k]) for k in key]
-    keep = stored.join(touched, cond, "left_anti")
-    staged = target + "__next"
-    write_table(keep.unionByName(fresh), staged, mode="overwrite")
-    write_table(spark.read.schema(fresh.schema).parquet(staged), target, mode="overwrite")
+    stored = read_latest(spark, target, holidays.schema)
+    if stored is not None:
+        holidays = stored.filter(~F.col("DT").between(F.lit(WINDOW[0]), F.lit(WINDOW[1]))).unionByName(holidays)
+    return write_next(holidays, target)
 
 
 VALID_KINDS = ("fixed", "nth_weekday", "weekday_before", "easter")
@@ -255,6 +231,38 @@ def holiday_rule_validation(spark: SparkSession, root: str, quarantine: str | No
     return checked
 
 
+def holiday_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per regional calendar and year, how many rules in force have a date, and
+    the ids of those without one, over the calendars' own and local rules."""
+    rules = _rules(spark, root).unionByName(C.load(spark, root, "local_holiday_rules"))
+    key = ["calendar_code", "year", "rule_id"]
+    force = H.rule_years(rules, FIRST_YEAR, LAST_YEAR).select(*key, F.lit(0).alias("_dated"))
+    dated = H.rule_dates(rules, FIRST_YEAR, LAST_YEAR).select(*key, F.lit(1).alias("_dated"))
+    every = rules.select("calendar_code", F.explode(F.sequence(F.lit(FIRST_YEAR), F.lit(LAST_YEAR))).alias("year"),
+                         F.lit(None).cast("bigint").alias("rule_id"), F.lit(0).alias("_dated")).distinct()
+    each = force.unionByName(dated).unionByName(every).groupBy(*key).agg(F.max("_dated").alias("_dated"))
+    known, has_date = F.col("rule_id").isNotNull(), F.col("_dated") == 1
+    return each.groupBy("calendar_code", "year").agg(
+        F.count_if(known).cast("int").alias("rules_in_force"),
+        F.count_if(known & has_date).cast("int").alias("rules_with_date"),
+        F.count_if(known & ~has_date).cast("int").alias("rules_without_date"),
+        F.sort_array(F.collect_list(F.when(~has_date, F.col("rule_id")))).alias("ids_without_date"),
+    )
+
+
+def office_calendar_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The holiday calendar of every open and planned office, and why it is used:
+    its own code, a code without rules, or no code."""
+    columns = lambda name, planned: C.load(spark, root, name).select(
+        F.lit(planned).alias("planned"), "office_id", F.col("calendar_code").alias("given_code"))
+    offices = columns("offices", False).unionByName(columns("planned_offices", True))
+    codes = _rules(spark, root).select("calendar_code").distinct()
+    given = F.col("given_code")
+    return offices.join(H.checked_broadcast(codes), given == F.col("calendar_code"), "left").select(
+        "planned", "office_id", "given_code", "calendar_code",
+        F.when(given.isNull(), "no_code").when(F.col("calendar_code").isNotNull(), "own_code").otherwise("code_without_rules").alias("reason"))
+
+
 def business_days_per_month_by_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar, weekend, holiday and business days per month, default and
     every regional calendar, 2003-2030."""
@@ -523,3 +531,23 @@ FROM d LEFT JOIN hol h ON h.DT = d.DT AND h.calendar_code IS NOT DISTINCT FROM d
 EASTER_HOLIDAY_FUNCTION_SQL = f"""SELECT year::INT AS year, DT, holiday_name AS HolidayName
 FROM {rule_dates_sql("(SELECT * FROM " + DEFAULT_RULES_SQL + " WHERE kind = 'easter')",
                      "(SELECT DISTINCT year(visit_ts)::BIGINT AS year FROM service_visits WHERE visit_ts IS NOT NULL)")}"""
+
+HOLIDAY_RULE_COVERAGE_SQL = f"""WITH r AS (SELECT * FROM holiday_rules UNION ALL SELECT * FROM local_holiday_rules),
+y AS {WINDOW_YEARS_SQL},
+dated AS (SELECT DISTINCT rule_id, year FROM {rule_dates_sql("r", WINDOW_YEARS_SQL)}),
+f AS (SELECT r.calendar_code, y.year, r.rule_id, d.rule_id IS NOT NULL AS has_date FROM r
+  JOIN y ON y.year >= coalesce(r.from_year, y.year) AND y.year <= coalesce(r.to_year, y.year)
+  LEFT JOIN dated d ON d.rule_id = r.rule_id AND d.year = y.year)
+SELECT c.calendar_code, y.year::INT AS year, count(f.rule_id)::INT AS rules_in_force,
+  count(f.rule_id) FILTER (WHERE has_date)::INT AS rules_with_date,
+  count(f.rule_id) FILTER (WHERE NOT has_date)::INT AS rules_without_date,
+  coalesce(list(f.rule_id ORDER BY f.rule_id) FILTER (WHERE NOT has_date), []) AS ids_without_date
+FROM (SELECT DISTINCT calendar_code FROM r) c CROSS JOIN y
+LEFT JOIN f ON f.calendar_code = c.calendar_code AND f.year = y.year GROUP BY 1, 2"""
+
+OFFICE_CALENDAR_ASSIGNMENT_SQL = """SELECT planned, office_id, given_code,
+  CASE WHEN given_code IN (SELECT calendar_code FROM holiday_rules) THEN given_code END AS calendar_code,
+  CASE WHEN given_code IS NULL THEN 'no_code' WHEN given_code IN (SELECT calendar_code FROM holiday_rules) THEN 'own_code'
+       ELSE 'code_without_rules' END AS reason
+FROM (SELECT false AS planned, office_id, calendar_code AS given_code FROM offices
+      UNION ALL SELECT true, office_id, calendar_code FROM planned_offices)"""

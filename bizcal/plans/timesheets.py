@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import DEFAULT
 from ..functions import exprs as X
 from ..operators import attributes as A
+from ..operators import business_days as B
 from ..operators import holidays as H
 from ..operators import tables as TB
-from ..sources.spine import days_between
+from ..sources.tables import job_path
+from ..sources.versions import read_latest, write_next
 from ..schema import struct_of as _struct
 from . import common as C
 from .holiday_jobs import ALL_RULES_SQL, calendar_sql, years_sql
@@ -55,23 +58,30 @@ def timesheet_pay_period_label(spark: SparkSession, root: str) -> DataFrame:
 def timesheet_latest_versions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The current version of every entry, merged into the stored
     current-entries table: only a higher version replaces a stored row, so a
-    rerun or a restart gives the same table."""
-    from ..sources.tables import job_path, path_exists, write_table
-
+    rerun gives the same table, and a run that stops leaves it as it was."""
     target = target or job_path(spark, "tables", "timesheet_current", root)
-    incoming = C.current_entries(_entries(spark, root)).select(*C.TIMESHEET_COLUMNS)
-    if path_exists(spark, target + "/_SUCCESS"):
-        stored = spark.read.schema(incoming.schema).parquet(target)
-        merged = C.current_entries(stored.unionByName(incoming)).select(*C.TIMESHEET_COLUMNS)
-        # Write the merge beside the stored table, then read it from there:
-        # the stored table is an input of the merge and cannot be overwritten
-        # while it is being read.
-        staged = target + "__next"
-        write_table(merged, staged, mode="overwrite")
-        write_table(spark.read.schema(incoming.schema).parquet(staged), target, mode="overwrite")
-    else:
-        write_table(incoming, target, mode="overwrite")
-    return spark.read.schema(incoming.schema).parquet(target)
+    incoming = _entries(spark, root).select(*C.TIMESHEET_COLUMNS)
+    stored = read_latest(spark, target, incoming.schema)
+    merged = C.current_entries(incoming if stored is None else stored.unionByName(incoming))
+    return write_next(merged.select(*C.TIMESHEET_COLUMNS), target)
+
+
+# The columns that the dimension gained later, with their types and defaults.
+LATER_COLUMNS = {
+    "FiscalQuarterLabel": ("string", ""), "PayPeriodLabel": ("string", ""), "WeekName": ("string", ""),
+    "WeekType": ("string", None), "LastDayOfPayPeriod": ("date", None), "FirstDayOfPayPeriod": ("date", None),
+    "FirstDayOfWeek": ("date", None), "LastDayOfWeek": ("date", None),
+}
+
+
+def timesheet_calendar_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Widen the timesheet table by the dimension's later columns: defaults on
+    every row, then the values of its work date where it has one.  ``WeekType``
+    has no values yet.  Both steps are one projection and one write."""
+    wide = TB.add_columns(_entries(spark, root).select(*C.TIMESHEET_COLUMNS), LATER_COLUMNS)
+    d = F.col("work_date")
+    values = {n: A.ATTRIBUTES[n](d, DEFAULT) for n in LATER_COLUMNS if n != "WeekType"}
+    return write_next(TB.update_where(wide, values, d.isNotNull()), target or job_path(spark, "tables", "timesheets_wide", root))
 
 
 def _current_dated(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +232,43 @@ def employee_pay_period_grid(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def missing_timesheet_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee and pay period, the business days of their employment, those
+    with a timesheet entry, and those without.
+
+    Business days of a period are a difference of two day numbers, so no row per
+    day is made.  Entries are reduced to distinct days per employee, and both
+    sides meet in one aggregate by employee and period."""
+    rules = C.all_rules(spark, root)
+    codes = rules.select("calendar_code").distinct()
+    bd = B.calendar_for_years(rules, codes, range(GRID_START.year, GRID_END.year + 1), 0)
+    home = C.office_calendar_map(spark, root)
+    staff = C.with_office_calendar(C.load(spark, root, "employees"), home).select(
+        "employee_id", "calendar_code",
+        F.greatest("hired_on", F.lit(GRID_START)).alias("_first"),
+        F.least(F.coalesce("ended_on", F.lit(GRID_END)), F.lit(GRID_END)).alias("_last"),
+    ).filter("_first <= _last")
+    period = lambda d: X.pay_period_start(d, LENGTH, ANCHOR)
+    cal = F.col("calendar_code")
+
+    steps = F.sequence(period(F.col("_first")), period(F.col("_last")), F.expr(f"INTERVAL {LENGTH} DAYS"))
+    due = staff.withColumn("FirstDayOfPayPeriod", F.explode(steps))
+    due = B.lookup_index(due, bd, F.greatest("_first", "FirstDayOfPayPeriod"), cal, "a_")
+    due = B.lookup_index(due, bd, F.least("_last", F.date_add("FirstDayOfPayPeriod", LENGTH - 1)), cal, "b_")
+    days = F.col("b_bd_index") - F.col("a_bd_index") + F.col("a_is_business_day").cast("int")
+    due = due.select("employee_id", "FirstDayOfPayPeriod", days.alias("business_days"), F.lit(0).cast("bigint").alias("reported_days"))
+
+    worked = _current_dated(spark, root).select(F.col("employee_id").alias("_eid"), "work_date").distinct()
+    worked = worked.join(H.checked_broadcast(staff), F.col("_eid") == F.col("employee_id")).filter(F.col("work_date").between(F.col("_first"), F.col("_last")))
+    worked = B.lookup_index(worked, bd, F.col("work_date"), cal, "w_").filter("w_is_business_day").select(
+        "employee_id", period(F.col("work_date")).alias("FirstDayOfPayPeriod"), F.lit(0).cast("bigint").alias("business_days"),
+        F.lit(1).cast("bigint").alias("reported_days"))
+
+    both = due.unionByName(worked).groupBy("employee_id", "FirstDayOfPayPeriod").agg(
+        F.sum("business_days").cast("int").alias("business_days"), F.sum("reported_days").cast("int").alias("reported_days"))
+    return both.filter("business_days > 0").withColumn("missing_days", F.col("business_days") - F.col("reported_days"))
+
+
 TIMESHEET_DECLARED = _struct(
     "entry_id BIGINT, version SMALLINT, employee_id BIGINT, office_id BIGINT, work_date DATE, "
     "pay_code STRING, hours DECIMAL(5,2), submitted_ts TIMESTAMP_NTZ, comment STRING"
@@ -298,6 +345,17 @@ TIMESHEET_PAY_PERIOD_LABEL_SQL = f"""SELECT entry_id, version, work_date,
 TIMESHEET_LATEST_VERSIONS_SQL = f"""SELECT entry_id, version, employee_id, office_id, work_date, pay_code, hours,
   submitted_ts, comment FROM {_CUR}"""
 
+_WEEK = "printf('%s %s%-2d', strftime({0}, '%b'), CASE WHEN day({0}) < 10 THEN ' ' ELSE '' END, day({0}))"
+_SUN, _SAT = "(d - dayofweek(d)::INT)", "(d + (6 - dayofweek(d))::INT)"
+
+TIMESHEET_CALENDAR_BACKFILL_SQL = f"""SELECT entry_id, version, employee_id, office_id, work_date, pay_code, hours,
+  submitted_ts, comment,
+  CASE WHEN d IS NULL THEN '' ELSE printf('FY%04d-%02d QTR%d', {_FY} - 1, {_FY} % 100, {_FQ}) END AS FiscalQuarterLabel,
+  CASE WHEN d IS NULL THEN '' ELSE {_pay_label_sql(_PPS)} END AS PayPeriodLabel,
+  CASE WHEN d IS NULL THEN '' ELSE {_WEEK.format(_SUN)} || ' - ' || {_WEEK.format(_SAT)} END AS WeekName,
+  NULL::VARCHAR AS WeekType, {_PPS} + 27 AS LastDayOfPayPeriod, {_PPS} AS FirstDayOfPayPeriod,
+  {_SUN} AS FirstDayOfWeek, {_SAT} AS LastDayOfWeek FROM {_T}"""
+
 PAY_PERIOD_HOURS_PER_EMPLOYEE_SQL = f"""SELECT employee_id, ps AS FirstDayOfPayPeriod, ps + 27 AS LastDayOfPayPeriod,
   {_pay_label_sql('ps')} AS PayPeriodLabel, count(*) AS entries, coalesce(sum(hours), 0)::DOUBLE AS total_hours,
   coalesce(sum(hours) FILTER (WHERE code = 'reg'), 0)::DOUBLE AS regular_hours,
@@ -372,3 +430,17 @@ FROM {_ENTRY_CAL} GROUP BY 1, 2"""
 STAT_PAY_ON_NON_HOLIDAYS_SQL = f"""SELECT entry_id, employee_id, use_office AS office_id, cal AS calendar_code,
   work_date, hours FROM {_ENTRY_CAL}
 WHERE lower(regexp_replace(pay_code, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) = 'stat' AND htext IS NULL"""
+
+# Day by day, where the job takes differences of day numbers.
+MISSING_TIMESHEET_DAYS_SQL = f"""WITH days AS (SELECT e.employee_id, g::DATE AS d, rc.code AS cal
+  FROM employees e LEFT JOIN offices o ON o.office_id = e.office_id
+  LEFT JOIN (SELECT DISTINCT calendar_code AS code FROM holiday_rules) rc ON o.calendar_code = rc.code,
+  generate_series(greatest(hired_on, DATE '2003-01-01'), least(coalesce(ended_on, DATE '2030-12-31'), DATE '2030-12-31'),
+                  INTERVAL 1 DAY) t(g)),
+business AS (SELECT employee_id, d FROM days LEFT JOIN {calendar_sql(ALL_RULES_SQL, years_sql(2002, 2031))} h
+    ON h.DT = d AND h.calendar_code IS NOT DISTINCT FROM cal
+  WHERE h.DT IS NULL AND dayofweek(d) NOT IN (0, 6)),
+worked AS (SELECT DISTINCT employee_id, work_date FROM {_CUR} WHERE work_date IS NOT NULL)
+SELECT b.employee_id, {_PPS} AS FirstDayOfPayPeriod, count(*)::INT AS business_days, count(w.work_date)::INT AS reported_days,
+  (count(*) - count(w.work_date))::INT AS missing_days
+FROM business b LEFT JOIN worked w ON w.employee_id = b.employee_id AND w.work_date = b.d GROUP BY 1, 2"""

@@ -377,8 +377,7 @@ def month_end_business_day_visits(spark: SparkSession, root: str) -> DataFrame:
     per business day (default calendar)."""
     raw = _visits(spark, root)
     d = C.visit_date()
-    lo, hi = C.year_bounds(raw, d)
-    bd = B.calendar_for_span(H.default_rules(spark), _default_calendar_frame(spark), lo, hi, 0)
+    bd = B.calendar_for_years(H.default_rules(spark), _default_calendar_frame(spark), C.years_present(raw, d), 0)
     months = bd.groupBy(F.year("DT").alias("year"), F.month("DT").alias("month")).agg(
         F.max(F.when(F.col("is_business_day"), F.col("DT"))).alias("last_business_day"),
         F.count_if("is_business_day").cast("int").alias("business_days"),
@@ -432,10 +431,9 @@ def holiday_visit_share_by_office(spark: SparkSession, root: str) -> DataFrame:
 
 # Business days -----------------------------------------------------------------
 def _office_business_days(spark: SparkSession, root: str, raw: DataFrame, *date_cols, tail: int = 1):
-    lo, hi = C.year_bounds(raw, *date_cols)
     rules = C.all_rules(spark, root)
     cals = rules.select("calendar_code").distinct()
-    return B.calendar_for_span(rules, cals, lo, hi, tail)
+    return B.calendar_for_years(rules, cals, C.years_present(raw, *date_cols), tail)
 
 
 def visit_load_lag_business_days(spark: SparkSession, root: str) -> DataFrame:
@@ -465,8 +463,7 @@ def next_business_day_for_visits(spark: SparkSession, root: str) -> DataFrame:
     the strictly-next business day (default calendar)."""
     raw = _visits(spark, root)
     d = C.visit_date()
-    lo, hi = C.year_bounds(raw, d)
-    bd = B.calendar_for_span(H.default_rules(spark), _default_calendar_frame(spark), lo, hi, 1)
+    bd = B.calendar_for_years(H.default_rules(spark), _default_calendar_frame(spark), C.years_present(raw, d), 1)
     dates = W.distinct_dates(raw, "visit_ts")
     x = B.lookup_index(dates, bd, F.col("DT"), None, "d_")
     x = B.lookup_date_by_index(x, bd, F.col("d_bd_index") + 1, None, "next_business_day")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..sources.versions import committed_versions, read_latest
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,26 +21,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
-
-
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 

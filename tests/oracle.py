@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "offices", "holiday_rules", "holiday_overrides", "calendar_specs", "employees",
-    "timesheet_entries", "service_visits", "orders", "lineitem", "events",
+    "local_holiday_rules", "planned_offices", "timesheet_entries", "service_visits", "orders", "lineitem", "events",
 ]
 
 
@@ -37,8 +37,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, _dt.date):
         return v.isoformat()
-    if isinstance(v, bool):
-        return bool(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

@@ -10,10 +10,10 @@ import os
 import pytest
 
 import oracle
-from bizcal.plans import analytics, dimension_jobs, holiday_jobs, timesheets, visits
+from bizcal.plans import analytics, clients, dimension_jobs, holiday_jobs, timesheets, visits
 from bizcal.streaming import jobs as stream_jobs
 
-MODULES = [visits, timesheets, holiday_jobs, dimension_jobs, analytics, stream_jobs]
+MODULES = [visits, timesheets, holiday_jobs, dimension_jobs, analytics, clients, stream_jobs]
 
 
 def _cases():
