@@ -5,6 +5,11 @@ smallest hash, and splits again what is still large.  Similar sets choose the
 same token with a probability equal to their similarity, so they stay together
 in some tree.  Small nodes are compared exhaustively on sketches, and every
 link is confirmed on the full sets.
+
+A first pass links each document to one other, which connects groups of copies.
+What may still be linked across the groups found, and every large node that
+holds several groups, is then joined exactly: two sets at the threshold share
+one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ TREES, DEPTH = 20, 6
 NODE = 64
 #: Bytes of a sketch, and the share of equal ones from which a pair is checked: four standard errors below 0.8.
 SKETCH, SKETCH_SHARE = 64, 0.6
+#: Counters that tell rare shingles from frequent ones.
+SLOTS = 1 << 16
 _FACTORS = np.random.default_rng(3).integers(0, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -56,6 +63,10 @@ SKETCHED = T.StructType([T.StructField("id", T.LongType()), T.StructField("n", T
                          T.StructField("y", T.LongType()), T.StructField("tokens", T.BinaryType()), T.StructField("sketch", T.BinaryType())])
 
 
+RARE = T.StructType([T.StructField("shingle", T.LongType()), T.StructField("id", T.LongType()), T.StructField("component", T.LongType()),
+                     T.StructField("size", T.LongType()), T.StructField("place", T.LongType()), T.StructField("first", T.BooleanType())])
+
+
 def sketched(source: DataFrame, size: int) -> DataFrame:
     """Per document the size of its set, two sums that identify it, the tokens that trees may choose, and a sketch."""
     def measure(batches):
@@ -72,43 +83,62 @@ def sketched(source: DataFrame, size: int) -> DataFrame:
     return source.mapInArrow(measure, SKETCHED)
 
 
+def in_order(batches, carry: int = NODE):
+    """Each batch as a table that begins with the last rows of the one before, and where its own rows begin."""
+    carried = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        old = 0 if carried is None else len(carried)
+        table = pa.concat_tables([carried, table]) if old else table
+        carried = table.slice(max(0, len(table) - carry))
+        yield table, old
+
+
+def sketches_of(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+
+
 def similar_pairs(nodes: DataFrame, large: bool = False) -> DataFrame:
-    """Pairs ``a`` > ``b`` of node members with similar sketches that are not in one ``component`` yet.
+    """Pairs ``a`` > ``b`` of node members with similar sketches, one per member: the one farthest ahead.
 
-    Without components, each member is paired with one other, the farthest
-    ahead, which connects a node of copies by short paths.  Nodes are sorted within partitions and
-    compared with their next neighbours, so a task holds one batch of rows and
-    the few before it.  ``large`` nodes are sorted by sketch and spread over
-    tasks, and only neighbours are compared.
+    This connects a node of copies by short paths.  Nodes are sorted within
+    partitions and compared with their next neighbours, so a task holds one
+    batch of rows and the few before it.  ``large`` nodes are sorted by sketch
+    and spread over tasks, and only neighbours are compared.
     """
-    known = "component" in nodes.columns
-
     def compare(batches):
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if carried is not None:
-                table = pa.concat_tables([carried, table])
-            carried, old = table.slice(max(0, len(table) - NODE)), 0 if carried is None else len(carried)
-            path, ids = table["path"].to_numpy(), table["id"].to_numpy()
-            component = table["component"].to_numpy() if known else None
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+        for table, old in in_order(batches):
+            path, ids, sketch = table["path"].to_numpy(), table["id"].to_numpy(), sketches_of(table)
             open_ = np.arange(old, len(table))
             for step in reversed(range(1, min(NODE, len(table)))):
                 at = open_[open_ >= step]
                 at = at[path[at] == path[at - step]]
-                if known:
-                    at = at[component[at] != component[at - step]]
                 at = at[(sketch[at] == sketch[at - step]).mean(axis=1) >= SKETCH_SHARE]
                 if len(at):
                     yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[at], ids[at - step])), pa.array(np.minimum(ids[at], ids[at - step]))], ["a", "b"])
-                    open_ = open_ if known else np.setdiff1d(open_, at, assume_unique=True)
+                    open_ = np.setdiff1d(open_, at, assume_unique=True)
 
     order = ("path", "sketch", "id") if large else ("path", "id")
     dealt = nodes.repartitionByRange(*order) if large else nodes.repartition("path")
     return dealt.sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
 
 
+def open_members(nodes: DataFrame) -> DataFrame:
+    """Ids of members of small nodes that have a similar sketch in another ``component``."""
+    def compare(batches):
+        for table, old in in_order(batches):
+            path, component, sketch = table["path"].to_numpy(), table["component"].to_numpy(), sketches_of(table)
+            found = np.zeros(len(table), bool)
+            for step in range(1, min(NODE, len(table))):
+                at = np.arange(max(old, step), len(table))
+                at = at[(path[at] == path[at - step]) & (component[at] != component[at - step])]
+                at = at[(sketch[at] == sketch[at - step]).mean(axis=1) >= SKETCH_SHARE]
+                found[at] = found[at - step] = True
+            yield pa.RecordBatch.from_arrays([pa.array(table["id"].to_numpy()[found])], ["id"])
+
+    return nodes.repartition("path").sortWithinPartitions("path", "id").mapInArrow(compare, "id long")
+
+
 def chosen_path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of the small nodes of all trees, and of those that stay large to the end."""
     token = lambda level: F.substring("tokens", F.col("tree") * (4 * DEPTH) + (4 * level + 1), F.lit(4))
@@ -130,26 +160,86 @@ def chosen_path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         nodes = large.select("id", "tree", F.xxhash64("path", F.substring("tokens", 4 * level + 1, 4)).alias("path"), "tokens", "sketch")
 
 
-def confirmed(pairs: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` of their union."""
-    def values(batches):
+def full_sets(source: DataFrame, ids: DataFrame, shingle: int, name: str) -> DataFrame:
+    """``id`` and the ``shingles`` of the documents in ``ids``, each as a sorted list of hashes."""
+    def read(batches):
         for batch in text_slices(batches):
             found, offsets = shingle_sets(batch.column("text"), shingle)
-            sets = [found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "values"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))], ["id", "shingles"])
+
+    needed = ids.select(F.col("id").alias("needed")).distinct()
+    return stored(source.join(needed, F.col("id") == F.col("needed"), "left_semi").mapInArrow(read, "id long, shingles array<long>"), name)
+
 
-    def check(batches):
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets share at least ``percent`` of their union."""
+    of = lambda name: sets.select(F.col("id").alias(f"id_{name}"), F.col("shingles").alias(f"of_{name}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return stored(pairs.join(of("a"), F.col("a") == F.col("id_a")).join(of("b"), F.col("b") == F.col("id_b"))
+                  .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "confirmed")
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set: enough that two linked sets share one.
+
+    Of two sets that share ``percent`` of their union, the larger has a common
+    shingle among its first ``100 - percent`` percent, and the smaller even
+    earlier (``first``), whatever the order, if it is the same for all.  Here
+    shingles ascend by how often their slot of a fixed table is hit.
+    """
+    slot = lambda values: (values.view(np.uint64) >> np.uint64(48)).astype(np.int64)
+
+    def count(batches):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(slot(batch.column("shingles").flatten().to_numpy()), minlength=SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["slot", "n"])
+
+    hits = sets.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[hits["slot"].to_numpy()] = hits["n"].to_numpy()
+
+    def choose(batches):
         for batch in batches:
-            one, two = ([np.frombuffer(v, np.uint64) for v in batch.column(c).to_pylist()] for c in ("values_a", "values_b"))
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, two)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(one, two)], np.int64) - common
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                shingles = part.column("shingles")
+                values, sizes = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64)
+                row = np.repeat(np.arange(len(part)), sizes)
+                order = np.lexsort((values, frequency[slot(values)], row))
+                size, place = sizes[row], np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+                kept = place <= size + (-percent * size // 100)
+                first = place <= size + (-2 * percent * size // (100 + percent))
+                row = pa.array(row[kept])
+                yield pa.RecordBatch.from_arrays([pa.array(values[order][kept]), part.column("id").take(row), part.column("component").take(row),
+                                                  *map(pa.array, (size[kept], place[kept], first[kept]))], RARE.names)
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).distinct()
-    full = stored(source.join(needed, F.col("id") == F.col("needed"), "left_semi").mapInArrow(values, "id long, values binary"), "values")
-    sets = lambda name: full.selectExpr(f"id AS id_{name}", f"values AS values_{name}")
-    return stored(pairs.join(sets("a"), F.col("a") == F.col("id_a")).join(sets("b"), F.col("b") == F.col("id_b"))
-                  .select("a", "b", "values_a", "values_b").mapInArrow(check, "a long, b long"), "confirmed")
+    return stored(sets.mapInArrow(choose, RARE), "rarest")
+
+
+def may_be_linked(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of different ``component`` that can reach ``percent``, with the number of rare shingles they ``shared``.
+
+    Most holders of a frequent shingle are copies in one component; these are
+    only paired with the others.
+    """
+    rare = rarest_shingles(sets, percent)
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("holders")).groupBy(F.col("shingle").alias("of")).agg(
+        F.max_by("component", F.struct("holders", "component")).alias("main"), F.count("*").alias("components")).filter("components > 1")
+    rare = stored(rare.join(held, F.col("shingle") == F.col("of")).withColumn("main", F.col("component") == F.col("main")).drop("of", "components"), "rarest")
+    left = rare.filter("first").select(*(F.col(c).alias(f"{c}_a") for c in rare.columns))
+    right = rare.select(*(F.col(c).alias(f"{c}_b") for c in rare.columns))
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # shingles from this one on
+    fits = ((F.col("shingle_a") == F.col("shingle_b")) & (F.col("component_a") != F.col("component_b"))
+            & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+            & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))))
+    found = left.filter("NOT main_a").join(right, fits).union(left.filter("main_a").join(right.filter("NOT main_b"), fits))
+    return stored(found.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared")), "candidates")
+
+
+def placed(items: DataFrame, links: DataFrame, column: str = "id", name: str = "component") -> DataFrame:
+    """``items`` with the component that the id in ``column`` has under ``links``; without links it is its own."""
+    reached = links.select(F.col("id").alias("_of"), F.col("component").alias("_reached"))
+    return items.join(reached, F.col(column) == F.col("_of"), "left").withColumn(name, F.coalesce("_reached", column)).drop("_of", "_reached")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -159,22 +249,33 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     Documents are linked if their sets of ``shingle``-word shingles share at
     least ``percent`` percent of their union (80 or more).  Equal sets are
     joined before the search, whatever their number.  Documents without words
-    are alone.  Ids must be unique; rows with a null id are left out.
+    are alone.  Rows with the same id count as one document if their texts have
+    equal sets, else each keeps its own size and the id is linked to all that
+    they are; rows with a null id are left out.
     """
     source = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     measured = stored(sketched(source, shingle), "sketches")
     same = measured.filter("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("head"), F.min_by("tokens", "id").alias("tokens"), F.min_by("sketch", "id").alias("sketch"))
     same = stored(same, "sets")
     small, large = chosen_path_nodes(same.select(F.col("head").alias("id"), "tokens", "sketch"))
-    firsts = large.filter("id <> first").selectExpr("id AS a", "first AS b")  # nodes left large hold almost equal sets
-    nearest = similar_pairs(small).union(similar_pairs(large, large=True)).union(firsts).groupBy("a").agg(F.min("b").alias("b"))
-    links = confirmed(stored(nearest, "pairs"), source, shingle, percent)
-    known = components(links).selectExpr("id AS of", "component AS reached")
-    placed = lambda nodes: nodes.join(known, F.col("id") == F.col("of"), "left").withColumn("component", F.coalesce("reached", "id")).drop("of", "reached")
-    ends = placed(firsts.withColumnRenamed("a", "id")).selectExpr("id AS a", "b AS id", "component AS of_a")
-    ends = placed(ends).filter("component <> of_a").selectExpr("a", "id AS b")
-    apart = similar_pairs(placed(small)).union(similar_pairs(placed(large), large=True)).union(ends).distinct()
-    reached = components(links.union(confirmed(stored(apart, "pairs"), source, shingle, percent)))
+    firsts = large.filter("id <> first").selectExpr("id AS a", "first AS b")  # most nodes left large hold almost equal sets
+    nearest = stored(similar_pairs(small).union(similar_pairs(large, large=True)).union(firsts).groupBy("a").agg(F.min("b").alias("b")), "pairs")
+    sets = full_sets(source, nearest.selectExpr("a AS id").union(nearest.selectExpr("b AS id")), shingle, "paired")
+    links = confirmed(nearest, sets, percent)
+    known = stored(components(links), "components")
+
+    several = placed(large, known)
+    mixed = several.groupBy(F.col("path").alias("node")).agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    left_open = open_members(placed(small, known)).union(several.join(mixed, F.col("path") == F.col("node"), "left_semi").select("id"))
+    sets = full_sets(source, left_open, shingle, "open")
+    pairs = may_be_linked(placed(sets, known), percent)
+    # Groups of copies can have many links between them: try one for each member and group, then what is still apart.
+    tried = placed(pairs, known, "b", "group").groupBy("a", "group").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).select("a", "b")
+    links = links.union(confirmed(tried, sets, percent))
+    known = stored(components(links), "components")
+    apart = placed(placed(pairs, known, "a", "of_a"), known, "b", "of_b").filter("of_a <> of_b").select("a", "b")
+    reached = components(links.union(confirmed(apart, sets, percent)))
+
     heads = (same.select("n", "x", "y", "head").join(reached, F.col("head") == F.col("id"), "left")
              .select(F.col("n").alias("_n"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.coalesce("component", "head").alias("component")))
     return (measured.join(heads, (F.col("n") == F.col("_n")) & (F.col("x") == F.col("_x")) & (F.col("y") == F.col("_y")), "left")

@@ -53,3 +53,20 @@ def test_one_of_each_group_stays(spark):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns and {r.n for r in kept.collect()} == {2, 3, 4, 5}
     assert one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_pages_of_one_template_keep_their_few_links(spark):
+    """Made-up pages, 73 % alike, where each is linked to one other at 82 %: no link may get lost."""
+    rng = random.Random(7)
+    word = lambda: f"v{rng.getrandbits(40)}"
+    template, rows = [word() for _ in range(164)], []
+    for pair in range(1500):
+        shared = [word() for _ in range(12)]
+        rows += [(2 * pair + i, " ".join([*template, *shared, *(word() for _ in range(18))])) for i in range(2)]
+    rng.shuffle(rows)
+    sets = dict(rows)
+    alike = lambda a, b: len(a & b) / len(a | b)
+    one, other, third = (shingles(sets[i], 1) for i in (0, 1, 2))
+    assert alike(one, other) >= 0.8 > 0.75 > alike(one, third)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in sets}
