@@ -16,18 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     component's smallest.  The number of rounds grows with the logarithm of the
     longest path.
     """
+    state = lambda found: found.selectExpr("count(*)", "sum(cast(xxhash64(a, b) AS decimal(38, 0)))").first()
     links = stored(links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").filter("a <> b").distinct(), "links")
-    while True:
+    before = state(links)
+    while before[0]:
         both = links.union(links.selectExpr("b AS a", "a AS b"))
         least = both.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
         large = (both.join(least, F.col("a") == F.col("of")).filter("b > a")
                  .selectExpr("b AS a", "least(a, least) AS b").distinct())
         least = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("of"))
-        turned = stored(small.selectExpr("b AS a", "least AS b").union(small.selectExpr("a", "least AS b"))
-                        .filter("a <> b").distinct(), "links")
-        state = "count(*)", "sum(cast(xxhash64(a, b) AS decimal(38, 0)))"
-        if turned.selectExpr(*state).first() == links.selectExpr(*state).first():
+        links = stored(small.selectExpr("b AS a", "least AS b").union(small.selectExpr("a", "least AS b"))
+                       .filter("a <> b").distinct(), "links")
+        after = state(links)
+        if after == before:
             break
-        links = turned
+        before = after
     return links.selectExpr("a AS id", "b AS component").union(links.selectExpr("b AS id", "b AS component")).distinct()

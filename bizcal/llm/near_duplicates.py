@@ -31,6 +31,8 @@ NODE = 64
 SKETCH, SKETCH_SHARE = 64, 0.6
 #: Counters that tell rare shingles from frequent ones.
 SLOTS = 1 << 16
+#: Bits of a filter for ids.  With many more ids it lets all documents pass, which costs time but loses none.
+ID_BITS = 1 << 21
 _FACTORS = np.random.default_rng(3).integers(0, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -161,14 +163,26 @@ def chosen_path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def full_sets(source: DataFrame, ids: DataFrame, shingle: int, name: str) -> DataFrame:
-    """``id`` and the ``shingles`` of the documents in ``ids``, each as a sorted list of hashes."""
+    """``id`` and the ``shingles`` of the documents in ``ids``, each as a sorted list of hashes.
+
+    A bitmap of fixed size tells each task which texts may be needed, so that
+    only sets are shuffled and no texts.
+    """
+    needed = stored(ids.select(F.col("id").alias("needed")).distinct(), "needed")
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_BITS)).cast("int")
+    wanted = np.zeros(ID_BITS, bool)
+    wanted[needed.select(bit("needed").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    wanted = np.packbits(wanted)
+
     def read(batches):
-        for batch in text_slices(batches):
-            found, offsets = shingle_sets(batch.column("text"), shingle)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))], ["id", "shingles"])
+        marked = np.unpackbits(wanted).astype(bool)
+        for batch in batches:
+            for part in text_slices([batch.filter(pa.array(marked[batch.column("bit").to_numpy()]))]):
+                found, offsets = shingle_sets(part.column("text"), shingle)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))], ["id", "shingles"])
 
-    needed = ids.select(F.col("id").alias("needed")).distinct()
-    return stored(source.join(needed, F.col("id") == F.col("needed"), "left_semi").mapInArrow(read, "id long, shingles array<long>"), name)
+    sets = source.withColumn("bit", bit("id")).mapInArrow(read, "id long, shingles array<long>")
+    return stored(sets.join(needed, F.col("id") == F.col("needed"), "left_semi"), name)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -274,7 +288,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     links = links.union(confirmed(tried, sets, percent))
     known = stored(components(links), "components")
     apart = placed(placed(pairs, known, "a", "of_a"), known, "b", "of_b").filter("of_a <> of_b").select("a", "b")
-    reached = components(links.union(confirmed(apart, sets, percent)))
+    last = confirmed(apart, sets, percent)
+    reached = known if last.isEmpty() else components(links.union(last))
 
     heads = (same.select("n", "x", "y", "head").join(reached, F.col("head") == F.col("id"), "left")
              .select(F.col("n").alias("_n"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.coalesce("component", "head").alias("component")))
