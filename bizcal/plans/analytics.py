@@ -77,8 +77,8 @@ def approx_wait_quantiles_by_weekday(spark: SparkSession, root: str, accuracy: i
 # Forecast ---------------------------------------------------------------------
 FORECAST_START = _dt.date(2028, 1, 1)
 FORECAST_END = _dt.date(2030, 12, 31)
-BASE_YEARS = (2025, 2027)
-TREND_YEARS = (2015, 2027)
+#: How much a training day counts against one a year later.
+YEARLY_WEIGHT = 0.75
 
 
 def _poisson_median(mu):
@@ -111,7 +111,7 @@ def _office_day_frame(spark: SparkSession, root: str):
 
 
 def _with_features(days: DataFrame, oc: DataFrame, hol: DataFrame) -> DataFrame:
-    df = days.join(F.broadcast(oc), "office_id", "left")
+    df = days.join(H.checked_broadcast(oc), "office_id", "left")
     df = H.mark_holidays(df, F.col("DT"), hol, calendar_col=F.col("calendar_code"))
     return df.withColumns(
         {"weekday": F.dayofweek("DT"), "month": F.month("DT"), "year": F.year("DT")}
@@ -121,51 +121,50 @@ def _with_features(days: DataFrame, oc: DataFrame, hol: DataFrame) -> DataFrame:
 def daily_visit_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Predicted visits per office and day of 2028-2030.
 
-    mu = base(office, weekday) x month(m) x holiday(weekday class) x g^(year - 2026),
-    each factor a ratio of sums over training days (before 2028): the base is
-    the office's mean non-holiday count per weekday over 2025-2027, the growth
-    g comes from a least-squares line through log yearly totals.  The forecast
-    is the Poisson median of mu, which minimises absolute error.
+    mu = base(office, weekday) x month(m) x holiday(weekday class) x g^(year - 2027),
+    each factor a ratio of sums over all days before 2028, where a day counts
+    three quarters of one a year later.  The base is the office's mean
+    non-holiday count per weekday, and the growth g comes from a least-squares
+    line through log yearly totals.  The forecast is the Poisson median of mu,
+    which minimises absolute error.  The training days are stored once, as
+    every factor reads them.
     """
     df, oc, hol_table = _office_day_frame(spark, root)
-    train = df.filter(F.col("DT") < F.lit(FORECAST_START))
-
-    yearly = (
-        train.filter(F.col("year").between(*TREND_YEARS))
-        .groupBy("year")
-        .agg(F.sum("visits").alias("n"))
-        .filter(F.col("n") > 0)
-        .agg(F.regr_slope(F.log("n"), F.col("year").cast("double")).alias("slope"))
-        .first()
-    )
-    slope = float(yearly["slope"]) if yearly and yearly["slope"] is not None else 0.0
-    mid = (BASE_YEARS[0] + BASE_YEARS[1]) / 2
-    trend = F.exp(F.lit(slope) * (F.col("year") - F.lit(mid)))
+    last = FORECAST_START.year - 1
+    train = df.filter(F.col("DT") < F.lit(FORECAST_START)).select("office_id", "weekday", "month", "year", "IsHoliday", "visits")
+    train = _materialise(spark, train, root, "forecast_training")
+    age = F.col("year") - last
+    weight = F.pow(F.lit(1 / YEARLY_WEIGHT), age)
+
+    yearly = train.groupBy("year").agg(F.sum("visits").alias("n")).filter("n > 0").select(
+        weight.alias("w"), age.cast("double").alias("x"), F.log("n").alias("y"))
+    total = lambda value: F.sum(F.col("w") * value)
+    w, x, y, xx, xy = yearly.agg(*map(total, (F.lit(1.0), F.col("x"), F.col("y"), F.col("x") ** 2, F.col("x") * F.col("y")))).first()
+    spread = w * xx - x * x if w else 0.0
+    slope = (w * xy - x * y) / spread if spread > 1e-9 else 0.0
+    trend = F.exp(F.lit(slope) * age)
 
-    recent = train.filter(F.col("year").between(*BASE_YEARS))
     base = (
-        recent.filter(~F.col("IsHoliday"))
+        train.filter(~F.col("IsHoliday"))
         .groupBy("office_id", "weekday")
-        .agg((F.sum(F.col("visits") / trend) / F.count("*")).alias("base"))
+        .agg((F.sum(weight * F.col("visits") / trend) / F.sum(weight)).alias("base"))
     )
-    fitted = train.filter(F.col("year").between(*TREND_YEARS)).join(
-        F.broadcast(base), ["office_id", "weekday"], "inner"
-    ).withColumn("_exp", F.col("base") * trend)
+    fitted = train.join(H.checked_broadcast(base), ["office_id", "weekday"], "inner").withColumn("_exp", weight * F.col("base") * trend)
     month = fitted.filter(~F.col("IsHoliday")).groupBy("month").agg(
-        (F.sum("visits") / F.sum("_exp")).alias("m_factor")
+        (F.sum(weight * F.col("visits")) / F.sum("_exp")).alias("m_factor")
     )
     fitted = fitted.join(F.broadcast(month), "month", "left")
     weekend = F.col("weekday").isin(1, 7)
     hol = (
         fitted.filter(F.col("IsHoliday"))
         .groupBy(weekend.alias("_we"))
-        .agg((F.sum("visits") / F.sum(F.col("_exp") * F.col("m_factor"))).alias("h_factor"))
+        .agg((F.sum(weight * F.col("visits")) / F.sum(F.col("_exp") * F.col("m_factor"))).alias("h_factor"))
     )
 
     offices = C.load(spark, root, "offices").select("office_id")
     grid = _with_features(T.cross_spine(offices, FORECAST_START, FORECAST_END), oc, hol_table)
     grid = (
-        grid.join(F.broadcast(base), ["office_id", "weekday"], "left")
+        grid.join(H.checked_broadcast(base), ["office_id", "weekday"], "left")
         .join(F.broadcast(month), "month", "left")
         .join(F.broadcast(hol), weekend == F.col("_we"), "left")
     )

@@ -520,12 +520,13 @@ LOAD_ATTRIBUTES = ["DateKey", "IsWeekend", "FiscalYear", "FiscalQuarterLabel", "
 def load_enriched_visits(
     spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Load the visit feed: read it with the declared schema, quarantine invalid
-    rows with their first failing reason, drop re-sent copies, add calendar and
+    """Load the visit feed: fail if any file departs from the declared schema,
+    quarantine invalid rows with their first failing reason, drop re-sent copies, add calendar and
     office-holiday columns, and write the clean table (replacing earlier
     output, so a rerun after a stop yields the same table)."""
-    from ..sources.tables import job_path, write_table
+    from ..sources.tables import job_path, require_declared_schema, write_table
 
+    require_declared_schema(spark, root, "service_visits")
     target = target or job_path(spark, "tables", "visits_clean", root)
     quarantine = quarantine or job_path(spark, "tables", "visits_quarantine", root)
     raw = _visits(spark, root)

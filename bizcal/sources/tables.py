@@ -2,7 +2,7 @@
 
 Sources are Parquet tables named ``<root>/<name>.parquet``.  They are read with
 their declared schemas, so Catalyst prunes columns and pushes filters into the
-scan, and a file that does not match its schema fails the read.
+scan.  Loads of new feeds also check every file with ``require_declared_schema``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import SOURCE_SCHEMAS
 
@@ -27,6 +29,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def require_declared_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail unless every file of a source table has exactly the declared columns and types.
+
+    Spark reads a column that a file lacks as NULL, so a plain read cannot tell.
+    One pass over the footers finds other names and types.  A column that only
+    some files lack is sought in those files alone where it holds no value.
+    """
+    path, declared = table_path(root, name), SOURCE_SCHEMAS[name]
+    wanted = {f.name: f.dataType for f in declared.fields}
+
+    def compare(schema: T.StructType, where: str) -> None:
+        found = {f.name: f.dataType for f in schema.fields}
+        wrong = sorted(c for c in {**wanted, **found} if wanted.get(c) != found.get(c))
+        if wrong:
+            raise ValueError(f"{where} does not match the declared schema of {name} in {', '.join(wrong)}")
+
+    compare(spark.read.option("mergeSchema", "true").parquet(path).schema, path)
+    table = read_table(spark, root, name)
+    filled = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*(F.count(c).alias(c) for c in wanted))
+    without = F.least(*(F.col(c) for c in wanted)) == 0
+    for row in filled.filter(without).select("file").toLocalIterator():
+        compare(spark.read.parquet(row["file"]).schema, row["file"])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

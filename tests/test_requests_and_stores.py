@@ -9,6 +9,7 @@ from bizcal.operators.dimension import attach_calendar, build_date_dimension
 from bizcal.operators.holidays import default_rules
 from bizcal.operators import business_days as B
 from bizcal.plans import dimension_jobs, holiday_jobs, timesheets
+from bizcal.sources.tables import require_declared_schema
 from bizcal.sources.spine import spine_for
 from bizcal.sources.versions import committed_versions, read_latest, write_next
 
@@ -67,3 +68,20 @@ def test_merges_keep_later_versions_and_drop_rules_that_are_gone(spark, sf001, t
     rules.filter("kind <> 'easter'").write.mode("overwrite").parquet(f"{source}/holiday_rules.parquet")
     fresh = holiday_jobs.holiday_overrides_merge(spark, str(source), str(tmp_path / "fresh")).count()
     assert holiday_jobs.holiday_overrides_merge(spark, str(source), merged).count() == fresh < before
+
+
+def test_one_file_with_other_columns_fails_the_load(spark, sf001, tmp_path):
+    visits = spark.read.parquet(f"{sf001}/service_visits.parquet").limit(50)
+    second = {
+        "same": visits, "empty": visits.withColumn("notes", F.lit(None).cast("string")), "missing": visits.drop("client_id"),
+        "renamed": visits.withColumnRenamed("wait_minutes", "wait"), "retyped": visits.withColumn("visit_id", F.col("visit_id").cast("string")),
+    }
+    for name, other in second.items():
+        path = f"{tmp_path}/{name}/service_visits.parquet"
+        visits.coalesce(1).write.parquet(path)
+        other.coalesce(1).write.mode("append").parquet(path)
+        if name in ("same", "empty"):
+            require_declared_schema(spark, f"{tmp_path}/{name}", "service_visits")
+        else:
+            with pytest.raises(Exception, match="does not match|merge"):
+                require_declared_schema(spark, f"{tmp_path}/{name}", "service_visits")
