@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import literal_table
 from .buffers import find_words, text_bytes, text_slices
+from .own_names import keep_columns
 from .storage import stored
 
 PROFILE_WIDTH = 32
@@ -66,7 +67,7 @@ def nearest(profiles: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def topic_centers(profiles: DataFrame, topics: int = TOPICS) -> np.ndarray:
     """Centers of ``topics`` clusters of all profiles; fewer where there are fewer different ones."""
-    if profiles.isEmpty():
+    if topics < 2 or profiles.isEmpty():
         return np.zeros((1, PROFILE_WIDTH))
     model = KMeans(k=topics, seed=1, maxIter=10).fit(profiles.select(array_to_vector(PROFILE).alias("features")))
     return np.array(model.clusterCenters())
@@ -222,8 +223,10 @@ def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"
     for their target are kept whole.  Topics are clusters of all texts' word profiles.  Null attributes
     are a value of their own; null and empty texts weigh nothing and share the
     fate of their combination.  Without ``keep_text`` the text column is left
-    out and texts are read once.
+    out and texts are read once.  Columns that already have the name of a result
+    are replaced.
     """
+    docs = docs.drop(PROFILE, TOPIC, WORDS, "probability", "drawn")
     profiles = stored(with_profiles(docs.select(id_column, *attributes, text_column), text_column, keep_text=False), "profiles")
     centers = topic_centers(profiles.filter(F.col(WORDS) > 0), topics)
 
@@ -244,4 +247,5 @@ def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"
 def mixed_sample(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are drawn, unchanged."""
-    return mix_documents(docs, attributes, id_column=id_column, text_column=text_column).filter("drawn").select(*docs.columns)
+    return keep_columns(docs, lambda plain, names: mix_documents(
+        plain, [names[a] for a in attributes], id_column=names[id_column], text_column=names[text_column]).filter("drawn"))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from .buffers import find_words, scramble, text_bytes, text_slices
 from .components import components
+from .own_names import keep_columns
 from .passages import window_hashes
 from .storage import stored
 
@@ -300,5 +301,5 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 def one_of_each_group(docs: DataFrame, shingle: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates of a document with a smaller id; null ids stay."""
     groups = near_duplicate_groups(docs, shingle, id_column=id_column, text_column=text_column)
-    gone = groups.filter(F.col("component_id") != F.col(id_column)).select(F.col(id_column).alias("_gone"))
-    return docs.join(gone, F.col(id_column) == F.col("_gone"), "left_anti")
+    gone = groups.filter(F.col("component_id") != F.col(id_column)).select(F.col(id_column).alias("gone"))
+    return keep_columns(docs, lambda plain, names: plain.join(gone, F.col(names[id_column]) == F.col("gone"), "left_anti"))

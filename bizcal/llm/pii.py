@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from .boosting import BoostedTrees, fit_trees, threshold_for
 from .buffers import sums, text_bytes, text_slices
+from .own_names import keep_columns
 from .pii_examples import labelled_examples
 
 FORMATS = ("email", "ip", "card", "phone")
@@ -162,9 +163,10 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", redact: bool
 
     ``redact`` also replaces each span in the text by its kind in brackets;
     overlapping spans become one, named after the first.  Whole texts are
-    searched; null and empty ones hold nothing and stay as they are.
+    searched; null and empty ones hold nothing and stay as they are.  A column
+    that already has the name ``COLUMN`` is replaced.
     """
-    judge = trained_judge()
+    docs, judge = docs.drop(COLUMN), trained_judge()
     spans = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
                                       T.StructField("kind", T.StringType())]))
     schema = T.StructType([*docs.schema.fields, T.StructField(COLUMN, spans)])
@@ -200,4 +202,4 @@ def redacted(text: str | None, spans: list[Span]) -> str | None:
 
 def without_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The same rows with personal data redacted from the text."""
-    return find_personal_data(docs, text_column, redact=True).select(*docs.columns)
+    return keep_columns(docs, lambda plain, names: find_personal_data(plain, names[text_column], redact=True))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from .buffers import (
     PrefixHash, covered, find_words, full_windows, pair_hash, scramble, sums, text_bytes, text_slices,
 )
+from .own_names import keep_columns
 
 #: Largest share of word characters that may lie in repeated windows, by words per window.
 WINDOW_SHARES = {5: 0.15, 7: 0.13, 10: 0.10}
@@ -100,6 +101,7 @@ def repetition_measures(docs: DataFrame, lengths: tuple[int, ...] = tuple(WINDOW
     characters that are not ASCII white space.  A null text has no words.
     Rows are measured where they are read; nothing is shuffled.
     """
+    docs = docs.drop(COLUMN)
     names = [*MEASURES, *(f"dup_chars_{n}" for n in lengths)]
     schema = T.StructType([*docs.schema.fields, T.StructField(
         COLUMN, T.StructType([T.StructField(n, T.LongType()) for n in names]))])
@@ -130,5 +132,5 @@ def too_short_or_repetitive(min_words: int = 50) -> F.Column:
 
 def keep_by_repetition(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, unchanged; null and empty texts go."""
-    return (repetition_measures(docs, text_column=text_column)
-            .filter(~too_short_or_repetitive() & ~repeats_too_much()).select(*docs.columns))
+    return keep_columns(docs, lambda plain, names: repetition_measures(plain, text_column=names[text_column])
+                        .filter(~too_short_or_repetitive() & ~repeats_too_much()))
