@@ -365,18 +365,6 @@ def with_easter_sunday(df, year_col: str = "year", out: str = "_easter"):
     ).drop("_ea", "_eb", "_ec", "_eh", "_el")
 
 
-def easter_sunday(y: Column) -> Column:
-    """Easter Sunday as a single expression, for use on small inputs such as
-    a one-row SQL table function; tables use :func:`with_easter_sunday`."""
-    a = F.pmod(y, F.lit(19))
-    b = idiv(y, 100)
-    c = F.pmod(y, F.lit(100))
-    h = F.pmod(19 * a + b - idiv(b, 4) - idiv(b - idiv(b + 8, 25) + 1, 3) + 15, F.lit(30))
-    l_ = F.pmod(32 + 2 * F.pmod(b, F.lit(4)) + 2 * idiv(c, 4) - h - F.pmod(c, F.lit(4)), F.lit(7))
-    offset = h + l_ - 7 * idiv(a + 11 * h + 22 * l_, 451)
-    return F.date_add(F.make_date(y, F.lit(3), F.lit(22)), offset.cast("int"))
-
-
 # Rule dates --------------------------------------------------------------
 def with_rule_date(df, out: str = "DT"):
     """Add the date of a holiday rule in column ``year`` (rule columns as in

@@ -51,8 +51,6 @@ DEFAULT_RULES = [
 # Text appended, with no space, to the name of a substitute day.
 IN_LIEU = "(in lieu)"
 
-KINDS = ("fixed", "nth_weekday", "weekday_before", "easter")
-
 # Generated holiday tables above this many rows are joined without a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 

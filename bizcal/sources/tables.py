@@ -7,8 +7,6 @@ scan.  Loads of new feeds also check every file with ``require_declared_schema``
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,17 +101,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     w.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def local_or_remote(path: str) -> str:
-    return path if "://" in path else os.path.abspath(path)
-
-
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"

@@ -12,6 +12,7 @@ from ..operators import holidays as H
 from ..plans import common as C
 from ..schema import SOURCE_SCHEMAS, struct_of as _struct
 from ..sources.tables import job_path, table_path
+from ..sources.versions import read_latest, write_next
 from ..plans.holiday_jobs import DEFAULT_RULES_SQL, calendar_sql, years_sql
 from ..plans.timesheets import TIMESHEET_LATEST_VERSIONS_SQL
 from ..plans.visits import ATTACH_CALENDAR_TO_VISITS_SQL
@@ -179,6 +180,17 @@ def stream_weekly_office_counts(spark: SparkSession, root: str, base: str | None
 UPSERT_BUCKETS = 64
 
 
+def require_same_buckets(spark: SparkSession, base: str, buckets: int) -> None:
+    """Store a table's bucket count with it, and fail on any other: keys would
+    be sought in buckets that do not hold them."""
+    counts = spark.range(1).select(F.lit(buckets).alias("buckets"))
+    known = read_latest(spark, f"{base}/buckets", counts.schema)
+    if known is None:
+        write_next(counts, f"{base}/buckets")
+    elif (stored := known.first()["buckets"]) != buckets:
+        raise ValueError(f"the table in {base} has {stored} buckets, not {buckets}")
+
+
 def stream_timesheet_upsert(
     spark: SparkSession,
     root: str,
@@ -194,6 +206,7 @@ def stream_timesheet_upsert(
     rewrites only the buckets its entries fall in, as a new version named by
     the batch id, so the work per batch follows the batch, not the table."""
     base = base or job_path(spark, "streams", "timesheet_current", root)
+    require_same_buckets(spark, base, buckets)
     table = f"{base}/table"
     schema = SOURCE_SCHEMAS["timesheet_entries"]
     s = read_stream(spark, table_path(root, "timesheet_entries"), "timesheet_entries", max_files)

@@ -157,5 +157,7 @@ def test_stream_upsert_over_several_batches(spark, tmp_path):
     want.update({i: 2 for i in range(1, 200, 3)})
     want.update({i: 3 for i in range(1, 200, 9)})
     assert got == want
+    with pytest.raises(ValueError, match="has 8 buckets"):
+        stream_jobs.stream_timesheet_upsert(spark, str(tmp_path / "src"), base=base, buckets=16, max_files=1)
     again = stream_jobs.stream_timesheet_upsert(spark, str(tmp_path / "src"), base=base, buckets=8, max_files=1)
     assert sorted(again.collect()) == sorted(out.collect())
