@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
@@ -129,25 +129,13 @@ def union_holiday_sources(spark: SparkSession, root: str) -> DataFrame:
 def holiday_calendar_differences(spark: SparkSession, root: str) -> DataFrame:
     """Dates where a regional calendar and the default differ in status or label."""
     rules = _rules(spark, root)
-    regional = regional_calendar_frame(rules).select(
-        "calendar_code", "DT", F.col("HolidayText").alias("regional_text")
-    )
-    default = regional_calendar_frame(H.default_rules(spark)).select(
-        "DT", F.col("HolidayText").alias("default_text")
-    )
-    # Each regional calendar is compared with its own copy of the default one:
-    # the default rules, given every regional code.
-    codes = rules.agg(F.collect_set("calendar_code").alias("codes"))
-    default = default.join(F.broadcast(codes)).select(F.explode("codes").alias("calendar_code"), "DT", "default_text")
-    both = default.join(regional, ["calendar_code", "DT"], "full_outer")
+    # Every regional calendar's days, marked by both calendars.
+    days = TB.cross_spine(rules.select("calendar_code").distinct(), *WINDOW)
+    d = F.col("DT")
+    both = H.mark_holidays(days, d, regional_calendar_frame(H.default_rules(spark)), flag="in_default", text="default_text")
+    both = H.mark_holidays(both, d, regional_calendar_frame(rules), F.col("calendar_code"), flag="in_regional", text="regional_text")
     return both.filter(~F.col("default_text").eqNullSafe(F.col("regional_text"))).select(
-        "calendar_code",
-        "DT",
-        F.col("default_text").isNotNull().alias("in_default"),
-        F.col("regional_text").isNotNull().alias("in_regional"),
-        "default_text",
-        "regional_text",
-    )
+        "calendar_code", "DT", "in_default", "in_regional", "default_text", "regional_text")
 
 
 def holiday_overrides_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
