@@ -8,7 +8,7 @@ every entry and sends the marks back in the order of the keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
