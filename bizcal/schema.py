@@ -143,3 +143,5 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 HOLIDAY_RULES_SCHEMA = SOURCE_SCHEMAS["holiday_rules"]
+SOURCE_SCHEMAS["local_holiday_rules"] = HOLIDAY_RULES_SCHEMA
+SOURCE_SCHEMAS["planned_offices"] = struct_of("office_id BIGINT, office_name STRING, calendar_code STRING, opens_on DATE")

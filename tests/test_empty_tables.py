@@ -4,12 +4,12 @@ import inspect
 
 import pytest
 
-from bizcal.plans import dimension_jobs, holiday_jobs, timesheets, visits
+from bizcal.plans import clients, dimension_jobs, holiday_jobs, timesheets, visits
 from bizcal.schema import SOURCE_SCHEMAS
 from bizcal.streaming import jobs as stream_jobs
 
 JOBS = []
-for mod in (visits, timesheets, holiday_jobs, dimension_jobs, stream_jobs):
+for mod in (visits, clients, timesheets, holiday_jobs, dimension_jobs, stream_jobs):
     for name, fn in vars(mod).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
             continue
