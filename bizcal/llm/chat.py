@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
+ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                        text: str = "text", turns_per_part: int = 256) -> DataFrame:
+                        text: str = "text", turns_per_part: int | None = None) -> DataFrame:
     """One rendered dialogue per conversation and participant, with the spans to train on.
 
     The participant's own turns are rendered as the assistant's, all others as
@@ -18,41 +19,38 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     ``perspective``, ``part``, ``n_turns``, ``rendered`` and ``trained``: the
     character ranges (end exclusive) of the participant's words and end marks.
 
-    A dialogue of more than ``turns_per_part`` turns is rendered in parts, by
-    turn number, so that no task has to hold a long one.  Turns are ordered by
-    number, speaker and text, nulls first.  Repeated rows count once.  Turns
-    without a speaker are an unnamed user's, who gets no view; null texts are
-    empty.  A null conversation id is a conversation of its own.
+    Dialogues are rendered whole, as part 0.  With ``turns_per_part`` they are
+    cut by turn number, for dialogues too long for a row; each part then has a
+    view for those who speak in it.  Turns are ordered by number, speaker and
+    text, nulls first.  Repeated rows count once.  Turns without a speaker are
+    an unnamed user's, who gets no view; null texts are empty.  A null
+    conversation id is a conversation of its own.
     """
-    said = turns.select(F.col(conversation).alias("conversation"), F.col(turn).cast("long").alias("turn"),
-                        F.col(speaker).alias("speaker"), F.coalesce(text, F.lit("")).alias("text")).distinct()
-    people = (
-        said.filter((F.col("speaker") != SYSTEM)).groupBy(F.col("conversation").alias("of"))
-        .agg(F.collect_set("speaker").alias("people"))
+    part = F.coalesce(F.floor(F.col(turn) / turns_per_part), F.lit(0)) if turns_per_part else F.lit(0)
+    said = turns.select(F.col(conversation).alias("conversation"), part.cast("long").alias("part"),
+                        F.col(turn).cast("long").alias("turn"), F.col(speaker).alias("speaker"),
+                        F.coalesce(text, F.lit("")).alias("text")).distinct()
+    user = lambda name: F.concat(F.lit("<|user"), F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("|>\n"))
+    head = F.when(F.col("speaker") == SYSTEM, "<|system|>\n").otherwise(user(F.col("speaker")))
+    # Where each turn ends if nobody is the assistant; a view only shifts this by its own earlier heads.
+    so_far = Window.partitionBy("conversation", "part").orderBy("turn", "speaker", "text").rowsBetween(Window.unboundedPreceding, 0)
+    dialogues = (
+        said.withColumn("head", head)
+        .withColumn("ends", F.sum(F.length("head") + F.length("text") + len(END)).over(so_far))
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "head", "ends"))).alias("turns"),
+             F.collect_set(F.when(F.col("speaker") != SYSTEM, F.col("speaker"))).alias("people"))
     )
-    own = F.col("speaker").eqNullSafe(F.col("perspective"))
-    head = (
-        F.when(own, "<|assistant|>\n").when(F.col("speaker") == SYSTEM, "<|system|>\n")
-        .otherwise(F.concat(F.lit("<|user"), F.coalesce(F.concat(F.lit(" name="), "speaker"), F.lit("")), F.lit("|>\n")))
-    )
-    views = (
-        said.join(people, F.col("conversation").eqNullSafe(F.col("of")))
-        .withColumn("perspective", F.explode("people"))
-        .withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long"))
-        .groupBy("conversation", "perspective", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(
-            "turn", "speaker", "text", own.alias("own"), head.alias("head")))).alias("turns"))
-    )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("CAST(array() AS array<struct<start: bigint, end: bigint>>)").alias("spans"))
+    own = lambda t: t["speaker"].eqNullSafe(F.col("perspective"))
+    shift = len(ASSISTANT) - F.length(user(F.col("perspective")))
 
-    def add(done, t):
-        begin = done["at"] + F.length(t["head"])
-        end = begin + F.length(t["text"]) + len(END)
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(t["own"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def trained(t, i):
+        end = t["ends"] + (i + 1) * shift
+        return F.struct((end - len(END) - F.length(t["text"])).alias("start"), end.alias("end"))
 
-    return views.select(
+    return dialogues.withColumn("perspective", F.explode("people")).select(
         F.col("conversation").alias(conversation), "perspective", "part", F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "").alias("rendered"),
-        F.aggregate("turns", start, add)["spans"].alias("trained"),
+        F.array_join(F.transform("turns", lambda t: F.concat(
+            F.when(own(t), ASSISTANT).otherwise(t["head"]), t["text"], F.lit(END))), "").alias("rendered"),
+        F.transform(F.filter("turns", own), trained).alias("trained"),
     )

@@ -1,3 +1,5 @@
+import random
+
 from bizcal.llm.chat import END, rotate_perspectives
 
 SCHEMA = "conv_id long, turn int, role string, text string, perspective int"
@@ -28,3 +30,32 @@ def test_long_dialogues_come_in_parts(spark):
         text = "".join(r.rendered for r in parts)
         assert [text.index(f"turn {i}<") for i in range(25)] == sorted(text.index(f"turn {i}<") for i in range(25))
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def expected(rows):
+    """Every view rendered turn by turn."""
+    views = {}
+    low = lambda x: (x is not None, x)
+    for conv in {r[0] for r in rows}:
+        turns = sorted({(r[1], r[2], r[3] or "") for r in rows if r[0] == conv}, key=lambda t: tuple(map(low, t)))
+        for who in {t[1] for t in turns} - {"system", None}:
+            text, spans = "", []
+            for _, speaker, words in turns:
+                name = "" if speaker is None else f" name={speaker}"
+                text += {who: "<|assistant|>\n", "system": "<|system|>\n"}.get(speaker, f"<|user{name}|>\n")
+                if speaker == who:
+                    spans.append((len(text), len(text) + len(words + END)))
+                text += words + END
+            views[conv, who] = (0, len(turns), text, spans)
+    return views
+
+
+def test_equals_rendering_turn_by_turn(spark):
+    # Dialogues made up for this test: one of 1,000 turns, and many short ones with odd rows.
+    rng = random.Random(3)
+    rows = [(-1, i, rng.choice(["ann", "bo", "søren 😀"]), f"turn {i}", None) for i in range(1000)]
+    rows += [(rng.choice([None, *range(20)]), rng.choice([None, *range(6)]), rng.choice([None, "system", "a", "bob", "", "assistant"]),
+              rng.choice([None, "", "é", "well 😀 then", "x" * 300]), None) for _ in range(400)]
+    got = rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()
+    views = {(r.conv_id, r.perspective): (r.part, r.n_turns, r.rendered, [tuple(s) for s in r.trained]) for r in got}
+    assert len(got) == len(views) and views == expected(rows)
