@@ -10,6 +10,7 @@ held-out examples, selects those to redact.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -40,12 +41,19 @@ BEFORE_AT = re.compile(r"[\w.+-]{1,64}\Z")
 AFTER_AT = re.compile(r"[\w-]{1,63}(?:(?:\s?[(\[{]\s?dot\s?[)\]}]\s?| dot |\.)[\w-]{2,63}){1,4}", re.I)
 GENERATORS = {
     "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
-    "identity": re.compile(r"(?<![\w.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
+    "identity": re.compile(r"(?<![\w.-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
 }
 #: Keys of any length, also in base64 with its padding or in parts joined by dots.
 CREDENTIAL = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{13,}+(?:=++\.[\w+/.-]++)*+(?:=++(?!\w))?+", re.ASCII)
 DIGIT = re.compile(r"[0-9]")
+#: A whole private key with its first and last line; the body may hold single hyphens.
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]|-(?!----))++-----END [A-Z ]{0,30}PRIVATE KEY-----")
+#: How keys of widespread services begin.
+KEY_STARTS = re.compile(r"-----BEGIN|A[KS]IA[A-Z0-9]|AIza|gh[opsu]_|glpat-|xox[abp]-|sk[_-]|npm_|hf_")
+#: A value of any form that follows a colon or an equals sign, and the names of secret ones.
+ASSIGNED = re.compile(r"[=:]\s?[\"']?([^\s\"'<>]{6,}+)")
+SECRET_NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|api.?key)[\"']?\s?\Z", re.I)
 #: Words that come before data of each kind.
 CUES = {
     "mail_words": re.compile(r"mail|write|contact|reach", re.I),
@@ -89,10 +97,23 @@ def strict_spans(text: str) -> list[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Spans that may be personal data of a looser kind; they may overlap."""
     found = [Span(*m.span(), kind) for kind, pattern in GENERATORS.items() for m in pattern.finditer(text)]
+    blocks = [Span(*m.span(), "credential") for m in PRIVATE_KEY.finditer(text)] if "-----BEGIN" in text else []
+    keys = {}
     for m in CREDENTIAL.finditer(text):
         end = m.start() + len(m[0].rstrip("."))  # the full stop of a sentence
         if end - m.start() >= 16 and DIGIT.search(text, m.start(), end):
-            found.append(Span(m.start(), end, "credential"))
+            keys[m.start()] = Span(m.start(), end, "credential")
+    for m in ASSIGNED.finditer(text):
+        if SECRET_NAME.search(text, max(0, m.start() - 16), m.start()):
+            end = m.start(1) + len(m[1].rstrip(".,;:)"))
+            if end - m.start(1) >= 6:
+                keys.setdefault(m.start(1), Span(m.start(1), end, "credential"))
+    found += blocks
+    if blocks:  # the lines of a private key are no keys of their own
+        starts = [b.start for b in blocks]
+        inside = lambda at: (i := bisect_right(starts, at)) and at < blocks[i - 1].end
+        keys = {at: span for at, span in keys.items() if not inside(at)}
+    found += keys.values()
     for m in AT.finditer(text):
         left = BEFORE_AT.search(text, max(0, m.start() - 64), m.start())
         right = AFTER_AT.match(text, m.end(), m.end() + 260)
@@ -114,7 +135,8 @@ def features(text: str, span: Span) -> list[float]:
         len(letters), sum(c.isupper() for c in letters) / max(1, len(letters)), changes / len(inside), inside.count("_") + inside.count("-"),
         bool(CUES[span.kind].search(before)), bool(re.search(r"[:=]\s?[\"']?\Z", before)), inside.count("("), checks,
         bool(re.search(r"[(\[{]\s?(?:at|dot)|\sdot\s", inside, re.I)), digits[:1] in ("0", "9"),
-        (inside.count("/") + inside.count(".")) / len(inside),
+        (inside.count("/") + inside.count(".")) / len(inside), bool(KEY_STARTS.match(inside)),
+        bool(SECRET_NAME.search(re.sub(r"[:=]\s?[\"']?\Z", "", before))),
     ]
 
 
@@ -172,7 +194,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", redact: bool
     schema = T.StructType([*docs.schema.fields, T.StructField(COLUMN, spans)])
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
     marks = np.zeros(256, bool)
-    marks[list(b"0123456789@")] = True
+    marks[list(b"0123456789@:=")] = True
 
     def search(batches):
         for batch in text_slices(batches, text_column):

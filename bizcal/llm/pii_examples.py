@@ -41,6 +41,27 @@ def _long_key(rng: random.Random) -> str:
     return f"eyJ{draw('_-', rng.randint(17, 40))}.eyJ{draw('_-', rng.randint(30, 500))}.{draw('_-', 43)}"
 
 
+def _password(rng: random.Random) -> str:
+    """A short password: words with digits or signs, or several words in one."""
+    if rng.random() < 0.4:
+        return "".join(_word(rng) for _ in range(3))
+    tail = rng.choice([_digits(rng, rng.randint(1, 4)), rng.choice("!$%&*#?") + _digits(rng, 2), _word(rng) + _digits(rng, 1)])
+    return rng.choice([str, str.capitalize])(_word(rng) + rng.choice(["", "_", "-"])) + tail + _word(rng)
+
+
+def _service_key(rng: random.Random) -> str:
+    """A key that shows by its beginning which service issued it."""
+    start, marks, size = rng.choice([("AKIA", string.ascii_uppercase + string.digits, 16), ("ghp_", string.ascii_letters + string.digits, 36),
+                                     ("sk_live_", string.ascii_letters + string.digits, 24), ("AIza", string.ascii_letters + string.digits + "_-", 35)])
+    return start + "".join(rng.choices(marks, k=size - 1)) + _digits(rng, 1)
+
+
+def _private_key(rng: random.Random) -> str:
+    kind = rng.choice(["", "RSA ", "EC ", "OPENSSH "])
+    lines = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(rng.randint(3, 26))]
+    return "\n".join([f"-----BEGIN {kind}PRIVATE KEY-----", *lines, f"-----END {kind}PRIVATE KEY-----"])
+
+
 def _address(rng: random.Random) -> str:
     """A web address or file path with numbers in it."""
     parts = [rng.choice([_word(rng), f"{_word(rng)}-{_word(rng)}", _digits(rng, rng.randint(1, 6))]) for _ in range(rng.randint(2, 6))]
@@ -55,10 +76,13 @@ def _personal(rng: random.Random) -> tuple[str, str]:
         (rng.choice(["call ", "phone: ", "tel. ", "mobile ", "fax "]),
          rng.choice(["({}) {}-{}", "{}-{}-{}", "{} {} {}"]).format(_digits(rng, 3), _digits(rng, 3), _digits(rng, 4))),
         (rng.choice(["ssn ", "social security ", "insurance no. ", "id: "]),
-         f"{_digits(rng, 3)}-{_digits(rng, 2)}-{_digits(rng, 4)}"),
+         rng.choice(["{}-{}-{}", "{}{}{}"]).format(_digits(rng, 3), _digits(rng, 2), _digits(rng, 4))),
         (rng.choice(["iban ", "account: ", "bank ", ""]), _account(rng)),
         (rng.choice(['token = "', "password: ", 'api_key="', "secret ", "apikey: "]), _key(rng)),
         (rng.choice(['token = "', "password: ", 'api_key="', "secret=", "Authorization: Bearer ", "apikey: "]), _long_key(rng)),
+        (rng.choice(["password: ", "password=", "passwd=", 'pwd = "', "secret: "]), _password(rng)),
+        (rng.choice(["", "key ", "aws_access_key_id=", "with "]), _service_key(rng)),
+        ("", _private_key(rng)),
     ])
 
 
@@ -70,6 +94,8 @@ def _harmless(rng: random.Random) -> tuple[str, str]:
         (rng.choice(["", "total ", "sum "]), f"{_digits(rng, 3)} {_digits(rng, 3)} {_digits(rng, 3)}"),
         (rng.choice(["part ", "order ", "isbn ", ""]), f"{_digits(rng, 3)}-{_digits(rng, 3)}-{_digits(rng, 4)}"),
         (rng.choice(["code ", "lot ", "part "]), f"{_digits(rng, 3)}-{_digits(rng, 2)}-{_digits(rng, 4)}"),
+        (rng.choice(["order ", "total ", "invoice ", "lot ", "", ""]), _digits(rng, 9)),
+        (rng.choice(["the password: ", "your token: ", "a secret: "]), _word(rng)),
         ("", f"AB{_digits(rng, 2)} {_digits(rng, 4)} {_digits(rng, 4)}"),
         (rng.choice(["commit ", "hash ", "sha ", ""]), _key(rng)),
         (rng.choice(["digest ", "sha512-", "hash ", "checksum "]), _long_key(rng).split(".")[0]),
