@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .chat import rotate_perspectives
 from .decontamination import find_contamination
-from .mixing import TOPIC, WORDS, mix_documents
+from .mixing import TOKENS, TOPIC, mix_documents
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .passages import remove_passages
@@ -71,8 +71,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Each document's chance to enter a mixture with more even sources, languages and topics, and the draw."""
-    mixed = mix_documents(read_table(spark, root, "documents"), keep_text=False)
-    return mixed.select("doc_id", "source", "lang", F.col(TOPIC).alias("topic"), F.col(WORDS).alias("n_words"),
+    mixed = mix_documents(read_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"), keep_text=False)
+    return mixed.select("doc_id", "source", "lang", F.col(TOPIC).alias("topic"), F.col(TOKENS).alias("n_tokens"),
                         "probability", "drawn")
 
 

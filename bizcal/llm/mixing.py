@@ -3,7 +3,7 @@
 Token weights are raked: the weight of every source is scaled so that sources
 meet their target shares, then languages, then topics, and again, until all
 hold at once.  Documents are then drawn with probabilities in proportion to the
-weight of their combination, scaled to keep a given share of all words.
+weight of their combination, scaled to keep a given share of all tokens.
 """
 
 from __future__ import annotations
@@ -22,45 +22,54 @@ from ..sources.tables import literal_table
 from .buffers import find_words, text_bytes, text_slices
 from .own_names import keep_columns
 from .storage import stored
+from .token_counts import row_token_counts
 
 PROFILE_WIDTH = 32
 TOPICS = 8
-#: Share of all words that a mixture keeps.
+#: Share of all tokens that a mixture keeps.
 KEEP = 0.6
 #: Up to so many combinations of values are fitted on the driver, which saves many short jobs; more are fitted as tables.
 FEW_COMBINATIONS = 20_000
 NO_VALUE = "(none)"
-PROFILE, WORDS, TOPIC = "_profile", "_words", "_topic"
+PROFILE, TOKENS, TOPIC = "_profile", "_tokens", "_topic"
 
 
-def word_profiles(texts: pa.Array, width: int = PROFILE_WIDTH) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and its relative word frequencies hashed to ``width`` numbers of unit length."""
+def word_profiles(texts: pa.Array, width: int = PROFILE_WIDTH) -> np.ndarray:
+    """Each text's relative word frequencies, hashed to ``width`` numbers of unit length."""
     words = find_words(*text_bytes(texts))
     slots = words.rows() * width + (words.hash % np.uint64(width)).astype(np.int64)
     profile = np.sqrt(np.bincount(slots, minlength=len(texts) * width).reshape(-1, width))
     length = np.linalg.norm(profile, axis=1, keepdims=True)
-    return np.diff(words.offsets), profile / np.where(length, length, 1)
+    return (profile / np.where(length, length, 1)).astype(np.float32)
 
 
-def with_profiles(docs: DataFrame, text_column: str = "text", keep_text: bool = True,
-                  centers: np.ndarray | None = None) -> DataFrame:
-    """Add ``WORDS`` and the ``PROFILE`` of each text or, given centers, its ``TOPIC``: the nearest one's number."""
-    kept = [f for f in docs.schema.fields if keep_text or f.name != text_column]
-    last = T.StructField(PROFILE, T.ArrayType(T.FloatType())) if centers is None else T.StructField(TOPIC, T.LongType())
-    schema = T.StructType([*kept, T.StructField(WORDS, T.LongType()), last])
+def with_profiles(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """The rows without their text, with its ``TOKENS`` and ``PROFILE``."""
+    kept = [f for f in docs.schema.fields if f.name != text_column]
+    schema = T.StructType([*kept, T.StructField(TOKENS, T.LongType()), T.StructField(PROFILE, T.ArrayType(T.FloatType()))])
 
     def measure(batches):
         for batch in text_slices(batches, text_column):
-            words, profiles = word_profiles(batch.column(text_column))
-            if centers is None:
-                found = pa.array(list(profiles.astype(np.float32)), pa.list_(pa.float32()))
-            else:
-                found = pa.array(nearest(profiles.astype(np.float32), centers))
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(words), found], schema.names)
+            texts = batch.column(text_column)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(f.name) for f in kept), pa.array(row_token_counts(texts, tokenizer_path)),
+                 pa.array(list(word_profiles(texts)), pa.list_(pa.float32()))], schema.names)
 
     return docs.mapInArrow(measure, schema)
 
 
+def with_topics(docs: DataFrame, centers: np.ndarray, text_column: str = "text") -> DataFrame:
+    """All rows with their ``TOPIC``: the number of the center nearest to the text's profile."""
+    schema = T.StructType([*docs.schema.fields, T.StructField(TOPIC, T.LongType())])
+
+    def number(batches):
+        for batch in text_slices(batches, text_column):
+            found = nearest(word_profiles(batch.column(text_column)), centers)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], schema.names)
+
+    return docs.mapInArrow(number, schema)
+
+
 def nearest(profiles: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmin((centers**2).sum(1) - 2 * profiles.astype(float) @ centers.T, axis=1)
 
@@ -214,21 +223,23 @@ def drawn(probability: str, *key_columns: str, seed: int = 1) -> Column:
     return share < F.col(probability)
 
 
-def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9, topics: int = TOPICS,
-                  keep: float = KEEP, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """All rows with their ``TOPIC``, ``WORDS``, ``probability`` and whether they are ``drawn``.
+def mix_documents(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9,
+                  topics: int = TOPICS, keep: float = KEEP, id_column: str = "doc_id", text_column: str = "text",
+                  keep_text: bool = True) -> DataFrame:
+    """All rows with their ``TOPIC``, ``probability`` and whether they are ``drawn``.
 
     Targets are the tempered shares of each attribute and of the topics, in
-    words.  ``keep`` is the share of all words to draw; combinations too rare
-    for their target are kept whole.  Topics are clusters of all texts' word profiles.  Null attributes
-    are a value of their own; null and empty texts weigh nothing and share the
-    fate of their combination.  Without ``keep_text`` the text column is left
-    out and texts are read once.  Columns that already have the name of a result
-    are replaced.
+    tokens of the given vocabulary.  ``keep`` is the share of all tokens to
+    draw; combinations too rare for their target are kept whole.  Topics are
+    clusters of all texts' word profiles.  Null attributes are a value of their
+    own; null and empty texts weigh nothing and share the fate of their
+    combination.  Without ``keep_text`` the rows carry their number of
+    ``TOKENS`` instead of the text, and texts are read once.  Columns that
+    already have the name of a result are replaced.
     """
-    docs = docs.drop(PROFILE, TOPIC, WORDS, "probability", "drawn")
-    profiles = stored(with_profiles(docs.select(id_column, *attributes, text_column), text_column, keep_text=False), "profiles")
-    centers = topic_centers(profiles.filter(F.col(WORDS) > 0), topics)
+    docs = docs.drop(PROFILE, TOPIC, TOKENS, "probability", "drawn")
+    profiles = stored(with_profiles(docs.select(id_column, *attributes, text_column), tokenizer_path, text_column), "profiles")
+    centers = topic_centers(profiles.filter(F.col(TOKENS) > 0), topics)
 
     def number(vectors):
         for batch in vectors:
@@ -237,15 +248,15 @@ def mix_documents(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"
 
     light = T.StructType([*profiles.schema.fields[:-1], T.StructField(TOPIC, T.LongType())])
     items = stored(profiles.mapInArrow(number, light), "topics")
-    targets = tempered_targets(items, (*attributes, TOPIC), WORDS, power)
-    factors = rake(items, targets, WORDS)
-    rows = with_profiles(docs, text_column, centers=centers) if keep_text else items
-    scale = scale_to_keep(items, factors, WORDS, keep)
+    targets = tempered_targets(items, (*attributes, TOPIC), TOKENS, power)
+    factors = rake(items, targets, TOKENS)
+    rows = with_topics(docs, centers, text_column) if keep_text else items
+    scale = scale_to_keep(items, factors, TOKENS, keep)
     return draw_probabilities(rows, factors, scale=scale).withColumn("drawn", drawn("probability", id_column))
 
 
-def mixed_sample(docs: DataFrame, attributes: Sequence[str] = ("source", "lang"), id_column: str = "doc_id",
+def mixed_sample(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str] = ("source", "lang"), id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are drawn, unchanged."""
     return keep_columns(docs, lambda plain, names: mix_documents(
-        plain, [names[a] for a in attributes], id_column=names[id_column], text_column=names[text_column]).filter("drawn"))
+        plain, tokenizer_path, [names[a] for a in attributes], id_column=names[id_column], text_column=names[text_column]).filter("drawn"))
