@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..sources.tables import literal_table
 from .buffers import find_words, text_bytes, text_slices
 from .own_names import keep_columns
+from .pretokens import id_counter
 from .storage import stored
 from .token_counts import row_token_counts
 
@@ -52,7 +53,7 @@ def with_profiles(docs: DataFrame, tokenizer_path: str, text_column: str = "text
         for batch in text_slices(batches, text_column):
             texts = batch.column(text_column)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(row_token_counts(texts, tokenizer_path)),
+                [*(batch.column(f.name) for f in kept), pa.array(row_token_counts(texts, tokenizer_path, id_counter)),
                  pa.array(list(word_profiles(texts)), pa.list_(pa.float32()))], schema.names)
 
     return docs.mapInArrow(measure, schema)

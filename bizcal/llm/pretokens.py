@@ -114,3 +114,8 @@ def piece_ids(path: str) -> Remembered:
     return Remembered(lambda strings: in_blocks(
         strings, lambda block: (np.array(x.ids, "<u4").tobytes()
                                 for x in tokenizer.encode_batch_fast(block, add_special_tokens=False))))
+
+
+def id_counter(path: str):
+    """As ``piece_counter``, from the ids that packing remembers too, so that a worker that does both keeps them once."""
+    return lambda strings: [len(ids) // 4 for ids in piece_ids(path)(strings)]

@@ -14,12 +14,12 @@ from .pretokens import as_strings, piece_counter, pretokens
 SLICE_BYTES = 16 << 20
 
 
-def row_token_counts(texts: pa.Array, tokenizer_path: str) -> np.ndarray:
+def row_token_counts(texts: pa.Array, tokenizer_path: str, counter=piece_counter) -> np.ndarray:
     """Tokens of each text: pre-token frequencies per row, joined to pieces per pre-token."""
     distinct, codes, first = pretokens(texts)
     if not len(codes):
         return np.zeros(len(texts), np.int64)
-    pieces = np.array(piece_counter(tokenizer_path)(as_strings(distinct)), np.int64)
+    pieces = np.array(counter(tokenizer_path)(as_strings(distinct)), np.int64)
     rows = np.repeat(np.arange(len(texts)), np.diff(first))
     keys, frequency = np.unique(rows * len(distinct) + codes, return_counts=True)
     row, code = np.divmod(keys, len(distinct))
