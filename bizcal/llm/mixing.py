@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..sources.tables import literal_table
 from .buffers import find_words, text_bytes, text_slices
 from .own_names import keep_columns
-from .pretokens import id_counter
+from .pretokens import id_counter, vocabulary_path
 from .storage import stored
 from .token_counts import row_token_counts
 
@@ -32,6 +32,7 @@ KEEP = 0.6
 #: Up to so many combinations of values are fitted on the driver, which saves many short jobs; more are fitted as tables.
 FEW_COMBINATIONS = 20_000
 NO_VALUE = "(none)"
+VOCABULARY = "word_bpe_49k.json"
 PROFILE, TOKENS, TOPIC = "_profile", "_tokens", "_topic"
 
 
@@ -224,13 +225,13 @@ def drawn(probability: str, *key_columns: str, seed: int = 1) -> Column:
     return share < F.col(probability)
 
 
-def mix_documents(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9,
+def mix_documents(docs: DataFrame, tokenizer_path: str | None = None, attributes: Sequence[str] = ("source", "lang"), power: float = 0.9,
                   topics: int = TOPICS, keep: float = KEEP, id_column: str = "doc_id", text_column: str = "text",
                   keep_text: bool = True) -> DataFrame:
     """All rows with their ``TOPIC``, ``probability`` and whether they are ``drawn``.
 
     Targets are the tempered shares of each attribute and of the topics, in
-    tokens of the given vocabulary.  ``keep`` is the share of all tokens to
+    tokens of the given vocabulary, by default ``VOCABULARY``.  ``keep`` is the share of all tokens to
     draw; combinations too rare for their target are kept whole.  Topics are
     clusters of all texts' word profiles.  Null attributes are a value of their
     own; null and empty texts weigh nothing and share the fate of their
@@ -238,6 +239,7 @@ def mix_documents(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str
     ``TOKENS`` instead of the text, and texts are read once.  Columns that
     already have the name of a result are replaced.
     """
+    tokenizer_path = tokenizer_path or vocabulary_path(VOCABULARY)
     docs = docs.drop(PROFILE, TOPIC, TOKENS, "probability", "drawn")
     profiles = stored(with_profiles(docs.select(id_column, *attributes, text_column), tokenizer_path, text_column), "profiles")
     centers = topic_centers(profiles.filter(F.col(TOKENS) > 0), topics)
@@ -256,8 +258,8 @@ def mix_documents(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str
     return draw_probabilities(rows, factors, scale=scale).withColumn("drawn", drawn("probability", id_column))
 
 
-def mixed_sample(docs: DataFrame, tokenizer_path: str, attributes: Sequence[str] = ("source", "lang"), id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+def mixed_sample(docs: DataFrame, tokenizer_path: str | None = None, attributes: Sequence[str] = ("source", "lang"),
+                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are drawn, unchanged."""
     return keep_columns(docs, lambda plain, names: mix_documents(
         plain, tokenizer_path, [names[a] for a in attributes], id_column=names[id_column], text_column=names[text_column]).filter("drawn"))

@@ -1,11 +1,13 @@
 import itertools
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from bizcal.llm.packing import fullest_subset, minimum_slack_plan, pack, pack_documents
+from bizcal.llm.packing import fullest_subset, minimum_slack_plan, pack, pack_documents, token_pieces
 from bizcal.llm.pretokens import joined_ids, load_tokenizer, vocabulary_path
 
 
@@ -80,3 +82,18 @@ def test_strings_encoded_together_get_the_ids_they_get_alone():
     strings = [" a", "\n\n b", "<|endoftext|>", " x<|endoftext|> y", "", " ", " ̈a", "́b", "ﬁn é", "日本語", "İI", "\x85", "'s", "🙂🙂", "5" * 900]
     alone = [np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes() for s in strings]
     assert joined_ids(tokenizer, strings) == alone
+
+
+def test_memory_for_tokens_does_not_grow_with_the_batch(spark, monkeypatch):
+    docs, functions = spark.createDataFrame([(1, "")], "doc_id long, text string"), []
+    original = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: functions.append(function) or original(self, function, schema))
+    token_pieces(docs, vocabulary_path("word_bpe_49k.json"), 2048)
+    text = "one of many words " * 500
+    batch = pa.RecordBatch.from_pydict({"id": range(2000), "text": [text] * 2000})
+    tracemalloc.start()
+    try:
+        pieces = sum(len(part) for part in functions[0]([batch]))
+        assert pieces >= 2000 and tracemalloc.get_traced_memory()[1] < 2000 * len(text)
+    finally:
+        tracemalloc.stop()
