@@ -34,6 +34,8 @@ SKETCH, SKETCH_SHARE = 64, 0.6
 SLOTS = 1 << 16
 #: Bits of a filter for ids.  With many more ids it lets all documents pass, which costs time but loses none.
 ID_BITS = 1 << 21
+#: Rare shingles before each one that tell whether a pair has met already.
+RECENT = 4
 _FACTORS = np.random.default_rng(3).integers(0, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -67,7 +69,8 @@ SKETCHED = T.StructType([T.StructField("id", T.LongType()), T.StructField("n", T
 
 
 RARE = T.StructType([T.StructField("shingle", T.LongType()), T.StructField("id", T.LongType()), T.StructField("component", T.LongType()),
-                     T.StructField("size", T.LongType()), T.StructField("place", T.LongType()), T.StructField("first", T.BooleanType())])
+                     T.StructField("size", T.LongType()), T.StructField("place", T.LongType()), T.StructField("first", T.BooleanType()),
+                     T.StructField("before", T.ArrayType(T.LongType()))])
 
 
 def sketched(source: DataFrame, size: int) -> DataFrame:
@@ -200,7 +203,8 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     Of two sets that share ``percent`` of their union, the larger has a common
     shingle among its first ``100 - percent`` percent, and the smaller even
     earlier (``first``), whatever the order, if it is the same for all.  Here
-    shingles ascend by how often their slot of a fixed table is hit.
+    shingles ascend by how often their slot of a fixed table is hit.  Each comes
+    with the few ``before`` it in its set.
     """
     slot = lambda values: (values.view(np.uint64) >> np.uint64(48)).astype(np.int64)
 
@@ -224,18 +228,23 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 size, place = sizes[row], np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
                 kept = place <= size + (-percent * size // 100)
                 first = place <= size + (-2 * percent * size // (100 + percent))
-                row = pa.array(row[kept])
-                yield pa.RecordBatch.from_arrays([pa.array(values[order][kept]), part.column("id").take(row), part.column("component").take(row),
-                                                  *map(pa.array, (size[kept], place[kept], first[kept]))], RARE.names)
+                ordered, row, recent = values[order], pa.array(row[kept]), np.minimum(place[kept], RECENT)
+                ends = np.cumsum(recent)
+                at = np.arange(recent.sum()) + np.repeat(np.flatnonzero(kept) - ends, recent)
+                before = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ordered[at]))
+                yield pa.RecordBatch.from_arrays([pa.array(ordered[kept]), part.column("id").take(row), part.column("component").take(row),
+                                                  *map(pa.array, (size[kept], place[kept], first[kept])), before], RARE.names)
 
     return stored(sets.mapInArrow(choose, RARE), "rarest")
 
 
-def may_be_linked(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of different ``component`` that can reach ``percent``, with the number of rare shingles they ``shared``.
+def meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of different ``component`` that can reach ``percent``, and the ``most`` they can reach.
 
-    Most holders of a frequent shingle are copies in one component; these are
-    only paired with the others.
+    Pairs meet on the first rare shingle they share.  On a later one they only
+    meet again if they share none of the few before it.  Most holders of a
+    frequent shingle are copies in one component; these are only paired with the
+    others.
     """
     rare = rarest_shingles(sets, percent)
     held = rare.groupBy("shingle", "component").agg(F.count("*").alias("holders")).groupBy(F.col("shingle").alias("of")).agg(
@@ -243,12 +252,18 @@ def may_be_linked(sets: DataFrame, percent: int) -> DataFrame:
     rare = stored(rare.join(held, F.col("shingle") == F.col("of")).withColumn("main", F.col("component") == F.col("main")).drop("of", "components"), "rarest")
     left = rare.filter("first").select(*(F.col(c).alias(f"{c}_a") for c in rare.columns))
     right = rare.select(*(F.col(c).alias(f"{c}_b") for c in rare.columns))
-    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # shingles from this one on
+    common = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # shingles from this one on
     fits = ((F.col("shingle_a") == F.col("shingle_b")) & (F.col("component_a") != F.col("component_b"))
             & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
-            & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))))
+            & ((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b")))
+            & ~F.arrays_overlap("before_a", "before_b"))
     found = left.filter("NOT main_a").join(right, fits).union(left.filter("main_a").join(right.filter("NOT main_b"), fits))
-    return stored(found.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared")), "candidates")
+    return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), (common / (F.col("size_a") + F.col("size_b"))).alias("most"))
+
+
+def may_be_linked(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``meetings``, each once."""
+    return stored(meetings(sets, percent).groupBy("a", "b").agg(F.max("most").alias("most")), "candidates")
 
 
 def placed(items: DataFrame, links: DataFrame, column: str = "id", name: str = "component") -> DataFrame:
@@ -285,7 +300,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     sets = full_sets(source, left_open, shingle, "open")
     pairs = may_be_linked(placed(sets, known), percent)
     # Groups of copies can have many links between them: try one for each member and group, then what is still apart.
-    tried = placed(pairs, known, "b", "group").groupBy("a", "group").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).select("a", "b")
+    tried = placed(pairs, known, "b", "group").groupBy("a", "group").agg(F.max_by("b", F.struct("most", "b")).alias("b")).select("a", "b")
     links = links.union(confirmed(tried, sets, percent))
     known = stored(components(links), "components")
     apart = placed(placed(pairs, known, "a", "of_a"), known, "b", "of_b").filter("of_a <> of_b").select("a", "b")

@@ -2,7 +2,7 @@ import random
 import re
 
 from bizcal.llm.components import components
-from bizcal.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from bizcal.llm.near_duplicates import meetings, near_duplicate_groups, one_of_each_group
 
 
 def shingles(text, size):
@@ -70,3 +70,16 @@ def test_pages_of_one_template_keep_their_few_links(spark):
     assert alike(one, other) >= 0.8 > 0.75 > alike(one, third)
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in sets}
+
+
+def test_pairs_meet_once_however_many_rare_shingles_they_share(spark):
+    """Made-up sets, each in a component of its own: 60 near copies of one set, and 40 of sets that resemble it less."""
+    rng = random.Random(11)
+    base, rows = [rng.getrandbits(62) for _ in range(400)], []
+    for i in range(100):
+        changed = rng.randint(0, 40) if i < 60 else rng.randint(40, 120)
+        rows.append((i, i, sorted({*rng.sample(base, 400 - changed), *(rng.getrandbits(62) for _ in range(changed))})))
+    linked = {(a, b) for a, _, x in rows for b, _, y in rows if a < b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    met = [tuple(sorted((r.a, r.b))) for r in meetings(spark.createDataFrame(rows, "id long, component long, shingles array<long>"), 80).collect()]
+    assert len(linked) > 1000 and linked <= set(met)
+    assert len(met) < 1.1 * len(set(met))
