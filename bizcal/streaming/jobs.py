@@ -235,12 +235,17 @@ def stream_timesheet_upsert(
 DAILY_COLUMNS = ["office_id", "DT", "visits"]
 
 
-def watermarked_daily_counts(spark: SparkSession, feed_dir: str, base: str | None = None) -> DataFrame:
+def watermarked_daily_counts(spark: SparkSession, feed_dir: str, base: str | None = None, partitions: int | None = None) -> DataFrame:
     """Distinct visits per office and day, each day emitted once final.
 
     Event time is visit_ts with a seven-day watermark: a day is emitted when
     the watermark passes its end, and rows arriving after that are dropped.
-    Re-sent copies within the watermark are counted once."""
+    Re-sent copies within the watermark are counted once.
+
+    Open days and recent visits are kept in ``partitions``, by default as many
+    as the session shuffles to.  Every batch writes each of them anew, so small
+    batches need few.  The number holds from the first batch on, also across
+    restarts."""
     base = base or job_path(spark, "streams", "watermarked_daily_counts", feed_dir)
     s = read_stream(spark, feed_dir, "service_visits", max_files=1)
     counts = (
@@ -252,7 +257,13 @@ def watermarked_daily_counts(spark: SparkSession, feed_dir: str, base: str | Non
         .agg(F.count("*").alias("visits"))
         .select("office_id", X.instant_utc_date(F.col("window.start")).alias("DT"), "visits")
     )
-    _run(_append(counts, base))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or usual))
+    try:
+        query = _append(counts, base)  # takes the session's settings as they are now
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    _run(query)
     return spark.read.schema(counts.schema).parquet(f"{base}/table")
 
 
